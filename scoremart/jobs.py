@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scoremart import tables
-from scoremart.operators import marts
+from scoremart.operators import attempts, catalog, cohorts, distributions, marts, quality
 from scoremart.plans import loads, refresh
 from scoremart.schemas import ASSESSMENT_DIFFICULTY, MEAN_SCORES, PASS_RATES
 from scoremart.session import fresh_dir
-from scoremart.sources import archives
+from scoremart.sources import archives, csv_handoff
 from scoremart.sources.warehouse import ParquetWarehouse
 
 
@@ -126,3 +126,176 @@ def typed_load_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = archive_enrolments(spark, tables_dir)
     text = rows.select(*[rows[c].cast("string").alias(c) for c in rows.columns])
     return loads.typed_load_rows(text, key_cols=["archive_path", "member"])
+
+
+# Catalog-attributed reports
+
+def _cat(spark, d):
+    return tables.assessments(spark, d)
+
+
+def presentation_score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.presentation_score_summary(_subs(spark, tables_dir), _cat(spark, tables_dir))
+
+
+def course_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.course_marks(_subs(spark, tables_dir), _cat(spark, tables_dir),
+                                _enrs(spark, tables_dir))
+
+
+def late_submission_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.late_submission_rates(_subs(spark, tables_dir), _cat(spark, tables_dir),
+                                         tables.courses(spark, tables_dir))
+
+
+def weekly_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.weekly_engagement(_subs(spark, tables_dir), _cat(spark, tables_dir),
+                                     tables.courses(spark, tables_dir))
+
+
+def assessment_type_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.assessment_type_difficulty(_subs(spark, tables_dir), _cat(spark, tables_dir))
+
+
+def cross_module_pass_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.cross_module_pass_credit(_subs(spark, tables_dir), _cat(spark, tables_dir),
+                                            _enrs(spark, tables_dir))
+
+
+# Attempts
+
+def best_attempt_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attempts.best_attempt_scores(_subs(spark, tables_dir))
+
+
+def first_attempt_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attempts.first_attempt_scores(_subs(spark, tables_dir))
+
+
+def running_mean_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attempts.running_mean_scores(_subs(spark, tables_dir))
+
+
+# Distributions
+
+def score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.score_histogram(_subs(spark, tables_dir))
+
+
+def assessment_score_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.assessment_score_quartiles(_subs(spark, tables_dir))
+
+
+def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.approx_score_quantiles(_subs(spark, tables_dir))
+
+
+def approx_distinct_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.approx_distinct_students(_enrs(spark, tables_dir))
+
+
+def frequent_assessments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.frequent_assessments(_subs(spark, tables_dir))
+
+
+# Cohorts
+
+def pass_rate_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.pass_rate_rollup(_subs(spark, tables_dir), _enrs(spark, tables_dir))
+
+
+def withdrawal_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.withdrawal_rates(_enrs(spark, tables_dir))
+
+
+def outcome_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.outcome_matrix(_enrs(spark, tables_dir))
+
+
+def multi_module_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.multi_module_students(_enrs(spark, tables_dir))
+
+
+def silent_enrolments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.silent_enrolments(_subs(spark, tables_dir), _enrs(spark, tables_dir))
+
+
+def unenrolled_submitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.unenrolled_submitters(_subs(spark, tables_dir), _enrs(spark, tables_dir))
+
+
+def top_students_per_presentation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.top_students(mean_scores(spark, tables_dir))
+
+
+def score_percentile_in_presentation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.score_percentile(mean_scores(spark, tables_dir))
+
+
+def latest_enrolments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.latest_enrolments(_enrs(spark, tables_dir))
+
+
+def student_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.student_transcripts(latest_enrolments(spark, tables_dir),
+                                       course_marks(spark, tables_dir))
+
+
+# Quality
+
+def duplicate_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_submissions(_subs(spark, tables_dir))
+
+
+def dedupe_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    warehouse = ParquetWarehouse(spark, fresh_dir(spark, "dedupe") + "/warehouse")
+    warehouse.replace("submissions_deduped", quality.distinct_rows(_subs(spark, tables_dir)))
+    return warehouse.read("submissions_deduped")
+
+
+def orphan_assessment_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orphan_assessment_submissions(_subs(spark, tables_dir),
+                                                 _cat(spark, tables_dir))
+
+
+def daily_submission_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.daily_submission_volume(_subs(spark, tables_dir))
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_arrival_report(_subs(spark, tables_dir))
+
+
+def validate_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "validate-submissions")
+    return quality.validate_submissions(_subs(spark, tables_dir), _cat(spark, tables_dir),
+                                        _enrs(spark, tables_dir), f"{root}/quarantine",
+                                        f"{root}/clean", f"{root}/flagged")
+
+
+def validate_enrolments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "validate-enrolments")
+    return quality.validate_enrolments(_enrs(spark, tables_dir),
+                                       tables.courses(spark, tables_dir),
+                                       f"{root}/quarantine", f"{root}/flagged")
+
+
+def require_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.require_enrolment_fields(_enrs(spark, tables_dir))
+
+
+# Hand-off and table replacement
+
+HANDOFF_COLUMNS = ["id_student", "code_module", "code_presentation", "region_name"]
+
+
+def csv_handoff_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = fresh_dir(spark, "handoff") + "/enrolments"
+    enrs = _enrs(spark, tables_dir).select(*HANDOFF_COLUMNS)
+    return csv_handoff.roundtrip(spark, enrs, path)
+
+
+def replace_enrolment_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    warehouse = ParquetWarehouse(spark, fresh_dir(spark, "enrolment-table") + "/warehouse")
+    warehouse.replace("enrolments", _enrs(spark, tables_dir))
+    return warehouse.read("enrolments")

@@ -118,3 +118,10 @@ def row_count_audit(tables: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# The audit of the five source tables, as plain SQL for cross-checks.
+SOURCE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}"
+    for name in ("course_info", "assessment_info", "student_info", "student_assessment",
+                 "bundles"))

@@ -2,9 +2,10 @@
 
 Jobs that persist intermediate results (hand-off files, warehouse tables,
 stream checkpoints, landing folders) put them under a folder on shared
-storage. That folder is the session's ``spark.checkpoint.dir``; a caller can
-override it with ``spark.scoremart.work.dir``. Neither is ever a
-machine-local temporary folder on a cluster.
+storage. That folder is ``spark.scoremart.work.dir`` when set, else the session's
+``spark.checkpoint.dir``, else a folder under the session's SQL warehouse
+location; on a cluster all of these are shared storage, never a
+machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -44,8 +46,12 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if not root:
-        raise RuntimeError(
-            f"set {CHECKPOINT_KEY} (or {WORK_DIR_KEY}) to a folder on shared storage")
+        # The session's warehouse location is shared storage on a cluster.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                f"set {CHECKPOINT_KEY} (or {WORK_DIR_KEY}) to a folder on shared storage")
+        root = warehouse.rstrip("/") + "/_scoremart_work"
     return root.rstrip("/")
 
 

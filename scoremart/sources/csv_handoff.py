@@ -60,3 +60,20 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
         schema = ", ".join(f"`{c}` string" for c in columns)
         return spark.createDataFrame([], schema)
     return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in columns])
+
+
+def roundtrip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Export ``df`` to ``path`` and read it back as text; NULL comes back as ''."""
+    export_csv(df.select(*[F.col(c).cast("string").alias(c) for c in df.columns]), path)
+    back = read_csv_text(spark, path, df.columns)
+    return back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in df.columns])
+
+
+# The enrolment hand-off read back as text, as plain SQL for cross-checks.
+ENROLMENT_HANDOFF_SQL = """
+SELECT coalesce(CAST(id_student AS VARCHAR), '') AS id_student,
+       coalesce(code_module, '') AS code_module,
+       coalesce(code_presentation, '') AS code_presentation,
+       coalesce(region_name, '') AS region_name
+FROM student_info
+"""
