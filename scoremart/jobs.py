@@ -10,10 +10,11 @@ fresh folder under the session's shared work folder (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoremart import tables
 from scoremart.operators import attempts, catalog, cohorts, distributions, marts, quality
-from scoremart.plans import loads, refresh
+from scoremart.plans import incremental, loads, refresh
 from scoremart.schemas import ASSESSMENT_DIFFICULTY, MEAN_SCORES, PASS_RATES
 from scoremart.session import fresh_dir
 from scoremart.sources import archives, csv_handoff
@@ -299,3 +300,34 @@ def replace_enrolment_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = ParquetWarehouse(spark, fresh_dir(spark, "enrolment-table") + "/warehouse")
     warehouse.replace("enrolments", _enrs(spark, tables_dir))
     return warehouse.read("enrolments")
+
+
+# Incremental jobs
+
+def incremental_submission_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    subs = _subs(spark, tables_dir)
+    log = incremental.AppendLog(spark, fresh_dir(spark, "curated-submissions"))
+    for cutoff in incremental.arrival_cutoffs(subs, 3):
+        log.append_after_mark(subs, cutoff)
+    return log.read(subs.schema)
+
+
+def incremental_mean_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    subs = _subs(spark, tables_dir)
+    warehouse = ParquetWarehouse(spark, fresh_dir(spark, "mean-scores-mart"))
+    return incremental.incremental_mean_scores(
+        spark, subs, _enrs(spark, tables_dir), warehouse, incremental.arrival_cutoffs(subs, 3))
+
+
+def enrolment_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    enrs = _enrs(spark, tables_dir)
+    bucket = F.pmod(F.xxhash64(*enrs.columns), F.lit(3))
+    batches = [enrs.where(bucket == b) for b in (2, 0, 1)]
+    warehouse = ParquetWarehouse(spark, fresh_dir(spark, "current-enrolments"))
+    return incremental.enrolment_upsert(warehouse, batches)
+
+
+def partitioned_submission_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = fresh_dir(spark, "submission-store") + "/submissions"
+    incremental.write_date_partitions(_subs(spark, tables_dir), path)
+    return incremental.partition_row_counts(spark, path)

@@ -65,15 +65,26 @@ class ParquetWarehouse:
         if not self.exists(name):
             self.replace(name, self.spark.createDataFrame([], schema))
 
-    def replace(self, name: str, df: DataFrame) -> int:
-        """Make ``df`` the table's rows in one atomic switch; return the snapshot number."""
+    def replace(self, name: str, df: DataFrame, note: str | None = None) -> int:
+        """Make ``df`` the table's rows in one atomic switch; return the snapshot number.
+
+        ``note`` is stored in the commit marker (for example, how far an
+        incremental job has merged) and read back with ``note``.
+        """
         versions = self._versions(name)
         version = (versions[-1] + 1) if versions else 1
         target = self._snapshot_dir(name, version)
         df.write.mode("errorifexists").parquet(target)
-        fs.touch(self.spark, f"{target}/{COMMIT_MARKER}", uuid.uuid4().hex)
+        fs.touch(self.spark, f"{target}/{COMMIT_MARKER}", note or uuid.uuid4().hex)
         return version
 
+    def note(self, name: str) -> str | None:
+        """The note committed with the current snapshot, or None."""
+        version = self.current_version(name)
+        if version is None:
+            return None
+        return fs.read_text(self.spark, f"{self._snapshot_dir(name, version)}/{COMMIT_MARKER}")
+
     def read(self, name: str) -> DataFrame:
         version = self.current_version(name)
         if version is None:
