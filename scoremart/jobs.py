@@ -19,6 +19,9 @@ from scoremart.schemas import ASSESSMENT_DIFFICULTY, MEAN_SCORES, PASS_RATES
 from scoremart.session import fresh_dir
 from scoremart.sources import archives, csv_handoff
 from scoremart.sources.warehouse import ParquetWarehouse
+from scoremart.streaming import archives as stream_archives
+from scoremart.streaming import common as stream_common
+from scoremart.streaming import jobs as stream_jobs
 
 
 def _subs(spark, d):
@@ -331,3 +334,60 @@ def partitioned_submission_store(spark: SparkSession, tables_dir: str) -> DataFr
     path = fresh_dir(spark, "submission-store") + "/submissions"
     incremental.write_date_partitions(_subs(spark, tables_dir), path)
     return incremental.partition_row_counts(spark, path)
+
+
+# Streaming jobs: the table is read as a stream of its files in arrival order.
+
+def _stream(spark, tables_dir, name="student_assessment"):
+    schema = tables.read_table(spark, tables_dir, name).schema
+    return stream_common.table_stream(spark, tables.table_path(tables_dir, name), schema)
+
+
+def stream_late_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "stream-late-alerts")
+    return stream_jobs.late_alerts(_stream(spark, tables_dir), f"{root}/alerts",
+                                   f"{root}/checkpoint")
+
+
+def stream_dedupe_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "stream-dedupe")
+    return stream_jobs.dedupe(_stream(spark, tables_dir), f"{root}/deduped",
+                              f"{root}/checkpoint")
+
+
+def stream_mean_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "stream-mean-scores")
+    return stream_jobs.mean_scores(_stream(spark, tables_dir), _enrs(spark, tables_dir),
+                                   f"{root}/result", f"{root}/checkpoint")
+
+
+def stream_pass_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "stream-pass-rates")
+    return stream_jobs.pass_rates(_stream(spark, tables_dir), _enrs(spark, tables_dir),
+                                  f"{root}/result", f"{root}/checkpoint")
+
+
+def stream_first_pass(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "stream-first-pass")
+    return stream_jobs.first_pass(_stream(spark, tables_dir), f"{root}/result",
+                                  f"{root}/checkpoint")
+
+
+def stream_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "stream-hourly")
+    return stream_jobs.hourly_activity(_stream(spark, tables_dir), f"{root}/result",
+                                       f"{root}/checkpoint")
+
+
+def stream_hourly_activity_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "stream-hourly-watermarked")
+    return stream_jobs.hourly_activity_watermarked(_stream(spark, tables_dir),
+                                                   f"{root}/result", f"{root}/checkpoint")
+
+
+def stream_archive_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "stream-landing")
+    return stream_archives.land_stream(_stream(spark, tables_dir, "bundles"),
+                                       f"{root}/landing",
+                                       ParquetWarehouse(spark, f"{root}/warehouse"),
+                                       f"{root}/checkpoint")

@@ -110,11 +110,19 @@ def land_archives(bundles: DataFrame, landing_dir: str,
     """
     manifest_dir = manifest_dir or landing_dir.rstrip("/") + "_manifest"
     winners = landing_winners(csv_discovery(zip_members(bundles)))
+    write_members(winners, bundles, landing_dir).write.mode("overwrite").parquet(manifest_dir)
+    return bundles.sparkSession.read.parquet(manifest_dir)
+
+
+def write_members(winners: DataFrame, bundles: DataFrame, landing_dir: str) -> DataFrame:
+    """Plan that copies each winner's bytes into ``landing_dir`` and yields its manifest row.
+
+    ``winners`` has file_name, archive_path, member and candidates; the
+    payloads come from ``bundles``. Nothing is written until the plan runs.
+    """
     to_write = (winners.select("file_name", "archive_path", "member", "candidates")
                 .join(bundles.select("archive_path", "payload"), "archive_path"))
-    written = to_write.mapInPandas(_writer(landing_dir), LANDED_SCHEMA)
-    written.write.mode("overwrite").parquet(manifest_dir)
-    return bundles.sparkSession.read.parquet(manifest_dir)
+    return to_write.mapInPandas(_writer(landing_dir), LANDED_SCHEMA)
 
 
 class _LineTap:

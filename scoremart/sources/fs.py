@@ -64,3 +64,8 @@ def qualify(spark: SparkSession, path: str) -> str:
     """The fully qualified URI of a path, as tasks will see it."""
     fs, p = _fs_and_path(spark, path)
     return str(fs.makeQualified(p).toString())
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
