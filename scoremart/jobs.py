@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremart import tables
-from scoremart.operators import attempts, catalog, cohorts, distributions, marts, quality
+from scoremart.operators import (
+    attempts, catalog, cohorts, distributions, marts, models, quality, rasch,
+)
 from scoremart.plans import incremental, loads, refresh
 from scoremart.schemas import ASSESSMENT_DIFFICULTY, MEAN_SCORES, PASS_RATES
 from scoremart.session import fresh_dir
@@ -391,3 +393,29 @@ def stream_archive_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        f"{root}/landing",
                                        ParquetWarehouse(spark, f"{root}/warehouse"),
                                        f"{root}/checkpoint")
+
+
+# Models
+
+def rasch_item_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rasch.item_difficulty(_subs(spark, tables_dir), _cat(spark, tables_dir),
+                                 fresh_dir(spark, "rasch"))
+
+
+def final_result_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    predictions, _ = models.final_result_model(
+        _subs(spark, tables_dir), _cat(spark, tables_dir), _enrs(spark, tables_dir),
+        fresh_dir(spark, "final-result-model"))
+    return predictions
+
+
+def withdrawal_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scores, _ = models.withdrawal_risk_model(
+        _subs(spark, tables_dir), _cat(spark, tables_dir), _enrs(spark, tables_dir),
+        fresh_dir(spark, "withdrawal-model"))
+    return scores
+
+
+def student_score_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.score_clusters(_subs(spark, tables_dir), _cat(spark, tables_dir),
+                                 model_dir=fresh_dir(spark, "score-clusters"))
