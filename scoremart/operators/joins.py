@@ -28,3 +28,14 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES)
     if size is not None and size <= max_bytes:
         return F.broadcast(df)
     return df
+
+
+def broadcast_if_few_rows(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows (counted here).
+
+    Meant for a materialised side whose size is not known to the optimizer;
+    beyond the bound the join is left to the planner.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -8,6 +8,8 @@ back the others. The run ends with a row-count audit of the three tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from scoremart.plans.loads import load_through_handoff
 from scoremart.schemas import ASSESSMENT_DIFFICULTY, MARTS, MEAN_SCORES, PASS_RATES
 from scoremart.sources import fs
 from scoremart.sources.archives import land_archives, parse_score
-from scoremart.sources.csv_handoff import READ_OPTIONS
+from scoremart.sources.csv_handoff import read_csv_by_header
 
 
 def mart_results(submissions: DataFrame, enrolments: DataFrame) -> dict[str, DataFrame]:
@@ -36,9 +38,20 @@ def load_mart(spark: SparkSession, name: str, result: DataFrame, warehouse,
 
 def refresh_marts(spark: SparkSession, submissions: DataFrame, enrolments: DataFrame,
                   warehouse, handoff_root: str) -> DataFrame:
-    """Recompute and replace the three marts; return their row counts."""
-    for name, result in mart_results(submissions, enrolments).items():
-        load_mart(spark, name, result, warehouse, handoff_root)
+    """Recompute and replace the three marts; return their row counts.
+
+    The three loads are independent and are submitted from separate driver
+    threads, so their jobs share the cluster. Each table is switched on its
+    own; if a load fails the others still finish, and the first error is
+    raised afterwards.
+    """
+    results = mart_results(submissions, enrolments)
+    with ThreadPoolExecutor(max_workers=len(results)) as pool:
+        futures = [pool.submit(load_mart, spark, name, result, warehouse, handoff_root)
+                   for name, result in results.items()]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
     return warehouse.row_counts([m.table for m in MARTS])
 
 
@@ -69,7 +82,7 @@ def restartable_refresh(spark: SparkSession, submissions: DataFrame, enrolments:
 
 def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     """A landed CSV file read by header, every column as text."""
-    return spark.read.options(**{**READ_OPTIONS, "mode": "PERMISSIVE"}).csv(path)
+    return read_csv_by_header(spark, path)
 
 
 def _text(df: DataFrame, name: str) -> F.Column:

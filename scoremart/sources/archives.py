@@ -19,12 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoremart.functions.text import base_name
+from scoremart.operators.joins import broadcast_if_few_rows
 
 MEMBER_SCHEMA = "archive_path string, member string, size long"
 RECORD_SCHEMA = ("archive_path string, member string, line_no long, "
                  "header array<string>, fields array<string>, raw string")
 LANDED_SCHEMA = "file_name string, archive_path string, member string, size long, candidates long"
 _BATCH_ROWS = 20_000
+# Above this many landed names the winners are joined to the archives by shuffle.
+MAX_BROADCAST_WINNERS = 1_000_000
 
 
 def _archives(batches):
@@ -82,20 +85,31 @@ def _writer(landing_dir: str):
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
-                with zipfile.ZipFile(io.BytesIO(bytes(row.payload))) as archive:
-                    data = archive.read(row.member)
                 final = f"{root}/{row.file_name}"
                 staged = f"{root}/.{row.file_name}.{uuid.uuid4().hex}.part"
-                with filesystem.open_output_stream(staged) as stream:
-                    stream.write(data)
+                with zipfile.ZipFile(io.BytesIO(bytes(row.payload))) as archive, \
+                        archive.open(row.member) as source, \
+                        filesystem.open_output_stream(staged) as target:
+                    size = _copy(source, target)
                 filesystem.move(staged, final)
-                out.append((row.file_name, row.archive_path, row.member, len(data),
+                out.append((row.file_name, row.archive_path, row.member, size,
                             row.candidates))
             yield pd.DataFrame(out, columns=["file_name", "archive_path", "member", "size",
                                              "candidates"])
     return write_members
 
 
+def _copy(source, target, chunk: int = 1 << 20) -> int:
+    """Stream bytes from source to target; return the number copied."""
+    total = 0
+    while True:
+        block = source.read(chunk)
+        if not block:
+            return total
+        target.write(block)
+        total += len(block)
+
+
 def land_archives(bundles: DataFrame, landing_dir: str,
                   manifest_dir: str | None = None) -> DataFrame:
     """Copy each archive's CSV members into ``landing_dir`` under their base names.
@@ -108,10 +122,14 @@ def land_archives(bundles: DataFrame, landing_dir: str,
     written to ``manifest_dir`` (default: beside the landing folder) and
     returned from there.
     """
+    spark = bundles.sparkSession
     manifest_dir = manifest_dir or landing_dir.rstrip("/") + "_manifest"
-    winners = landing_winners(csv_discovery(zip_members(bundles)))
+    winners_dir = manifest_dir.rstrip("/") + "_winners"
+    landing_winners(csv_discovery(zip_members(bundles))).write.mode("overwrite").parquet(
+        winners_dir)
+    winners = spark.read.parquet(winners_dir)
     write_members(winners, bundles, landing_dir).write.mode("overwrite").parquet(manifest_dir)
-    return bundles.sparkSession.read.parquet(manifest_dir)
+    return spark.read.parquet(manifest_dir)
 
 
 def write_members(winners: DataFrame, bundles: DataFrame, landing_dir: str) -> DataFrame:
@@ -119,17 +137,22 @@ def write_members(winners: DataFrame, bundles: DataFrame, landing_dir: str) -> D
 
     ``winners`` has file_name, archive_path, member and candidates; the
     payloads come from ``bundles``. Nothing is written until the plan runs.
+    Winners are one row per base name; when they number at most
+    ``MAX_BROADCAST_WINNERS`` they are broadcast, so archive payloads are
+    never shuffled.
     """
-    to_write = (winners.select("file_name", "archive_path", "member", "candidates")
-                .join(bundles.select("archive_path", "payload"), "archive_path"))
+    small = broadcast_if_few_rows(
+        winners.select("file_name", "archive_path", "member", "candidates"),
+        MAX_BROADCAST_WINNERS)
+    to_write = bundles.select("archive_path", "payload").join(small, "archive_path")
     return to_write.mapInPandas(_writer(landing_dir), LANDED_SCHEMA)
 
 
 class _LineTap:
     """Line iterator that remembers the raw lines the CSV reader consumed."""
 
-    def __init__(self, text: str):
-        self._lines = iter(text.splitlines(keepends=True))
+    def __init__(self, lines):
+        self._lines = iter(lines)
         self.taken: list[str] = []
 
     def __iter__(self):
@@ -141,18 +164,18 @@ class _LineTap:
         return line
 
 
-def _records_of(path: str, member: str, data: bytes, required: tuple[str, ...]):
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return
-    if text.startswith("﻿"):
-        text = text[1:]
+def _records_of(path: str, member: str, stream, required: tuple[str, ...]):
+    """Yield the data records of one member, streamed; nothing for a member without the header.
+
+    Lines keep their own endings (CRLF or LF); quoted fields may span lines.
+    A member that is not UTF-8 text ends at the first undecodable byte.
+    """
+    text = io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
     tap = _LineTap(text)
     reader = csv.reader(tap)
     try:
         header = [h.strip() for h in next(reader)]
-    except (StopIteration, csv.Error):
+    except (StopIteration, csv.Error, UnicodeDecodeError):
         return
     if not all(name in header for name in required):
         return
@@ -161,15 +184,12 @@ def _records_of(path: str, member: str, data: bytes, required: tuple[str, ...]):
         tap.taken = []
         try:
             fields = next(reader)
-        except StopIteration:
-            return
-        except csv.Error:
+        except (StopIteration, csv.Error, UnicodeDecodeError):
             return
         line_no += 1
         if not fields:
             continue
-        raw = "".join(tap.taken).rstrip("\r\n")
-        yield (path, member, line_no, header, fields, raw)
+        yield (path, member, line_no, header, fields, "".join(tap.taken).rstrip("\r\n"))
 
 
 def _record_reader(file_name: str, required: tuple[str, ...]):
@@ -180,10 +200,12 @@ def _record_reader(file_name: str, required: tuple[str, ...]):
             for info in archive.infolist():
                 if info.is_dir() or info.filename.rsplit("/", 1)[-1] != file_name:
                     continue
-                rows.extend(_records_of(path, info.filename, archive.read(info), required))
-                if len(rows) >= _BATCH_ROWS:
-                    yield pd.DataFrame(rows, columns=cols)
-                    rows = []
+                with archive.open(info) as stream:
+                    for record in _records_of(path, info.filename, stream, required):
+                        rows.append(record)
+                        if len(rows) >= _BATCH_ROWS:
+                            yield pd.DataFrame(rows, columns=cols)
+                            rows = []
         yield pd.DataFrame(rows, columns=cols)
     return read
 

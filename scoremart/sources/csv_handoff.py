@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoremart.sources import fs
+
 WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -49,17 +51,26 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a headed CSV folder by header name; every column is a string.
+    """Read a headed CSV hand-off folder; every column is a string.
 
-    ``columns`` names the expected columns; they are picked by header name,
-    so files may hold them in any order and carry extra ones. A folder whose
-    files hold no header at all (a zero-byte export) reads as no rows.
+    ``columns`` are the hand-off's columns in the order they were written;
+    Spark checks each file's header against them instead of spending a job
+    to discover the header. A folder whose files hold no header at all (a
+    zero-byte export) reads as no rows.
     """
-    df = spark.read.options(**READ_OPTIONS).csv(path)
-    if not df.columns:
-        schema = ", ".join(f"`{c}` string" for c in columns)
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    parts = [n for n in fs.list_names(spark, path)
+             if not n.startswith(("_", ".")) and n.endswith(".csv")]
+    if not parts:
         return spark.createDataFrame([], schema)
-    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in columns])
+    df = (spark.read.options(**READ_OPTIONS).option("enforceSchema", "false")
+          .schema(schema).csv(path))
+    return df.select(*[F.col(f"`{c}`") for c in columns])
+
+
+def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed CSV files whose column order is not known; columns come from the header."""
+    return spark.read.options(**{**READ_OPTIONS, "mode": "PERMISSIVE"}).csv(path)
 
 
 def roundtrip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -22,6 +22,12 @@ from scoremart.operators.marts import (
 from scoremart.operators.quality import SUBMISSION_COLUMNS
 from scoremart.streaming.common import latest_by_key, read_log, run_available, write_batch
 
+def _materialise(df: DataFrame, path: str) -> DataFrame:
+    """Write a static side once per run so micro-batches do not recompute it."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 SUBMISSION_SCHEMA = ("id_assessment bigint, id_student bigint, submitted_at timestamp, "
                      "carried_over boolean, score double, loaded_at timestamp")
 
@@ -59,7 +65,7 @@ def mean_scores(stream: DataFrame, enrolments: DataFrame, log_dir: str,
               .groupBy("id_student")
               .agg(F.sum("score").alias("score_sum"), F.count(F.lit(1)).alias("n_scores"),
                    F.count("id_assessment").alias("n_with_assessment")))
-    keys = enrolment_key_copies(enrolments)
+    keys = _materialise(enrolment_key_copies(enrolments), f"{log_dir}_keys")
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         rows = keys.join(changed, "id_student").select(
@@ -79,7 +85,7 @@ def pass_rates(stream: DataFrame, enrolments: DataFrame, log_dir: str, checkpoin
     newly_passing = (stream.where(F.col("id_student").isNotNull() & is_positive("score")
                                   & is_passing("score", pass_mark))
                      .select("id_student").dropDuplicates())
-    enrolled = enrolled_students(enrolments)
+    enrolled = _materialise(enrolled_students(enrolments), f"{log_dir}_enrolled")
 
     def publish(new_students: DataFrame, batch_id: int) -> None:
         added = (enrolled.join(new_students, "id_student")
