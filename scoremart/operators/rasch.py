@@ -46,32 +46,34 @@ def responses(submissions: DataFrame, catalog: DataFrame,
                     (F.col("best_score") >= pass_mark).cast("int").alias("y")))
 
 
+def _mixed(df: DataFrame, key: str) -> DataFrame:
+    """Keys whose responses include both a pass and a fail."""
+    return (df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("s"))
+            .where((F.col("s") > 0) & (F.col("s") < F.col("n"))).select(key))
+
+
 def drop_extremes(resp: DataFrame, scratch: str, max_rounds: int = 100) -> DataFrame:
     """Remove students and assessments with all-equal responses until none remain.
 
-    Each round's survivors are written to ``scratch`` (a fresh folder per
-    round), so rounds do not stack lineage.
+    The responses and each round's survivors are written to ``scratch`` (a
+    fresh folder per round), so rounds neither recompute the responses nor
+    stack lineage; row counts come from the written files.
     """
     spark = resp.sparkSession
-    current = resp
-    for round_no in range(max_rounds):
-        students = (current.groupBy("id_student")
-                    .agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("s"))
-                    .where((F.col("s") > 0) & (F.col("s") < F.col("n")))
-                    .select("id_student"))
-        kept = current.join(students, "id_student", "left_semi")
-        items = (kept.groupBy("id_assessment")
-                 .agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("s"))
-                 .where((F.col("s") > 0) & (F.col("s") < F.col("n")))
-                 .select("id_assessment"))
-        kept = kept.join(broadcast_if_small(items), "id_assessment", "left_semi")
+    resp.write.mode("overwrite").parquet(f"{scratch}/round-000")
+    current = spark.read.parquet(f"{scratch}/round-000")
+    before = current.count()
+    for round_no in range(1, max_rounds + 1):
+        kept = current.join(_mixed(current, "id_student"), "id_student", "left_semi")
+        kept = kept.join(broadcast_if_small(_mixed(kept, "id_assessment")), "id_assessment",
+                         "left_semi")
         path = f"{scratch}/round-{round_no:03d}"
-        kept.repartition("id_student").write.mode("overwrite").parquet(path)
-        kept = spark.read.parquet(path)
-        before, after = current.count(), kept.count()
-        current = kept
+        kept.write.mode("overwrite").parquet(path)
+        current = spark.read.parquet(path)
+        after = current.count()
         if after == before:
             break
+        before = after
     return current
 
 
