@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoremart.functions.scores import is_positive
-from scoremart.functions.time import MICROS_PER_DAY
+from scoremart.functions.time import MICROS_PER_HOUR
 from scoremart.operators.catalog import best_valid_scores
 from scoremart.operators.grouped import running_sum_count
 
@@ -38,13 +38,14 @@ def first_attempt_scores(submissions: DataFrame) -> DataFrame:
 def running_mean_scores(submissions: DataFrame) -> DataFrame:
     """For each positive-scored submission, the student's running mean up to its time.
 
-    Ties in time and duplicate rows are all included. Groups are split by
-    UTC day so a student with a very large history spreads over tasks.
+    Ties in time and duplicate rows are all included. Each student's rows are
+    split by UTC hour, so a student with a very large history spreads over
+    many tasks; only the small per-hour totals meet in one place.
     """
     rows = (submissions.where(F.col("id_student").isNotNull() & is_positive("score"))
             .select("id_student", "id_assessment", "submitted_at", "score"))
-    day = F.floor(F.unix_micros("submitted_at") / F.lit(MICROS_PER_DAY))
-    out = running_sum_count(rows, ["id_student"], "submitted_at", "score", day)
+    hour = F.floor(F.unix_micros("submitted_at") / F.lit(MICROS_PER_HOUR))
+    out = running_sum_count(rows, ["id_student"], "submitted_at", "score", hour)
     return out.select("id_student", "id_assessment", "submitted_at", "score",
                       F.col("running_count").cast("long").alias("running_count"),
                       (F.col("running_sum") / F.col("running_count")).alias("running_mean"))

@@ -81,7 +81,7 @@ def multi_module_students(enrolments: DataFrame) -> DataFrame:
 
 def silent_enrolments(submissions: DataFrame, enrolments: DataFrame) -> DataFrame:
     """Enrolment keys whose student never submitted anything."""
-    submitters = submissions.where(F.col("id_student").isNotNull()).select("id_student")
+    submitters = submissions.where(F.col("id_student").isNotNull()).select("id_student").distinct()
     return (enrolments.where(F.col("id_student").isNotNull())
             .join(submitters, "id_student", "left_anti")
             .groupBy(*ENROLMENT_KEY)
@@ -95,7 +95,7 @@ def unenrolled_submitters(submissions: DataFrame, enrolments: DataFrame) -> Data
                    .agg(F.count(F.lit(1)).alias("submissions"),
                         F.min("submitted_at").alias("first_at"),
                         F.max("submitted_at").alias("last_at")))
-    enrolled = enrolments.where(F.col("id_student").isNotNull()).select("id_student")
+    enrolled = enrolments.where(F.col("id_student").isNotNull()).select("id_student").distinct()
     return per_student.join(enrolled, "id_student", "left_anti")
 
 
