@@ -419,3 +419,14 @@ def withdrawal_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def student_score_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.score_clusters(_subs(spark, tables_dir), _cat(spark, tables_dir),
                                  model_dir=fresh_dir(spark, "score-clusters"))
+
+
+# Further reports
+
+def resubmission_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attempts.resubmission_gain(_subs(spark, tables_dir))
+
+
+def assessment_discrimination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.assessment_discrimination(_subs(spark, tables_dir),
+                                                   _cat(spark, tables_dir))

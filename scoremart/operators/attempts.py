@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoremart.functions.scores import is_positive
+from scoremart.functions.scores import is_positive, is_valid
 from scoremart.functions.time import MICROS_PER_HOUR
 from scoremart.operators.catalog import best_valid_scores
 from scoremart.operators.grouped import running_sum_count
@@ -81,3 +81,41 @@ WHERE id_student IS NOT NULL AND score IS NOT NULL AND score > 0
 WINDOW w AS (PARTITION BY id_student ORDER BY submitted_at
              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+
+def resubmission_gain(submissions: DataFrame) -> DataFrame:
+    """Per assessment, what retaking gains: first valid score against best valid score.
+
+    Over students with at least two valid attempts at the assessment: how
+    many such students, their mean first score (earliest by event time; the
+    highest of tied earliest attempts), mean best score and mean gain.
+    """
+    valid = submissions.where(F.col("id_student").isNotNull()
+                              & F.col("id_assessment").isNotNull() & is_valid("score"))
+    first = F.min(F.struct(F.col("submitted_at").alias("t"), (-F.col("score")).alias("neg")))
+    per_student = (valid.groupBy("id_student", "id_assessment")
+                   .agg(F.count(F.lit(1)).alias("n"), first.alias("first"),
+                        F.max("score").alias("best"))
+                   .where(F.col("n") >= 2)
+                   .select("id_assessment", (-F.col("first.neg")).alias("first_score"), "best"))
+    return (per_student.groupBy("id_assessment")
+            .agg(F.count(F.lit(1)).alias("retakers"),
+                 F.avg("first_score").alias("mean_first"),
+                 F.avg("best").alias("mean_best"),
+                 F.avg(F.col("best") - F.col("first_score")).alias("mean_gain")))
+
+
+RESUBMISSION_GAIN_SQL = """
+WITH v AS (SELECT * FROM student_assessment
+           WHERE id_student IS NOT NULL AND id_assessment IS NOT NULL
+             AND score BETWEEN 0 AND 100),
+f AS (SELECT id_student, id_assessment, count(*) AS n, min(submitted_at) AS t,
+             max(score) AS best FROM v GROUP BY id_student, id_assessment HAVING count(*) >= 2),
+g AS (SELECT f.id_assessment, f.best, max(v.score) AS first_score
+      FROM f JOIN v ON v.id_student = f.id_student AND v.id_assessment = f.id_assessment
+                   AND v.submitted_at = f.t
+      GROUP BY f.id_student, f.id_assessment, f.best)
+SELECT id_assessment, count(*) AS retakers, avg(first_score) AS mean_first,
+       avg(best) AS mean_best, avg(best - first_score) AS mean_gain
+FROM g GROUP BY id_assessment
+"""

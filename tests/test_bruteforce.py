@@ -136,3 +136,10 @@ def test_typed_load_rows(spark, odd):
         expected.append((r.archive_path, r.member, r.id_student if ok else None, m, p,
                          "ok" if ok else "rejected"))
     same_bag(jobs.typed_load_rows(spark, odd).collect(), expected)
+
+
+def test_csv_discovery(spark, odd, archives_in_python):
+    expected = [(p, i.filename, i.filename.rsplit("/", 1)[-1], i.file_size)
+                for p, z in archives_in_python for i in z.infolist()
+                if i.filename.endswith(".csv")]
+    same_bag(jobs.csv_discovery(spark, odd).collect(), expected)
