@@ -200,7 +200,8 @@ GROUP BY p.id_student, p.first_pass_at
 """
 
 HOURLY_ACTIVITY_SQL = """
-SELECT id_assessment, date_trunc('hour', submitted_at) AS window_start,
+SELECT id_assessment,
+       timezone('UTC', date_trunc('hour', timezone('UTC', submitted_at))) AS window_start,
        count(*) AS submissions, count(DISTINCT id_student) AS students
 FROM student_assessment GROUP BY ALL
 """
