@@ -90,8 +90,8 @@ def restartable_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     subs, enrs = _subs(spark, tables_dir), _enrs(spark, tables_dir)
     args = (spark, subs, enrs, warehouse, f"{root}/handoff", f"{root}/steps")
     # A controlled stop after the first step, then a restart that resumes.
-    first = refresh.restartable_refresh(*args, stop_after=1)
-    assert first is None
+    if refresh.restartable_refresh(*args, stop_after=1) is not None:
+        raise RuntimeError("the refresh did not stop after its first step")
     return refresh.restartable_refresh(*args)
 
 

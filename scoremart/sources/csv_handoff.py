@@ -73,6 +73,18 @@ def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**{**READ_OPTIONS, "mode": "PERMISSIVE"}).csv(path)
 
 
+def csv_scan(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
+    """Read headed CSV files by header, inferring column types from the data.
+
+    Inference costs one extra pass over the files and settles on a type for
+    the whole column: a single '?' makes a numeric column text. Jobs that
+    know their columns read text with ``read_csv_by_header`` and convert
+    each column by name instead.
+    """
+    return (spark.read.options(**{**READ_OPTIONS, "mode": "PERMISSIVE"})
+            .option("inferSchema", str(infer_types).lower()).csv(path))
+
+
 def roundtrip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Export ``df`` to ``path`` and read it back as text; NULL comes back as ''."""
     export_csv(df.select(*[F.col(c).cast("string").alias(c) for c in df.columns]), path)

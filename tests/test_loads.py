@@ -2,7 +2,7 @@
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType
 
 from scoremart.plans import loads
 from scoremart.schemas import MEAN_SCORES, PASS_RATES
@@ -126,6 +126,10 @@ def test_row_count_audit_reports_zero(spark):
     same_bag(audit.collect(), [("a", 3), ("b", 0)])
 
 
-def test_string_conversion_keeps_blanks():
-    col = loads.convert_text("code_module", StringType(), 10)
-    assert col is not None
+def test_csv_scan_infers_types_by_header(spark, workdir):
+    path = f"{workdir}/scan.csv"
+    with open(path, "w", newline="") as f:
+        f.write("score,id_student,code_module\r\n55.5,101,AAA\r\n,102,\" b,b\"\r\n")
+    df = csv_handoff.csv_scan(spark, path)
+    assert dict(df.dtypes) == {"score": "double", "id_student": "int", "code_module": "string"}
+    same_bag(df.collect(), [(55.5, 101, "AAA"), (None, 102, " b,b")])
