@@ -6,10 +6,14 @@ import math
 import re
 import zipfile
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from scoremart import jobs, tables
+from scoremart.operators import marts
+from scoremart.plans.refresh import refresh_marts_from_archives
+from scoremart.sources.warehouse import ParquetWarehouse
 from tests.helpers import same_bag
 
 
@@ -143,3 +147,37 @@ def test_csv_discovery(spark, odd, archives_in_python):
                 for p, z in archives_in_python for i in z.infolist()
                 if i.filename.endswith(".csv")]
     same_bag(jobs.csv_discovery(spark, odd).collect(), expected)
+
+
+def test_refresh_from_archives_counts(spark, odd, archives_in_python, workdir):
+    landed = {}
+    for p, z in archives_in_python:
+        for i in z.infolist():
+            if i.filename.endswith(".csv"):
+                name = i.filename.rsplit("/", 1)[-1]
+                if name not in landed or (p, i.filename) > landed[name][:2]:
+                    landed[name] = (p, i.filename, z.read(i))
+
+    def rows(name):
+        text = landed[name][2].decode("utf-8-sig")
+        reader = csv.DictReader(io.StringIO(text, newline=""))
+        return [{k.strip(): (v if v != "" else None) for k, v in r.items()} for r in reader]
+
+    number = re.compile(r"\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*")
+    enr = [(_int(r.get("id_student")), r.get("code_module"), r.get("code_presentation"))
+           for r in rows("studentInfo.csv")]
+    sub = [(_int(r.get("id_assessment")), _int(r.get("id_student")),
+            float(r["score"]) if r.get("score") and number.fullmatch(r["score"]) else None)
+           for r in rows("studentAssessment.csv")]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE student_info (id_student BIGINT, code_module VARCHAR, "
+                "code_presentation VARCHAR)")
+    con.execute("CREATE TABLE student_assessment (id_assessment BIGINT, id_student BIGINT, "
+                "score DOUBLE)")
+    con.executemany("INSERT INTO student_info VALUES (?, ?, ?)", enr)
+    con.executemany("INSERT INTO student_assessment VALUES (?, ?, ?)", sub)
+    expected = con.execute(marts.MART_ROW_COUNTS_SQL).fetchall()
+    wh = ParquetWarehouse(spark, f"{workdir}/wh")
+    got = refresh_marts_from_archives(spark, tables.bundles(spark, odd), f"{workdir}/landing",
+                                      wh, f"{workdir}/handoff")
+    same_bag(got.collect(), expected)

@@ -93,3 +93,13 @@ def test_score_clusters_cover_every_scored_student(sf001):
     assert out.count() == profiles.count()
     assert out.select("id_student").distinct().count() == out.count()
     assert {r.cluster for r in out.select("cluster").distinct().collect()} == {0, 1, 2, 3}
+
+
+def test_final_result_predictions_repeat(sf001, tmp_path_factory):
+    subs, cat, enrs = sf001
+    first, _ = models.final_result_model(subs, cat, enrs, str(tmp_path_factory.mktemp("a")))
+    second, _ = models.final_result_model(subs, cat, enrs, str(tmp_path_factory.mktemp("b")))
+    keys = ["id_student", "code_module", "code_presentation"]
+    diff = first.join(second.withColumnRenamed("predicted", "again"), keys).where(
+        "predicted <> again")
+    assert diff.count() == 0
