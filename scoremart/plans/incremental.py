@@ -20,6 +20,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scoremart.functions.time import utc_date
 from scoremart.operators.cohorts import LATEST_ORDER
@@ -111,6 +112,8 @@ def arrival_cutoffs(submissions: DataFrame, pieces: int) -> list[dt.datetime]:
 # Mean scores kept current by merging batches.
 
 STATE_COLUMNS = [*ENROLMENT_KEY, "score_sum", "n_scores", "num_assessments"]
+STATE_SCHEMA = ("id_student bigint, code_module string, code_presentation string, "
+                "score_sum double, n_scores bigint, num_assessments bigint")
 
 
 def mean_scores_delta(batch: DataFrame, enrolments: DataFrame) -> DataFrame:
@@ -162,6 +165,8 @@ def incremental_mean_scores(spark: SparkSession, submissions: DataFrame, enrolme
         state = warehouse.read(table) if warehouse.exists(table) else None
         warehouse.replace(table, merge_mean_scores(state, delta),
                           note=json.dumps({"through_us": cut_us}))
+    if not warehouse.exists(table):
+        warehouse.ensure_table(table, StructType.fromDDL(STATE_SCHEMA))
     return mean_scores_from_state(warehouse.read(table))
 
 
@@ -211,7 +216,9 @@ def write_date_partitions(submissions: DataFrame, path: str,
 
 
 def partition_row_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Rows stored per day partition."""
+    """Rows stored per day partition (none for a store that holds no rows)."""
+    if not any(n.startswith("submitted_on=") for n in fs.list_names(spark, path)):
+        return spark.createDataFrame([], "submitted_on date, rows long")
     return (spark.read.parquet(path)
             .groupBy(F.col("submitted_on").cast("date").alias("submitted_on"))
             .agg(F.count(F.lit(1)).alias("rows")))

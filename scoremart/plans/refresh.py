@@ -85,6 +85,14 @@ def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_by_header(spark, path)
 
 
+def _landed(spark: SparkSession, landing_dir: str, file_name: str, columns) -> DataFrame:
+    """A landed file read by header; no rows (with the needed columns) if none was landed."""
+    path = f"{landing_dir}/{file_name}"
+    if not fs.exists(spark, path):
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in columns))
+    return read_landed_csv(spark, path)
+
+
 def _text(df: DataFrame, name: str) -> F.Column:
     if name not in df.columns:
         return F.lit(None).cast("string")
@@ -93,14 +101,16 @@ def _text(df: DataFrame, name: str) -> F.Column:
 
 
 def landed_enrolments(spark: SparkSession, landing_dir: str) -> DataFrame:
-    df = read_landed_csv(spark, f"{landing_dir}/studentInfo.csv")
+    df = _landed(spark, landing_dir, "studentInfo.csv",
+                 ["id_student", "code_module", "code_presentation"])
     return df.select(_text(df, "id_student").try_cast("bigint").alias("id_student"),
                      _text(df, "code_module").alias("code_module"),
                      _text(df, "code_presentation").alias("code_presentation"))
 
 
 def landed_submissions(spark: SparkSession, landing_dir: str) -> DataFrame:
-    df = read_landed_csv(spark, f"{landing_dir}/studentAssessment.csv")
+    df = _landed(spark, landing_dir, "studentAssessment.csv",
+                 ["id_assessment", "id_student", "score"])
     score, _ = parse_score(_text(df, "score"))
     return df.select(_text(df, "id_assessment").try_cast("bigint").alias("id_assessment"),
                      _text(df, "id_student").try_cast("bigint").alias("id_student"),

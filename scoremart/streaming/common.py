@@ -45,6 +45,17 @@ def write_batch(df: DataFrame, log_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
 
 
+def consume_batch(df: DataFrame, path: str) -> DataFrame:
+    """Write a micro-batch's rows in full and return them as read back.
+
+    Stateful streams must evaluate every partition of each batch so that all
+    state stores commit; joining the batch straight to a static table lets
+    the optimizer skip it (for example when the static side is empty).
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def read_log(spark: SparkSession, log_dir: str, schema: str) -> DataFrame:
     """All rows of a result log with their ``batch_id``; no rows before the first batch."""
     if not fs.exists(spark, log_dir) or not any(

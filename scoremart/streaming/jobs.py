@@ -20,7 +20,9 @@ from scoremart.operators.marts import (
     ENROLMENT_KEY, PRESENTATION, enrolled_students, enrolment_key_copies,
 )
 from scoremart.operators.quality import SUBMISSION_COLUMNS
-from scoremart.streaming.common import latest_by_key, read_log, run_available, write_batch
+from scoremart.streaming.common import (
+    consume_batch, latest_by_key, read_log, run_available, write_batch,
+)
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
     """Write a static side once per run so micro-batches do not recompute it."""
@@ -68,6 +70,7 @@ def mean_scores(stream: DataFrame, enrolments: DataFrame, log_dir: str,
     keys = _materialise(enrolment_key_copies(enrolments), f"{log_dir}_keys")
 
     def publish(changed: DataFrame, batch_id: int) -> None:
+        changed = consume_batch(changed, f"{log_dir}_totals/batch_id={batch_id}")
         rows = keys.join(changed, "id_student").select(
             *ENROLMENT_KEY, (F.col("score_sum") / F.col("n_scores")).alias("mean_score"),
             (F.col("n_with_assessment") * F.col("copies")).alias("num_assessments"))
@@ -88,6 +91,7 @@ def pass_rates(stream: DataFrame, enrolments: DataFrame, log_dir: str, checkpoin
     enrolled = _materialise(enrolled_students(enrolments), f"{log_dir}_enrolled")
 
     def publish(new_students: DataFrame, batch_id: int) -> None:
+        new_students = consume_batch(new_students, f"{log_dir}_students/batch_id={batch_id}")
         added = (enrolled.join(new_students, "id_student")
                  .groupBy(*PRESENTATION).agg(F.count(F.lit(1)).alias("added")))
         write_batch(added, log_dir, batch_id)
