@@ -5,7 +5,10 @@ key (a student or presentation holding a large share of all rows) stalls
 the stage. These helpers split each group into buckets of its ordering
 value, compute small per-bucket totals, turn those into prefixes with a
 window over the small totals table, and finish each bucket with a local
-window. The big rows are shuffled once, by (group, bucket).
+window. Rows carry one struct key (group columns and bucket): the join to
+the prefixes and the per-bucket window both partition on it, so the rows
+are shuffled once. Struct equality treats NULL fields as equal, so NULL
+group values form their own groups.
 """
 
 from __future__ import annotations
@@ -14,33 +17,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _keyed(df: DataFrame, group: list[str], bucket: Column) -> DataFrame:
+    return (df.withColumn("_bucket", bucket)
+            .withColumn("_k", F.struct(*[F.col(g) for g in group], F.col("_bucket"))))
+
+
+def _group_of_key(group: list[str]) -> list[Column]:
+    return [F.col(f"_k.{g}") for g in group]
+
+
 def running_sum_count(df: DataFrame, group: list[str], order: str, value: str,
                       bucket: Column) -> DataFrame:
     """Add ``running_count`` and ``running_sum`` of ``value`` over rows of the same group
     whose ``order`` is at or before the row's (ties included).
 
     ``bucket`` must be a non-decreasing function of ``order`` (for example
-    the UTC day of a timestamp) so that every earlier bucket holds only
+    the UTC hour of a timestamp) so that every earlier bucket holds only
     earlier rows.
     """
-    tagged = df.withColumn("_bucket", bucket)
-    totals = (tagged.groupBy(*group, "_bucket")
-              .agg(F.count(F.lit(1)).alias("_b_count"), F.sum(value).alias("_b_sum")))
-    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
+    tagged = _keyed(df, group, bucket)
+    totals = tagged.groupBy("_k").agg(F.count(F.lit(1)).alias("_b_count"),
+                                      F.sum(value).alias("_b_sum"))
+    before = (Window.partitionBy(*_group_of_key(group)).orderBy(F.col("_k._bucket"))
+              .rowsBetween(Window.unboundedPreceding, -1))
     prefixes = totals.select(
-        *group, "_bucket",
-        F.coalesce(F.sum("_b_count").over(before), F.lit(0)).alias("_p_count"),
-        F.sum("_b_sum").over(before).alias("_p_sum"))
-    within = (Window.partitionBy(*group, "_bucket").orderBy(order)
+        "_k", F.coalesce(F.sum("_b_count").over(before), F.lit(0)).alias("_p_count"),
+        F.coalesce(F.sum("_b_sum").over(before), F.lit(0.0)).alias("_p_sum"))
+    within = (Window.partitionBy("_k").orderBy(order)
               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    joined = _join_null_safe(tagged, prefixes, [*group, "_bucket"])
-    local_count = F.count(F.lit(1)).over(within)
-    local_sum = F.sum(value).over(within)
-    return (joined
-            .withColumn("running_count", F.col("_p_count") + local_count)
-            .withColumn("running_sum", F.coalesce(F.col("_p_sum"), F.lit(0.0)) + local_sum)
-            .drop("_bucket", "_p_count", "_p_sum"))
+    return (tagged.join(prefixes, "_k")
+            .withColumn("running_count", F.col("_p_count") + F.count(F.lit(1)).over(within))
+            .withColumn("running_sum", F.col("_p_sum") + F.sum(value).over(within))
+            .drop("_k", "_bucket", "_p_count", "_p_sum"))
 
 
 def rank_desc(df: DataFrame, group: list[str], value: str, bucket: Column) -> DataFrame:
@@ -50,27 +58,15 @@ def rank_desc(df: DataFrame, group: list[str], value: str, bucket: Column) -> Da
     ``bucket`` must be a non-decreasing function of ``value``; rows with equal
     values share a bucket and hence a rank.
     """
-    tagged = df.withColumn("_bucket", bucket)
-    totals = tagged.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_b_count"))
-    higher = Window.partitionBy(*group).orderBy(F.col("_bucket").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*group)
+    tagged = _keyed(df, group, bucket)
+    totals = tagged.groupBy("_k").agg(F.count(F.lit(1)).alias("_b_count"))
+    keys = _group_of_key(group)
+    higher = (Window.partitionBy(*keys).orderBy(F.col("_k._bucket").desc())
+              .rowsBetween(Window.unboundedPreceding, -1))
     prefixes = totals.select(
-        *group, "_bucket",
-        F.coalesce(F.sum("_b_count").over(higher), F.lit(0)).alias("_p_higher"),
-        F.sum("_b_count").over(whole).alias("group_rows"))
-    within = Window.partitionBy(*group, "_bucket").orderBy(F.col(value).desc())
-    return (_join_null_safe(tagged, prefixes, [*group, "_bucket"])
+        "_k", F.coalesce(F.sum("_b_count").over(higher), F.lit(0)).alias("_p_higher"),
+        F.sum("_b_count").over(Window.partitionBy(*keys)).alias("group_rows"))
+    within = Window.partitionBy("_k").orderBy(F.col(value).desc())
+    return (tagged.join(prefixes, "_k")
             .withColumn("rank", (F.col("_p_higher") + F.rank().over(within)).cast("int"))
-            .drop("_bucket", "_p_higher"))
-
-
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on ``keys`` where NULL matches NULL; keeps one copy of each key."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond).drop(*[f"_r_{k}" for k in keys])
+            .drop("_k", "_bucket", "_p_higher"))
