@@ -16,6 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoremart.operators.joins import broadcast_if_few_rows
+
+# Groups with more rows than this take the bucketed path.
+HOT_GROUP_ROWS = 1_000_000
+# Hot groups number at most rows / HOT_GROUP_ROWS; their keys are broadcast
+# only up to this many (counted first), else joined by shuffle.
+MAX_HOT_KEYS = 2_000_000
+
 
 def _keyed(df: DataFrame, group: list[str], bucket: Column) -> DataFrame:
     return (df.withColumn("_bucket", bucket)
@@ -26,8 +34,41 @@ def _group_of_key(group: list[str]) -> list[Column]:
     return [F.col(f"_k.{g}") for g in group]
 
 
+def split_hot_groups(df: DataFrame, group: list[str],
+                     hot_rows: int = HOT_GROUP_ROWS) -> tuple[DataFrame, DataFrame]:
+    """(rows of groups larger than ``hot_rows``, rows of the other groups).
+
+    Group sizes come from one partial aggregation; the hot keys (at most
+    rows / ``hot_rows`` of them) are flagged on the rows by a broadcast join,
+    so the rows are not shuffled for the split.
+    """
+    key = F.struct(*[F.col(g) for g in group])
+    hot = (df.groupBy(key.alias("_g")).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > hot_rows).select("_g", F.lit(True).alias("_hot")))
+    flagged = df.withColumn("_g", key).join(broadcast_if_few_rows(hot, MAX_HOT_KEYS), "_g",
+                                            "left")
+    return (flagged.where(F.col("_hot").isNotNull()).drop("_g", "_hot"),
+            flagged.where(F.col("_hot").isNull()).drop("_g", "_hot"))
+
+
 def running_sum_count(df: DataFrame, group: list[str], order: str, value: str,
-                      bucket: Column) -> DataFrame:
+                      bucket: Column, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Add ``running_count`` and ``running_sum`` of ``value`` over rows of the same group
+    whose ``order`` is at or before the row's (ties included).
+
+    Groups up to ``hot_rows`` rows use one window per group; larger groups
+    are split by ``bucket`` (see ``bucketed_running_sum_count``).
+    """
+    hot, cold = split_hot_groups(df, group, hot_rows)
+    frame = (Window.partitionBy(*group).orderBy(order)
+             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    plain = (cold.withColumn("running_count", F.count(F.lit(1)).over(frame))
+             .withColumn("running_sum", F.sum(value).over(frame)))
+    return plain.unionByName(bucketed_running_sum_count(hot, group, order, value, bucket))
+
+
+def bucketed_running_sum_count(df: DataFrame, group: list[str], order: str, value: str,
+                               bucket: Column) -> DataFrame:
     """Add ``running_count`` and ``running_sum`` of ``value`` over rows of the same group
     whose ``order`` is at or before the row's (ties included).
 
@@ -51,10 +92,25 @@ def running_sum_count(df: DataFrame, group: list[str], order: str, value: str,
             .drop("_k", "_bucket", "_p_count", "_p_sum"))
 
 
-def rank_desc(df: DataFrame, group: list[str], value: str, bucket: Column) -> DataFrame:
+def rank_desc(df: DataFrame, group: list[str], value: str, bucket: Column,
+              hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Add ``rank`` (1 + rows of the group with a strictly greater ``value``) and
     ``group_rows`` (rows in the group).
 
+    Groups up to ``hot_rows`` rows use one window per group; larger groups
+    are split by ``bucket`` (see ``bucketed_rank_desc``).
+    """
+    hot, cold = split_hot_groups(df, group, hot_rows)
+    plain = (cold.withColumn("rank", F.rank().over(
+        Window.partitionBy(*group).orderBy(F.col(value).desc())).cast("int"))
+        .withColumn("group_rows", F.count(F.lit(1)).over(Window.partitionBy(*group))))
+    return plain.unionByName(bucketed_rank_desc(hot, group, value, bucket))
+
+
+def bucketed_rank_desc(df: DataFrame, group: list[str], value: str,
+                       bucket: Column) -> DataFrame:
+    """``rank_desc`` for large groups, split into buckets of the value.
+
     ``bucket`` must be a non-decreasing function of ``value``; rows with equal
     values share a bucket and hence a rank.
     """
