@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoremart.functions.scores import PASS_MARK, percentage
-from scoremart.operators.grouped import HOT_GROUP_ROWS, rank_desc
+from scoremart.operators.grouped import rank_desc
 from scoremart.operators.marts import (
     ENROLMENT_KEY, PRESENTATION, enrolled_students, passing_students,
 )
@@ -113,16 +113,15 @@ def top_students(mean_scores: DataFrame, k: int = 10) -> DataFrame:
                     "mean_score"))
 
 
-def score_percentile(mean_scores: DataFrame, band_width: float = 0.1,
-                     hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def score_percentile(mean_scores: DataFrame, band_width: float = 0.1) -> DataFrame:
     """Rank and percentile of each mean score within its presentation.
 
     rank = 1 + rows with a strictly higher mean; percentile = (m - rank) / (m - 1),
-    1.0 for a single-row group. Presentations with more than ``hot_rows``
-    rows are split into score bands.
+    1.0 for a single-row group. Presentations are few and grow with the
+    data, so each is split into score bands rather than ranked in one task.
     """
     band = F.floor(F.col("mean_score") / F.lit(band_width))
-    ranked = rank_desc(mean_scores, PRESENTATION, "mean_score", band, hot_rows)
+    ranked = rank_desc(mean_scores, PRESENTATION, "mean_score", band)
     m = F.col("group_rows")
     pct = F.when(m == 1, F.lit(1.0)).otherwise((m - F.col("rank")) / (m - 1))
     return ranked.select("id_student", *PRESENTATION, "rank", pct.alias("percentile"))

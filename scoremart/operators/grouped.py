@@ -2,7 +2,9 @@
 
 A plain window over a group sends the whole group to one task, so one hot
 key (a student or presentation holding a large share of all rows) stalls
-the stage. These helpers split each group into buckets of its ordering
+the stage. ``running_sum_count`` sizes the groups first and keeps plain
+windows for ordinary groups; hot groups, and every group in ``rank_desc``
+(meant for few, large groups), are split into buckets of the ordering
 value, compute small per-bucket totals, turn those into prefixes with a
 window over the small totals table, and finish each bucket with a local
 window. Rows carry one struct key (group columns and bucket): the join to
@@ -16,12 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoremart.operators.joins import broadcast_if_few_rows
-
 # Groups with more rows than this take the bucketed path.
 HOT_GROUP_ROWS = 1_000_000
 # Hot groups number at most rows / HOT_GROUP_ROWS; their keys are broadcast
-# only up to this many (counted first), else joined by shuffle.
+# only up to this many (counted first), else joined by a shuffle.
 MAX_HOT_KEYS = 2_000_000
 
 
@@ -34,19 +34,24 @@ def _group_of_key(group: list[str]) -> list[Column]:
     return [F.col(f"_k.{g}") for g in group]
 
 
-def split_hot_groups(df: DataFrame, group: list[str],
-                     hot_rows: int = HOT_GROUP_ROWS) -> tuple[DataFrame, DataFrame]:
-    """(rows of groups larger than ``hot_rows``, rows of the other groups).
+def split_hot_groups(df: DataFrame, group: list[str], hot_rows: int = HOT_GROUP_ROWS
+                     ) -> tuple[DataFrame | None, DataFrame]:
+    """(rows of groups larger than ``hot_rows`` or None if there are none, the other rows).
 
-    Group sizes come from one partial aggregation; the hot keys (at most
-    rows / ``hot_rows`` of them) are flagged on the rows by a broadcast join,
-    so the rows are not shuffled for the split.
+    Group sizes come from one partial aggregation, and the hot groups are
+    counted first (one small job). With no hot group the rows are returned
+    untouched. Otherwise the hot keys, at most rows / ``hot_rows`` of them,
+    are flagged on the rows by a join that is broadcast when they number at
+    most ``MAX_HOT_KEYS``.
     """
     key = F.struct(*[F.col(g) for g in group])
     hot = (df.groupBy(key.alias("_g")).agg(F.count(F.lit(1)).alias("_n"))
            .where(F.col("_n") > hot_rows).select("_g", F.lit(True).alias("_hot")))
-    flagged = df.withColumn("_g", key).join(broadcast_if_few_rows(hot, MAX_HOT_KEYS), "_g",
-                                            "left")
+    n_hot = hot.count()
+    if n_hot == 0:
+        return None, df
+    side = F.broadcast(hot) if n_hot <= MAX_HOT_KEYS else hot
+    flagged = df.withColumn("_g", key).join(side, "_g", "left")
     return (flagged.where(F.col("_hot").isNotNull()).drop("_g", "_hot"),
             flagged.where(F.col("_hot").isNull()).drop("_g", "_hot"))
 
@@ -64,6 +69,8 @@ def running_sum_count(df: DataFrame, group: list[str], order: str, value: str,
              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     plain = (cold.withColumn("running_count", F.count(F.lit(1)).over(frame))
              .withColumn("running_sum", F.sum(value).over(frame)))
+    if hot is None:
+        return plain
     return plain.unionByName(bucketed_running_sum_count(hot, group, order, value, bucket))
 
 
@@ -92,24 +99,9 @@ def bucketed_running_sum_count(df: DataFrame, group: list[str], order: str, valu
             .drop("_k", "_bucket", "_p_count", "_p_sum"))
 
 
-def rank_desc(df: DataFrame, group: list[str], value: str, bucket: Column,
-              hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def rank_desc(df: DataFrame, group: list[str], value: str, bucket: Column) -> DataFrame:
     """Add ``rank`` (1 + rows of the group with a strictly greater ``value``) and
-    ``group_rows`` (rows in the group).
-
-    Groups up to ``hot_rows`` rows use one window per group; larger groups
-    are split by ``bucket`` (see ``bucketed_rank_desc``).
-    """
-    hot, cold = split_hot_groups(df, group, hot_rows)
-    plain = (cold.withColumn("rank", F.rank().over(
-        Window.partitionBy(*group).orderBy(F.col(value).desc())).cast("int"))
-        .withColumn("group_rows", F.count(F.lit(1)).over(Window.partitionBy(*group))))
-    return plain.unionByName(bucketed_rank_desc(hot, group, value, bucket))
-
-
-def bucketed_rank_desc(df: DataFrame, group: list[str], value: str,
-                       bucket: Column) -> DataFrame:
-    """``rank_desc`` for large groups, split into buckets of the value.
+    ``group_rows`` (rows in the group), with each group split into buckets.
 
     ``bucket`` must be a non-decreasing function of ``value``; rows with equal
     values share a bucket and hence a rank.

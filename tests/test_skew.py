@@ -52,7 +52,7 @@ def test_running_means_with_hot_student(spark, skewed):
 
 def test_percentiles_with_hot_presentation(spark, skewed):
     subs, enrs = tables.submissions(spark, skewed), tables.enrolments(spark, skewed)
-    out = cohorts.score_percentile(marts.mean_scores(subs, enrs), hot_rows=500)
+    out = cohorts.score_percentile(marts.mean_scores(subs, enrs))
     matches_sql(out, skewed, cohorts.score_percentile_sql(marts.MEAN_SCORES_SQL))
 
 
