@@ -264,11 +264,16 @@ def archive_submission_records(bundles: DataFrame) -> DataFrame:
 def archive_submissions(bundles: DataFrame, quarantine_dir: str | None = None) -> DataFrame:
     """Typed submissions from every ``studentAssessment.csv`` member.
 
-    Lines whose score is not a number get score NULL and score_ok false; when
-    ``quarantine_dir`` is given they are written there with their raw text.
+    Lines whose score is not a number get score NULL and score_ok false;
+    when ``quarantine_dir`` is given they are written there with their raw
+    text. The archives are then parsed once: the records are staged beside
+    the quarantine folder and both outputs are read from the staged copy.
     """
     records = archive_submission_records(bundles)
     if quarantine_dir is not None:
+        staged_dir = quarantine_dir.rstrip("/") + "_parsed"
+        records.write.mode("overwrite").parquet(staged_dir)
+        records = bundles.sparkSession.read.parquet(staged_dir)
         (records.where(~F.col("score_ok"))
          .select("archive_path", "member", "line_no", "raw")
          .write.mode("overwrite").parquet(quarantine_dir))
