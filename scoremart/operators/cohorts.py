@@ -17,30 +17,35 @@ LATEST_ORDER = ["registered_at", "region_name", "age_band", "prior_attempts",
                 "studied_credits", "unregistered_at", "final_result"]
 
 
+# grouping_id() of each level over (code_module, code_presentation, id_student):
+# a bit is set for each column rolled up, the first column being the highest bit.
+ROLLUP_LEVELS = {0: "presentation", 2: "module", 6: "all"}
+
+
 def pass_rate_rollup(submissions: DataFrame, enrolments: DataFrame,
                      pass_mark: float = PASS_MARK) -> DataFrame:
-    """Distinct and passing students at presentation, module and overall level."""
+    """Distinct and passing students at presentation, module and overall level.
+
+    The enrolment/pass join is computed once. One grouping-sets aggregate
+    reduces it to one row per student at each level (so a student on two
+    presentations of a module counts once for the module), and a second,
+    small aggregate counts students and passes per level and group.
+    """
     flagged = (enrolled_students(enrolments)
                .join(passing_students(submissions, pass_mark), "id_student", "left")
                .withColumn("passed", F.col("has_pass").isNotNull()))
-
-    def level(name: str, keys: list[str]) -> DataFrame:
-        per_student = (flagged.select(*keys, "id_student", "passed")
-                       .groupBy(*keys, "id_student").agg(F.max("passed").alias("passed")))
-        counts = per_student.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("total_students"),
-            F.count(F.when(F.col("passed"), F.lit(1))).alias("passed_students"))
-        module = F.col("code_module") if "code_module" in keys else F.lit(None).cast("string")
-        pres = (F.col("code_presentation") if "code_presentation" in keys
-                else F.lit(None).cast("string"))
-        return counts.select(F.lit(name).alias("level"), module.alias("code_module"),
-                             pres.alias("code_presentation"), "total_students",
-                             "passed_students",
-                             percentage("passed_students", "total_students").alias("pass_rate"))
-
-    return (level("presentation", PRESENTATION)
-            .unionByName(level("module", ["code_module"]))
-            .unionByName(level("all", [])))
+    per_student = (flagged.groupingSets(
+        [["code_module", "code_presentation", "id_student"], ["code_module", "id_student"],
+         ["id_student"]], "code_module", "code_presentation", "id_student")
+        .agg(F.max("passed").alias("passed"), F.grouping_id().alias("gid")))
+    level = F.element_at(F.create_map(*[x for gid, name in ROLLUP_LEVELS.items()
+                                        for x in (F.lit(gid), F.lit(name))]), F.col("gid"))
+    counts = (per_student.groupBy("gid", "code_module", "code_presentation")
+              .agg(F.count(F.lit(1)).alias("total_students"),
+                   F.count(F.when(F.col("passed"), F.lit(1))).alias("passed_students")))
+    return counts.select(level.alias("level"), "code_module", "code_presentation",
+                         "total_students", "passed_students",
+                         percentage("passed_students", "total_students").alias("pass_rate"))
 
 
 def withdrawal_rates(enrolments: DataFrame) -> DataFrame:
