@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from scoremart.functions.text import base_name
 from scoremart.operators.joins import broadcast_if_few_rows
+from scoremart.sources.fs import arrow_filesystem
 
 MEMBER_SCHEMA = "archive_path string, member string, size long"
 RECORD_SCHEMA = ("archive_path string, member string, line_no long, "
@@ -69,18 +70,9 @@ def landing_winners(csv_members: DataFrame) -> DataFrame:
             .select("file_name", "w.archive_path", "w.member", "w.size", "candidates"))
 
 
-def _arrow_fs(folder: str):
-    from pyarrow import fs as pafs
-    if folder.startswith("file:") and not folder.startswith("file://"):
-        folder = "file://" + folder[len("file:"):]
-    if "://" not in folder:
-        folder = "file://" + folder
-    return pafs.FileSystem.from_uri(folder)
-
-
 def _writer(landing_dir: str):
     def write_members(batches):
-        filesystem, root = _arrow_fs(landing_dir)
+        filesystem, root = arrow_filesystem(landing_dir)
         filesystem.create_dir(root, recursive=True)
         for pdf in batches:
             out = []

@@ -1,8 +1,10 @@
-"""Small filesystem operations through the session's Hadoop FileSystem.
+"""Small filesystem operations on shared storage.
 
 Paths may be on any filesystem the cluster can reach (HDFS, object stores,
-a shared mount). Only metadata calls go through here; data is always read
-and written by Spark tasks.
+a shared mount). Only metadata calls and tiny marker files go through here;
+data is always read and written by Spark tasks. The session's Hadoop
+FileSystem is used when the session has a JVM; otherwise (for example a
+remote Spark Connect session) the same calls go through pyarrow.
 """
 
 from __future__ import annotations
@@ -10,62 +12,89 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
+def arrow_filesystem(path: str):
+    """(pyarrow filesystem, path inside it) for a local path or a URI."""
+    from pyarrow import fs as pafs
+    if path.startswith("file:") and not path.startswith("file://"):
+        path = "file://" + path[len("file:"):]
+    if "://" not in path:
+        path = "file://" + path
+    return pafs.FileSystem.from_uri(path)
+
+
+def _hadoop(spark: SparkSession, path: str):
+    try:
+        sc = spark.sparkContext
+        jvm = sc._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(sc._jsc.hadoopConfiguration()), hpath
+    except Exception:
+        return None, None
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_and_path(spark, path)
-    return bool(fs.exists(p))
+    hfs, p = _hadoop(spark, path)
+    if hfs is not None:
+        return bool(hfs.exists(p))
+    from pyarrow import fs as pafs
+    filesystem, inner = arrow_filesystem(path)
+    return filesystem.get_file_info(inner).type != pafs.FileType.NotFound
 
 
-def mkdirs(spark: SparkSession, path: str) -> None:
-    fs, p = _fs_and_path(spark, path)
-    fs.mkdirs(p)
+def is_dir(spark: SparkSession, path: str) -> bool:
+    hfs, p = _hadoop(spark, path)
+    if hfs is not None:
+        return bool(hfs.exists(p)) and bool(hfs.getFileStatus(p).isDirectory())
+    from pyarrow import fs as pafs
+    filesystem, inner = arrow_filesystem(path)
+    return filesystem.get_file_info(inner).type == pafs.FileType.Directory
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside a folder; empty if it is missing."""
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
+    hfs, p = _hadoop(spark, path)
+    if hfs is not None:
+        if not hfs.exists(p):
+            return []
+        return [status.getPath().getName() for status in hfs.listStatus(p)]
+    from pyarrow import fs as pafs
+    filesystem, inner = arrow_filesystem(path)
+    if filesystem.get_file_info(inner).type != pafs.FileType.Directory:
         return []
-    return [status.getPath().getName() for status in fs.listStatus(p)]
+    return [info.base_name for info in filesystem.get_file_info(pafs.FileSelector(inner))]
 
 
 def touch(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file in one step; fails if it already exists."""
-    fs, p = _fs_and_path(spark, path)
-    out = fs.create(p, False)
-    try:
-        if text:
-            out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
+    hfs, p = _hadoop(spark, path)
+    if hfs is not None:
+        out = hfs.create(p, False)
+        try:
+            if text:
+                out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        return
+    if exists(spark, path):
+        raise FileExistsError(path)
+    filesystem, inner = arrow_filesystem(path)
+    filesystem.create_dir(inner.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(inner) as out:
+        out.write(text.encode("utf-8"))
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Content of a small text file, or None when it is missing."""
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
+    if not exists(spark, path):
         return None
-    stream = fs.open(p)
-    try:
-        jvm = spark.sparkContext._jvm
-        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
-    finally:
-        stream.close()
-    return bytes(data).decode("utf-8")
-
-
-def qualify(spark: SparkSession, path: str) -> str:
-    """The fully qualified URI of a path, as tasks will see it."""
-    fs, p = _fs_and_path(spark, path)
-    return str(fs.makeQualified(p).toString())
-
-
-def is_dir(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_and_path(spark, path)
-    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+    hfs, p = _hadoop(spark, path)
+    if hfs is not None:
+        stream = hfs.open(p)
+        try:
+            data = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+        finally:
+            stream.close()
+        return bytes(data).decode("utf-8")
+    filesystem, inner = arrow_filesystem(path)
+    with filesystem.open_input_stream(inner) as stream:
+        return stream.read().decode("utf-8")
