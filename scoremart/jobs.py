@@ -235,7 +235,10 @@ def top_students_per_presentation(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def score_percentile_in_presentation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cohorts.score_percentile(mean_scores(spark, tables_dir))
+    # The ranking reads the mean scores twice (counts, then rows); write them once.
+    path = fresh_dir(spark, "mean-scores")
+    mean_scores(spark, tables_dir).write.parquet(path)
+    return cohorts.score_percentile(spark.read.parquet(path))
 
 
 def latest_enrolments(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,20 +101,35 @@ def bucketed_running_sum_count(df: DataFrame, group: list[str], order: str, valu
 
 def rank_desc(df: DataFrame, group: list[str], value: str, bucket: Column) -> DataFrame:
     """Add ``rank`` (1 + rows of the group with a strictly greater ``value``) and
-    ``group_rows`` (rows in the group), with each group split into buckets.
-
-    ``bucket`` must be a non-decreasing function of ``value``; rows with equal
-    values share a bucket and hence a rank.
+    ``group_rows`` (rows in the group), for few, large groups.
+
+    Ranks are computed on the distinct values, not on the rows: rows are
+    counted per (group, value); prefixes of higher buckets and of higher
+    values within a bucket come from windows over those counts; the rank of
+    each distinct value is joined back to its rows on one struct key. Equal
+    values need no ordering, so a group whose rows share one value stays
+    cheap, and a hot (group, value) key on the final join is split by
+    adaptive skew handling. ``bucket`` must be a non-decreasing function of
+    ``value``, written over the column name ``value``.
     """
-    tagged = _keyed(df, group, bucket)
-    totals = tagged.groupBy("_k").agg(F.count(F.lit(1)).alias("_b_count"))
-    keys = _group_of_key(group)
-    higher = (Window.partitionBy(*keys).orderBy(F.col("_k._bucket").desc())
+    key = F.struct(*[F.col(g) for g in group], F.col(value))
+    counts = (df.groupBy(key.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+              .select("_v", "_n", *[F.col(f"_v.{g}").alias(g) for g in group],
+                      F.col(f"_v.{value}").alias(value)))
+    counts = counts.withColumn("_bucket", bucket)
+    groups = [F.col(g) for g in group]
+    in_bucket = (Window.partitionBy(*groups, "_bucket").orderBy(F.col(value).desc())
+                 .rowsBetween(Window.unboundedPreceding, -1))
+    counts = counts.withColumn("_p_value", F.coalesce(F.sum("_n").over(in_bucket), F.lit(0)))
+    buckets = counts.groupBy(*groups, "_bucket").agg(F.sum("_n").alias("_b_n"))
+    higher = (Window.partitionBy(*groups).orderBy(F.col("_bucket").desc())
               .rowsBetween(Window.unboundedPreceding, -1))
-    prefixes = totals.select(
-        "_k", F.coalesce(F.sum("_b_count").over(higher), F.lit(0)).alias("_p_higher"),
-        F.sum("_b_count").over(Window.partitionBy(*keys)).alias("group_rows"))
-    within = Window.partitionBy("_k").orderBy(F.col(value).desc())
-    return (tagged.join(prefixes, "_k")
-            .withColumn("rank", (F.col("_p_higher") + F.rank().over(within)).cast("int"))
-            .drop("_k", "_bucket", "_p_higher"))
+    buckets = buckets.select(
+        F.struct(*groups, F.col("_bucket")).alias("_gb"),
+        F.coalesce(F.sum("_b_n").over(higher), F.lit(0)).alias("_p_bucket"),
+        F.sum("_b_n").over(Window.partitionBy(*groups)).alias("group_rows"))
+    ranks = (counts.withColumn("_gb", F.struct(*groups, F.col("_bucket")))
+             .join(buckets, "_gb")
+             .select("_v", (F.lit(1) + F.col("_p_bucket") + F.col("_p_value")).cast("int")
+                     .alias("rank"), "group_rows"))
+    return df.withColumn("_v", key).join(ranks, "_v").drop("_v")

@@ -7,11 +7,13 @@ results must equal the plain SQL statements.
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from scoremart import tables
 from scoremart.operators import attempts, cohorts, marts
-from tests.helpers import matches_sql
+from scoremart.operators.grouped import rank_desc
+from tests.helpers import matches_sql, same_bag
 
 HOT_STUDENT = 99_000_000_001
 
@@ -60,3 +62,17 @@ def test_marts_with_hot_student(spark, skewed):
     subs, enrs = tables.submissions(spark, skewed), tables.enrolments(spark, skewed)
     matches_sql(marts.mean_scores(subs, enrs), skewed, marts.MEAN_SCORES_SQL)
     matches_sql(marts.pass_rates(subs, enrs), skewed, marts.PASS_RATES_CHECK_SQL)
+
+
+def test_rank_with_one_shared_value_and_nulls(spark):
+    # Made-up rows: a large group where every value ties, plus small mixed groups.
+    rows = ([("big", None, 100.0)] * 4000
+            + [(g, "p", float(v)) for g in ("a", "b") for v in (1, 2, 2, 3, 5.5, 5.5)]
+            + [(None, None, 7.0), (None, None, 8.0)])
+    df = spark.createDataFrame(rows, "g string, h string, v double")
+    got = rank_desc(df, ["g", "h"], "v", F.floor(F.col("v") / 2))
+    w = Window.partitionBy("g", "h")
+    expected = (df.withColumn("rank", F.rank().over(w.orderBy(F.col("v").desc())))
+                .withColumn("group_rows", F.count(F.lit(1)).over(w)))
+    same_bag(got.select("g", "h", "v", "rank", "group_rows").collect(),
+             expected.select("g", "h", "v", "rank", "group_rows").collect())
