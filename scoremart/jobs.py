@@ -433,3 +433,8 @@ def resubmission_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assessment_discrimination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distributions.assessment_discrimination(_subs(spark, tables_dir),
                                                    _cat(spark, tables_dir))
+
+
+def withdrawal_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.withdrawal_timeline(_subs(spark, tables_dir), _cat(spark, tables_dir),
+                                       tables.courses(spark, tables_dir), _enrs(spark, tables_dir))

@@ -7,7 +7,7 @@ a size check, so the submission side is never shuffled for these joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoremart.functions.scores import (
@@ -15,6 +15,7 @@ from scoremart.functions.scores import (
     round_half_up,
 )
 from scoremart.functions.time import utc_date
+from scoremart.operators.cohorts import latest_enrolments
 from scoremart.operators.joins import broadcast_if_small
 from scoremart.operators.marts import PRESENTATION, enrolled_students, passing_students
 
@@ -227,3 +228,88 @@ LEFT JOIN own ON own.id_student = e.id_student AND own.code_module = e.code_modu
 GROUP BY e.code_module, e.code_presentation
 HAVING count(*) >= 6
 """
+
+
+def withdrawal_timeline(submissions: DataFrame, catalog: DataFrame, courses: DataFrame,
+                        enrolments: DataFrame) -> DataFrame:
+    """Per presentation and teaching week: withdrawals, withdrawals to date, students still
+    registered, and students who submitted that week.
+
+    A student's status on a presentation is their latest registration (see
+    ``latest_enrolments``); its withdrawal falls in teaching week
+    floor((UTC day of unregistered_at - starts_on) / 7). Activity counts
+    distinct students submitting that presentation's assessments in the week.
+    One row per presentation in course_info and week with a withdrawal or an
+    active student. Weekly counts are small tables, so the running totals
+    are windows over at most a few hundred weeks per presentation.
+    """
+    starts = broadcast_if_small(presentation_starts(courses))
+    latest = latest_enrolments(enrolments).join(starts, PRESENTATION)
+    enrolled = latest.groupBy(*PRESENTATION).agg(F.count(F.lit(1)).alias("enrolled"))
+    week = F.floor(F.datediff(utc_date("unregistered_at"), F.col("starts_on")) / 7).cast("int")
+    withdrawals = (latest.where(F.col("unregistered_at").isNotNull())
+                   .groupBy(*PRESENTATION, week.alias("week"))
+                   .agg(F.count(F.lit(1)).alias("withdrawn")))
+    active = weekly_engagement(submissions, catalog, courses).select(
+        *PRESENTATION, "week", "active_students")
+    weeks = withdrawals.join(active, [*PRESENTATION, "week"], "full")
+    to_date = (Window.partitionBy(*PRESENTATION).orderBy("week")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    withdrawn = F.coalesce(F.col("withdrawn"), F.lit(0)).cast("long")
+    return (weeks.join(broadcast_if_small(enrolled), PRESENTATION, "left")
+            .select(*PRESENTATION, "week", withdrawn.alias("withdrawn"),
+                    F.sum(withdrawn).over(to_date).alias("withdrawn_to_date"),
+                    F.coalesce(F.col("enrolled"), F.lit(0)).cast("long").alias("enrolled"),
+                    F.coalesce(F.col("active_students"), F.lit(0)).cast("long")
+                    .alias("active_students"))
+            .withColumn("still_registered", F.col("enrolled") - F.col("withdrawn_to_date"))
+            .drop("enrolled"))
+
+
+WITHDRAWAL_TIMELINE_SQL = """
+WITH c AS (SELECT DISTINCT code_module, code_presentation, starts_on FROM course_info),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY id_student, code_module, code_presentation
+      ORDER BY registered_at DESC NULLS LAST, region_name DESC NULLS LAST,
+               age_band DESC NULLS LAST, prior_attempts DESC NULLS LAST,
+               studied_credits DESC NULLS LAST, unregistered_at DESC NULLS LAST,
+               final_result DESC NULLS LAST) AS rn
+    FROM student_info
+    WHERE id_student IS NOT NULL AND code_module IS NOT NULL AND code_presentation IS NOT NULL)
+  WHERE rn = 1),
+l AS (SELECT latest.*, c.starts_on FROM latest
+      JOIN c ON c.code_module = latest.code_module
+            AND c.code_presentation = latest.code_presentation),
+enrolled AS (SELECT code_module, code_presentation, count(*) AS enrolled FROM l GROUP BY ALL),
+w AS (SELECT code_module, code_presentation,
+             CAST(floor(date_diff('day', starts_on,
+                  CAST(timezone('UTC', unregistered_at) AS DATE)) / 7) AS INTEGER) AS week,
+             count(*) AS withdrawn
+      FROM l WHERE unregistered_at IS NOT NULL GROUP BY ALL),
+a AS (SELECT a.code_module, a.code_presentation,
+             CAST(floor(date_diff('day', c.starts_on,
+                  CAST(timezone('UTC', s.submitted_at) AS DATE)) / 7) AS INTEGER) AS week,
+             count(DISTINCT s.id_student) AS active_students
+      FROM student_assessment s
+      JOIN assessment_info a ON a.id_assessment = s.id_assessment
+      JOIN c ON c.code_module = a.code_module AND c.code_presentation = a.code_presentation
+      GROUP BY ALL),
+weeks AS (SELECT coalesce(w.code_module, a.code_module) AS code_module,
+                 coalesce(w.code_presentation, a.code_presentation) AS code_presentation,
+                 coalesce(w.week, a.week) AS week, coalesce(w.withdrawn, 0) AS withdrawn,
+                 coalesce(a.active_students, 0) AS active_students
+          FROM w FULL JOIN a ON a.code_module = w.code_module
+                            AND a.code_presentation = w.code_presentation AND a.week = w.week)
+SELECT weeks.code_module, weeks.code_presentation, week, withdrawn,
+       sum(withdrawn) OVER (PARTITION BY weeks.code_module, weeks.code_presentation
+                            ORDER BY week ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         AS withdrawn_to_date,
+       active_students,
+       coalesce(e.enrolled, 0) - sum(withdrawn) OVER (
+         PARTITION BY weeks.code_module, weeks.code_presentation
+         ORDER BY week ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS still_registered
+FROM weeks LEFT JOIN enrolled e
+  ON e.code_module = weeks.code_module AND e.code_presentation = weeks.code_presentation
+"""
