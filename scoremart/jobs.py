@@ -438,3 +438,8 @@ def assessment_discrimination(spark: SparkSession, tables_dir: str) -> DataFrame
 def withdrawal_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.withdrawal_timeline(_subs(spark, tables_dir), _cat(spark, tables_dir),
                                        tables.courses(spark, tables_dir), _enrs(spark, tables_dir))
+
+
+def assessment_timeliness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.assessment_timeliness(_subs(spark, tables_dir), _cat(spark, tables_dir),
+                                         tables.courses(spark, tables_dir))

@@ -313,3 +313,54 @@ SELECT weeks.code_module, weeks.code_presentation, week, withdrawn,
 FROM weeks LEFT JOIN enrolled e
   ON e.code_module = weeks.code_module AND e.code_presentation = weeks.code_presentation
 """
+
+
+def assessment_timeliness(submissions: DataFrame, catalog: DataFrame,
+                          courses: DataFrame) -> DataFrame:
+    """Per assessment with a due day: submissions by timing against the due date.
+
+    days = UTC day of submitted_at minus the due date. Bands: ``early`` (more
+    than 7 days before), ``on_time`` (0 to 7 days before, or on the day),
+    ``late_week`` (1 to 7 days after) and ``late_more`` (over 7 days after);
+    ``mean_days`` is the average of days. Submissions with unknown or NULL
+    assessment ids are ignored.
+    """
+    due = (catalog.where(F.col("due_day").isNotNull())
+           .join(presentation_starts(courses), PRESENTATION)
+           .select("id_assessment", F.date_add("starts_on", F.col("due_day")).alias("due_date")))
+    days = F.datediff(utc_date("submitted_at"), F.col("due_date"))
+    rows = (submissions.where(F.col("id_assessment").isNotNull())
+            .join(broadcast_if_small(due), "id_assessment")
+            .withColumn("days", days))
+
+    def band(cond):
+        return F.count(F.when(cond, F.lit(1)))
+
+    d = F.col("days")
+    return (rows.groupBy("id_assessment", "due_date")
+            .agg(F.count(F.lit(1)).alias("submissions"),
+                 band(d < -7).alias("early"),
+                 band((d >= -7) & (d <= 0)).alias("on_time"),
+                 band((d >= 1) & (d <= 7)).alias("late_week"),
+                 band(d > 7).alias("late_more"),
+                 F.avg("days").alias("mean_days")))
+
+
+ASSESSMENT_TIMELINESS_SQL = """
+WITH due AS (
+  SELECT a.id_assessment, c.starts_on + a.due_day AS due_date
+  FROM assessment_info a
+  JOIN (SELECT DISTINCT code_module, code_presentation, starts_on FROM course_info) c
+    ON c.code_module = a.code_module AND c.code_presentation = a.code_presentation
+  WHERE a.due_day IS NOT NULL),
+r AS (SELECT d.id_assessment, d.due_date,
+             date_diff('day', d.due_date, CAST(timezone('UTC', s.submitted_at) AS DATE)) AS days
+      FROM student_assessment s JOIN due d ON d.id_assessment = s.id_assessment)
+SELECT id_assessment, due_date, count(*) AS submissions,
+       count(*) FILTER (WHERE days < -7) AS early,
+       count(*) FILTER (WHERE days BETWEEN -7 AND 0) AS on_time,
+       count(*) FILTER (WHERE days BETWEEN 1 AND 7) AS late_week,
+       count(*) FILTER (WHERE days > 7) AS late_more,
+       avg(days) AS mean_days
+FROM r GROUP BY id_assessment, due_date
+"""
