@@ -138,7 +138,7 @@ def _profile_terms(b_index: dict[int, int], b: np.ndarray):
     return terms
 
 
-def fit_difficulties(resp: DataFrame, tol: float = 1e-9, max_iter: int = 50) -> dict[int, float]:
+def fit_difficulties(resp: DataFrame, tol: float = 1e-6, max_iter: int = 50) -> dict[int, float]:
     """Joint maximum-likelihood b per assessment (mean 0) over prepared responses."""
     stats = (resp.groupBy("id_assessment")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("s"))
