@@ -47,7 +47,10 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for this session's persisted intermediates."""
     root = spark.conf.get(WORK_DIR_KEY, None) or spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+        try:
+            root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+        except Exception:
+            root = None
     if not root:
         # The session's warehouse location is shared storage on a cluster.
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
