@@ -7,4 +7,22 @@ refreshes, and adds the surrounding ingest, quality, incremental and
 streaming jobs. Every job is a DataFrame plan; the caller owns the session.
 """
 
+import sys
+
 __all__ = ["session", "tables"]
+
+
+def _ship_functions_by_value() -> None:
+    """Send this package's task functions to executors inside the task itself.
+
+    Functions run in Python tasks (``mapInPandas``) are pickled by value, so
+    executors need no copy of the package on their import path.
+    """
+    try:
+        from pyspark import cloudpickle
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except Exception:
+        pass
+
+
+_ship_functions_by_value()
