@@ -21,7 +21,7 @@ from scoremart.operators.marts import (
 )
 from scoremart.operators.quality import SUBMISSION_COLUMNS
 from scoremart.streaming.common import (
-    consume_batch, latest_by_key, read_log, run_available, write_batch,
+    consume_batch, current, latest_by_key, run_available, sum_by_key, write_batch,
 )
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
@@ -77,9 +77,9 @@ def mean_scores(stream: DataFrame, enrolments: DataFrame, log_dir: str,
         write_batch(rows, log_dir, batch_id)
 
     run_available(totals.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
-    spark = stream.sparkSession
-    return latest_by_key(read_log(spark, log_dir, MEAN_STATE), ENROLMENT_KEY,
-                         ["mean_score", "num_assessments"])
+    return current(stream.sparkSession, log_dir, MEAN_STATE,
+                   lambda log: latest_by_key(log, ENROLMENT_KEY,
+                                             ["mean_score", "num_assessments"]))
 
 
 def pass_rates(stream: DataFrame, enrolments: DataFrame, log_dir: str, checkpoint: str,
@@ -98,9 +98,10 @@ def pass_rates(stream: DataFrame, enrolments: DataFrame, log_dir: str, checkpoin
 
     run_available(newly_passing.writeStream.outputMode("append").foreachBatch(publish),
                   checkpoint)
-    spark = stream.sparkSession
-    added = (read_log(spark, log_dir, "code_module string, code_presentation string, added long")
-             .groupBy(*PRESENTATION).agg(F.sum("added").alias("passed")))
+    added = current(stream.sparkSession, log_dir,
+                    "code_module string, code_presentation string, added long",
+                    lambda log: sum_by_key(log, PRESENTATION, ["added"])
+                    ).withColumnRenamed("added", "passed")
     totals = (enrolled.groupBy(*PRESENTATION).agg(F.count(F.lit(1)).alias("total_students"))
               .where(F.col("total_students") >= min_students))
     joined = totals.join(added, [totals[c].eqNullSafe(added[c]) for c in PRESENTATION], "left")
@@ -128,9 +129,10 @@ def first_pass(stream: DataFrame, log_dir: str, checkpoint: str,
                     log_dir, batch_id)
 
     run_available(firsts.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
-    log = read_log(stream.sparkSession, log_dir,
-                   "id_student bigint, first_pass_at timestamp, id_assessment bigint")
-    return latest_by_key(log, ["id_student"], ["first_pass_at", "id_assessment"])
+    return current(stream.sparkSession, log_dir,
+                   "id_student bigint, first_pass_at timestamp, id_assessment bigint",
+                   lambda log: latest_by_key(log, ["id_student"],
+                                             ["first_pass_at", "id_assessment"]))
 
 
 def hourly_activity(stream: DataFrame, log_dir: str, checkpoint: str) -> DataFrame:
@@ -155,12 +157,12 @@ def hourly_activity(stream: DataFrame, log_dir: str, checkpoint: str) -> DataFra
     run_available(pairs.writeStream.outputMode("append").foreachBatch(publish_students),
                   f"{checkpoint}/students")
     keys = ["id_assessment", "window_start"]
-    rows = latest_by_key(read_log(spark, f"{log_dir}/rows",
-                                  "id_assessment bigint, window_start timestamp, "
-                                  "submissions long"), keys, ["submissions"])
-    students = (read_log(spark, f"{log_dir}/students",
-                         "id_assessment bigint, window_start timestamp, students long")
-                .groupBy(*keys).agg(F.sum("students").alias("students")))
+    rows = current(spark, f"{log_dir}/rows",
+                   "id_assessment bigint, window_start timestamp, submissions long",
+                   lambda log: latest_by_key(log, keys, ["submissions"]))
+    students = current(spark, f"{log_dir}/students",
+                       "id_assessment bigint, window_start timestamp, students long",
+                       lambda log: sum_by_key(log, keys, ["students"]))
     joined = rows.join(students, [rows[k].eqNullSafe(students[k]) for k in keys], "left")
     return joined.select(rows["id_assessment"], rows["window_start"], "submissions",
                          F.coalesce(students["students"], F.lit(0)).cast("long")

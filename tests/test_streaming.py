@@ -135,3 +135,32 @@ def test_stream_archive_landing(spark, data_root, workdir):
         with open(f"{workdir}/landing/{row.file_name}", "rb") as a, \
                 open(f"{workdir}/batch_landing/{row.file_name}", "rb") as b:
             assert a.read() == b.read()
+
+
+def test_result_log_compaction(spark, workdir):
+    log_dir = f"{workdir}/log"
+    schema = "k string, v long"
+    # Made-up per-batch updates, including a NULL key.
+    batches = [[("a", 1), ("b", 2)], [("a", 3)], [(None, 4)], [("b", 5), (None, 6)],
+               [("c", 7)]]
+
+    def latest(log):
+        return common.latest_by_key(log, ["k"], ["v"])
+
+    def total(log):
+        return common.sum_by_key(log, ["k"], ["v"])
+
+    for i, rows in enumerate(batches):
+        common.write_batch(spark.createDataFrame(rows, schema), log_dir, i)
+        if i == 2:
+            assert common.compact_log(spark, log_dir, schema, latest, min_batches=2)
+            assert not common.compact_log(spark, log_dir, schema, latest, min_batches=2)
+    same_bag(common.current(spark, log_dir, schema, latest, min_batches=100).collect(),
+             [("a", 3), ("b", 5), (None, 6), ("c", 7)])
+    sums_dir = f"{workdir}/sums"
+    for i, rows in enumerate(batches):
+        common.write_batch(spark.createDataFrame(rows, schema), sums_dir, i)
+    common.compact_log(spark, sums_dir, schema, total, min_batches=3)
+    common.write_batch(spark.createDataFrame([("a", 10)], schema), sums_dir, 5)
+    same_bag(common.current(spark, sums_dir, schema, total, min_batches=2).collect(),
+             [("a", 14), ("b", 7), (None, 10), ("c", 7)])
