@@ -18,10 +18,14 @@ WORK_DIR_KEY = "spark.scoremart.work.dir"
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 # Settings every job relies on. AQE coalesces the many small shuffle
-# partitions of small inputs and splits skewed ones of large inputs.
+# partitions of small inputs and splits skewed ones of large inputs; with
+# parallelismFirst off it sizes partitions by the advisory size, which is
+# what a large cluster wants.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
