@@ -156,14 +156,22 @@ class JdbcWarehouse:
             return False
 
     def replace(self, name: str, df: DataFrame) -> None:
+        """Stage ``df`` in parallel, then swap the rows in one transaction.
+
+        A failure while staging leaves the target untouched; a failure in the
+        swap rolls it back. The staging table is dropped either way.
+        """
         staging = f"{name}_stage_{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").jdbc(self.url, staging, properties=self.properties)
         cols = ", ".join(df.columns)
         try:
+            df.write.mode("errorifexists").jdbc(self.url, staging, properties=self.properties)
             self._execute([f"DELETE FROM {name}",
                            f"INSERT INTO {name} ({cols}) SELECT {cols} FROM {staging}"])
         finally:
-            self._execute([f"DROP TABLE {staging}"])
+            try:
+                self._execute([f"DROP TABLE {staging}"])
+            except Exception:
+                pass
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.jdbc(self.url, name, properties=self.properties)
