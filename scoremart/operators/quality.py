@@ -56,25 +56,28 @@ def orphan_assessment_submissions(submissions: DataFrame, catalog: DataFrame) ->
 def daily_submission_volume(submissions: DataFrame) -> DataFrame:
     """Rows, distinct students, distinct assessments and NULL scores per UTC day.
 
-    Each distinct count is its own two-step aggregation joined on the day,
-    instead of one aggregate that copies every row once per distinct column.
+    One scan: a grouping-sets aggregate yields per day the rows, and the
+    distinct (day, student) and (day, assessment) pairs, each reduced
+    map-side; a small second aggregate counts them per day.
     """
-    dated = submissions.withColumn("submitted_on", utc_date("submitted_at"))
-    rows = dated.groupBy("submitted_on").agg(
-        F.count(F.lit(1)).alias("submissions"),
-        F.count(F.when(F.col("score").isNull(), F.lit(1))).alias("null_scores"))
-    students = (dated.where(F.col("id_student").isNotNull())
-                .select("submitted_on", "id_student").distinct()
-                .groupBy("submitted_on").agg(F.count(F.lit(1)).alias("students")))
-    assessments = (dated.where(F.col("id_assessment").isNotNull())
-                   .select("submitted_on", "id_assessment").distinct()
-                   .groupBy("submitted_on").agg(F.count(F.lit(1)).alias("assessments")))
-    return (rows.join(students, "submitted_on", "left")
-            .join(assessments, "submitted_on", "left")
-            .select("submitted_on", "submissions",
-                    F.coalesce("students", F.lit(0)).alias("students"),
-                    F.coalesce("assessments", F.lit(0)).alias("assessments"),
-                    "null_scores"))
+    dated = submissions.select(utc_date("submitted_at").alias("submitted_on"),
+                               "id_student", "id_assessment", "score")
+    # grouping_id over (submitted_on, id_student, id_assessment): 1 = per student,
+    # 2 = per assessment, 3 = per day.
+    per_key = (dated.groupingSets(
+        [["submitted_on", "id_student"], ["submitted_on", "id_assessment"], ["submitted_on"]],
+        "submitted_on", "id_student", "id_assessment")
+        .agg(F.count(F.lit(1)).alias("n"),
+             F.count(F.when(F.col("score").isNull(), F.lit(1))).alias("nulls"),
+             F.grouping_id().alias("gid")))
+    gid = F.col("gid")
+    return (per_key.groupBy("submitted_on")
+            .agg(F.sum(F.when(gid == 3, F.col("n"))).alias("submissions"),
+                 F.count(F.when((gid == 1) & F.col("id_student").isNotNull(), F.lit(1)))
+                 .alias("students"),
+                 F.count(F.when((gid == 2) & F.col("id_assessment").isNotNull(), F.lit(1)))
+                 .alias("assessments"),
+                 F.sum(F.when(gid == 3, F.col("nulls"))).alias("null_scores")))
 
 
 def late_arrival_report(submissions: DataFrame, threshold_hours: float = 24.0) -> DataFrame:
