@@ -103,3 +103,9 @@ def test_final_result_predictions_repeat(sf001, tmp_path_factory):
     diff = first.join(second.withColumnRenamed("predicted", "again"), keys).where(
         "predicted <> again")
     assert diff.count() == 0
+
+
+def test_forest_bins_cover_many_module_codes(spark):
+    # Made-up feature rows with more module codes than the default 32 bins.
+    feats = spark.createDataFrame([(f"M{i:03d}",) for i in range(45)], "module_key string")
+    assert models._forest(feats, "label").getMaxBins() >= 46
