@@ -33,3 +33,22 @@ def test_top_students_limit_before_shuffle(spark, data_root):
 def test_catalog_joins_broadcast(spark, data_root):
     plan = _plan(jobs.presentation_score_summary(spark, f"{data_root}/sf0.001"))
     assert "BroadcastHashJoin" in plan
+
+
+def test_daily_volume_scans_once(spark, data_root):
+    plan = _plan(jobs.daily_submission_volume(spark, f"{data_root}/sf0.001"))
+    assert plan.count("FileScan") == 1
+
+
+def test_rollup_computes_the_pass_join_once(spark, data_root):
+    plan = _plan(jobs.pass_rate_rollup(spark, f"{data_root}/sf0.001"))
+    assert plan.count("FileScan") == 2
+
+
+def test_mean_scores_join_adds_no_exchange(spark, data_root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.mean_scores(spark, f"{data_root}/sf0.001"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2
