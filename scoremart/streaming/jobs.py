@@ -6,7 +6,8 @@ time: sinks are either Spark's exactly-once file sink or the keyed result
 log of ``common``, whose per-batch folders are replaced on re-execution.
 State is kept without a watermark where the report must absorb rows that
 arrive arbitrarily late; its size is bounded by the number of keys
-(students, or assessment-hours), not by the number of rows.
+(students, or assessment-hours), not by the number of rows, except for
+de-duplication, which must remember every distinct row it has passed on.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from scoremart.streaming.common import (
     consume_batch, current, latest_by_key, run_available, sum_by_key, write_batch,
 )
 
+
 def _materialise(df: DataFrame, path: str) -> DataFrame:
     """Write a static side once per run so micro-batches do not recompute it."""
     df.write.mode("overwrite").parquet(path)
