@@ -29,6 +29,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Archive payloads enter Python tasks in Arrow batches; cap each batch's bytes.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.ui.showConsoleProgress": "false",
     # Streaming state (seen rows, per-key totals) can outgrow memory; keep it on disk.
     "spark.sql.streaming.stateStore.providerClass":
