@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoremart.llm import chat, mixing, sharding
+from scoremart.llm import chat, dedup, language, mixing, near_dedup, packing, quality, sharding
 from scoremart.llm.words import WORD_PATTERN
 
 
@@ -48,3 +50,46 @@ def formatted_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),
         F.char_length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, the row that stays of those with the same text."""
+    return dedup.mark_copies(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents pass fixed length and repetition limits and the learned rules."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    rules = quality.train_rules(docs, _table(spark, tables_dir, "labels"))
+    judged = quality.judge(docs, rules).select("doc_id", "counts.*", "rejected_by")
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (~failed & F.col("rejected_by").isNull()).alias("kept"),
+                         "rejected_by")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's token ids lie in training sequences of 4096 ids."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(_table(spark, tables_dir, "documents"), path)
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept out of training, by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of those that name theirs."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = _held_out(4, 2)
+    net = language.train_network(docs.where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), language.predict_language(F.col("text"), net).alias("p")).select(
+        "doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to."""
+    return near_dedup.near_duplicates(_table(spark, tables_dir, "documents").select("doc_id", "text"))

@@ -108,3 +108,14 @@ def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
     for k in range(width):
         out = out * np.uint64(_ODD) + hashes[k:len(hashes) - width + 1 + k]
     return mix(out)
+
+
+def slices(column: pa.Array, most_bytes: int = 4 << 20) -> list[pa.Array]:
+    """``column`` cut between texts into parts of about ``most_bytes``, to bound scratch space."""
+    _, offsets = text_bytes(column)
+    out, at = [], 0
+    while at < len(column):
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most_bytes, "right")) - 1)
+        out.append(column.slice(at, min(end, len(column)) - at))
+        at = end
+    return out
