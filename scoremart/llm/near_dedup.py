@@ -27,8 +27,9 @@ from scoremart.operators.joins import broadcast_if_few_rows
 WIDTH = 5
 BANDS, ROWS = 12, 4
 COUNTERS, CHUNK = 1 << 20, 1 << 14
-RARITY = 0.25
-LIKELY = 0.55  # share of equal samples from which a candidate is compared in full
+RARITY = 0.1
+CLOSEST = 3  # neighbours in each band for a text that its leader did not link
+LIKELY = 0.62  # share of equal samples from which a candidate is compared in full
 
 
 def _texts(columns: Iterator[pa.Array]) -> Iterator[Iterator[np.ndarray]]:
@@ -200,6 +201,67 @@ def candidates(nodes: DataFrame) -> DataFrame:
     return rows.where("leader is not null").select("leader", "node").distinct()
 
 
+def _closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of each unlinked row with the rows of its band that share most samples with it.
+
+    Unlinked rows come first in a band and stay in memory while the others pass by.
+    """
+    at, names, samples, best = None, [], [], []
+
+    def meet(row: int, nodes: np.ndarray, alike: np.ndarray) -> None:
+        likely = np.flatnonzero(alike >= LIKELY)
+        top = likely[np.argsort(-alike[likely], kind="stable")[:CLOSEST]]
+        best[row] = sorted([*best[row], *zip(-alike[top], nodes[top].tolist())])[:CLOSEST]
+
+    def pairs() -> pa.RecordBatch:
+        found = [(other, name) for name, one in zip(names, best) for _, other in one]
+        columns = list(zip(*found)) or [(), ()]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["leader", "node"])
+
+    for batch in batches:
+        bands, nodes = batch["band"].to_numpy(), batch["node"].to_numpy()
+        waiting = batch["unlinked"].to_numpy(zero_copy_only=False)
+        bytes_ = np.frombuffer(b"".join(batch["sample"].to_pylist()), np.uint8).reshape(len(bands), -1)
+        edges = [0, *(np.flatnonzero(bands[1:] != bands[:-1]) + 1), len(bands)]
+        for a, b in zip(edges[:-1], edges[1:]):
+            if a == b:
+                continue
+            if bands[a] != at:
+                yield pairs()
+                at, names, samples, best = bands[a], [], [], []
+            middle = a + int(waiting[a:b].sum())
+            for i in range(a, middle):
+                if names:
+                    alike = (np.asarray(samples) == bytes_[i]).mean(1)
+                    best.append([])
+                    meet(len(names), np.asarray(names), alike)
+                    for j in np.flatnonzero(alike >= LIKELY):
+                        meet(j, nodes[i:i + 1], alike[j:j + 1])
+                else:
+                    best.append([])
+                names.append(int(nodes[i]))
+                samples.append(bytes_[i])
+            if middle < b:
+                for j, sample in enumerate(samples):
+                    meet(j, nodes[middle:b], (bytes_[middle:b] == sample).mean(1))
+    yield pairs()
+
+
+def second_candidates(nodes: DataFrame, checked: DataFrame) -> DataFrame:
+    """New pairs for the texts that turned out too different from a leader: their closest neighbours."""
+    failed = stored(nodes.join(checked.where("not linked").select("node").distinct(), "node", "left_semi")
+                    .select("node", F.explode("bands").alias("band")), "unlinked")
+    rows = (nodes.select(F.explode("bands").alias("band"), "node", "sample")
+            .join(failed.select("band").distinct(), "band", "left_semi")
+            .join(failed.withColumn("unlinked", F.lit(True)), ["band", "node"], "left")
+            .withColumn("unlinked", F.coalesce("unlinked", F.lit(False))))
+    found = (rows.select("band", "node", "sample", "unlinked").repartition("band")
+             .sortWithinPartitions("band", F.desc("unlinked"), "node")
+             .mapInArrow(_closest, "leader bigint, node bigint"))
+    return (found.select(F.least("leader", "node").alias("leader"), F.greatest("leader", "node").alias("node"))
+            .distinct().join(checked, ["leader", "node"], "left_anti"))
+
+
 def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, rarity, threshold: float) -> DataFrame:
     """``pairs`` with ``linked``: whether the whole texts are similar enough.
 
@@ -242,8 +304,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Texts belong to one class if equal (null equals empty) or joined by a chain of links of
     at least ``threshold``. class_id is the smallest doc_id of the class, null if it has none.
     A text of fewer than five words is one shingle, so only white space may differ.
-    In each band, texts are compared with its leader; those that fail meet again without it
-    until no candidate is left.
+    In each band, texts are compared with its leader, and those that fail with their closest
+    neighbours. So a class needs few comparisons for each text, however large it is.
     """
     spark, text = docs.sparkSession, F.coalesce("text", F.lit(""))
     mark = F.concat(F.hex(F.xxhash64(text)), F.lit("-"), F.hex(F.xxhash64(F.lit(1), text)))
@@ -255,17 +317,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         signed.groupBy("mark").agg(F.min("id").alias("id"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"),
                                    F.first("s.bands").alias("bands"), F.first("s.sample").alias("sample"))
         .withColumn("node", F.monotonically_increasing_id()), "signatures")
-    links, active = None, nodes.where("bands is not null")
-    while True:
-        pairs = stored(candidates(active), "candidates")
-        if pairs.isEmpty():
-            break
-        checked = verify(pairs, nodes, rows, rarity, threshold)
-        found = checked.where("linked").select(F.col("leader").alias("a"), F.col("node").alias("b"))
-        links = found if links is None else links.union(found)
-        active = stored(active.join(checked.where("not linked").select("node").distinct(), "node", "left_semi"), "unlinked")
-    if links is None:
-        links = spark.createDataFrame([], "a bigint, b bigint")
+    first = verify(stored(candidates(nodes.where("bands is not null")), "candidates"), nodes, rows, rarity, threshold)
+    second = verify(stored(second_candidates(nodes, first), "candidates"), nodes, rows, rarity, threshold)
+    links = first.union(second).where("linked").select(F.col("leader").alias("a"), F.col("node").alias("b"))
     classed = nodes.join(connected_components(links), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     classes = classed.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"))
