@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoremart.llm import chat, dedup, language, mixing, near_dedup, packing, quality, sharding
+from scoremart.llm import (
+    chat, dedup, language, language_model, mixing, near_dedup, packing, quality, sharding, surrogates,
+)
 from scoremart.llm.words import WORD_PATTERN
 
 
@@ -93,3 +95,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near duplicates that each document belongs to."""
     return near_dedup.near_duplicates(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log10-probability by word counts and by the recurrent model, trained on four fifths."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", _held_out(5, 1).alias("held_out"))
+    return language_model.score_documents(docs, docs.where("not held_out"))
+
+
+def documents_without_personal_data(spark: SparkSession, tables_dir: str, key: bytes = b"scoremart") -> DataFrame:
+    """All documents with surrogates for personal data. Set a secret ``key`` of your own for real use."""
+    return surrogates.replace_personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text"), key)
