@@ -127,13 +127,15 @@ def learn_rules(x: dict[str, np.ndarray], bad: np.ndarray, min_precision: float
     """Ordered rules for ``bad`` rows by sequential covering.
 
     Each rule grows on two thirds of the rows still uncovered and is pruned on the other
-    third to its most precise start; learning stops at the first rule below ``min_precision``
-    there, so that good documents are left alone. Without bad rows there is no rule.
+    third to its most precise start. A rule below ``min_precision`` there is dropped, so that good
+    documents are left alone; learning stops when that happens with each third in turn.
+    Without bad rows there is no rule.
     """
     rules: list[Rule] = []
     left = np.ones(len(bad), bool)
-    third = np.arange(len(bad)) % 3 == 0
-    while True:
+    fold = failed = 0
+    while failed < 3:
+        third = np.arange(len(bad)) % 3 == fold
         grown = left & ~third
         rule = _grow({k: v[grown] for k, v in x.items()}, bad[grown], most_conditions) if bad[grown].any() else []
         best: tuple[float, int, Rule] | None = None
@@ -144,9 +146,12 @@ def learn_rules(x: dict[str, np.ndarray], bad: np.ndarray, min_precision: float
             if p >= min_rows and p >= min_precision * hit.sum() and (best is None or score > best[0]):
                 best = (score, p, rule[:k])
         if best is None:
-            return rules
+            fold, failed = (fold + 1) % 3, failed + 1
+            continue
+        failed = 0
         rules.append(_widen(best[2], {k: v[left] for k, v in x.items()}, bad[left]))
-        left &= ~_covers(best[2], x)
+        left &= ~_covers(rules[-1], x)
+    return rules
 
 
 def rule_expression(rules: list[Rule], columns: dict[str, Column]) -> Column:
