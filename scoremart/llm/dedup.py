@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoremart.llm.storage import stored
+from scoremart.llm.storage import stored, unused
 
 _TEXT = F.coalesce("text", F.lit(""))
 
@@ -129,13 +129,12 @@ def mark_copies(docs: DataFrame, index: DataFrame | None = None) -> DataFrame:
     The four results replace columns of those names.
     """
     index = build_index(docs) if index is None else index
-    results = ("keep_id", "group_size", "kept", "text_sha256")
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.col("doc_id").alias("id"),
-                       F.xxhash64(_TEXT).alias("key"), F.sha2(_TEXT, 256).alias("text_sha256"))
-    marked = rows.join(index.drop("bucket"), ["key", "text_sha256"])
-    return marked.select(*(F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in results),
-                         "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
-                         "text_sha256")
+    docs = docs.drop("keep_id", "group_size", "kept", "text_sha256")
+    key, = unused(docs, "key")
+    rows = docs.withColumns({key: F.xxhash64(_TEXT), "text_sha256": F.sha2(_TEXT, 256)})
+    found = index.select(F.col("key").alias(key), "text_sha256", "keep_id", "group_size")
+    return rows.join(found, [key, "text_sha256"]).select(
+        *docs.columns, "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoremart.llm.components import connected_components
-from scoremart.llm.storage import stored
+from scoremart.llm.storage import stored, unused
 from scoremart.llm.words import WordHasher, mix, shingles
 from scoremart.operators.joins import broadcast_if_few_rows
 
@@ -324,10 +324,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         "component", F.coalesce("component", "node"))
     classes = classed.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"))
     named = classed.select("mark", "component").join(classes, "component").drop("component")
-    results = ("class_id", "class_size")
-    whole = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), mark.alias("mark"))
-    return whole.join(named, "mark").select(
-        *(F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in results), *results)
+    docs = docs.drop("class_id", "class_size")
+    joined, = unused(docs, "mark")
+    return docs.withColumn(joined, mark).join(named.withColumnRenamed("mark", joined), joined).drop(joined)
 
 
 def keep_one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

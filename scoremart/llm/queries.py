@@ -20,10 +20,12 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def byte_balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which of 24 shards of near-equal bytes each document goes to, and its slot there."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8
-    docs = _table(spark, tables_dir, "documents")
-    return sharding.histogram_shards(docs, 24, size).select(
+    docs = _table(spark, tables_dir, "documents").select(
         "doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+        sharding.document_key().alias("key"))
+    return sharding.histogram_shards(docs, 24, F.col("size"), F.col("key")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoremart.llm.storage import stored
+from scoremart.llm.storage import stored, unused
 
 KEY_DIGITS = 32
 PROBE_DIGITS = 3  # each round probes 16**3 boundaries inside every open interval
@@ -103,11 +103,9 @@ def histogram_shards(docs: DataFrame, n_shards: int, size: Column, key: Column |
     splitters = find_splitters(keys, n_parts, total, tolerance) if total else []
     rows_below = [0, *(rows for *_, rows in splitters)] + [0] * (n_parts - 1 - len(splitters))
     before = [rows_below[i] - rows_below[i - i % per_shard] for i in range(n_parts)]
-    row = F.struct(*(docs[c] for c in docs.columns)).alias("row")
-    placed = docs.select(row, key.alias("key")).withColumn("part", _lookup(splitters, F.col("key")))
-    in_part = F.row_number().over(Window.partitionBy("part").orderBy("key"))
-    start = F.get(F.from_json(F.lit(json.dumps(before)), "array<bigint>"), F.col("part"))
-    placed = placed.withColumn("place", in_part - 1 + start)
-    kept = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")]
-    return placed.select(*kept, F.floor(F.col("part") / per_shard).cast("int").alias("shard"),
-                         F.col("place").cast("long").alias("slot"))
+    at, part = unused(docs, "key", "part")
+    placed = docs.withColumn(at, key).withColumn(part, _lookup(splitters, F.col(at))).drop("shard", "slot")
+    in_part = F.row_number().over(Window.partitionBy(part).orderBy(at))
+    start = F.get(F.from_json(F.lit(json.dumps(before)), "array<bigint>"), F.col(part))
+    return placed.withColumn("slot", (in_part - 1 + start).cast("long")).withColumn(
+        "shard", F.floor(F.col(part) / per_shard).cast("int")).drop(at, part)
