@@ -53,7 +53,7 @@ class AppendLog:
         out = []
         for n in self._batches():
             text = fs.read_text(self.spark, f"{self._dir(n)}/{_MARKER}")
-            if text is not None:
+            if text:  # an empty marker was never finished
                 out.append((n, json.loads(text)))
         return out
 

@@ -70,7 +70,7 @@ def restartable_refresh(spark: SparkSession, submissions: DataFrame, enrolments:
     done_now = 0
     for name, result in mart_results(submissions, enrolments).items():
         marker = f"{run_dir}/{name}.done"
-        if fs.exists(spark, marker):
+        if fs.read_text(spark, marker):
             continue
         if stop_after is not None and done_now >= stop_after:
             return None
@@ -85,6 +85,14 @@ def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_by_header(spark, path)
 
 
+def _check_landed(spark: SparkSession, landing_dir: str, manifest: DataFrame) -> None:
+    """Fail if a file that the manifest names, and the marts need, is not in the landing folder."""
+    needed = manifest.where(F.col("file_name").isin("studentInfo.csv", "studentAssessment.csv"))
+    for row in needed.select("file_name").collect():
+        if not fs.exists(spark, f"{landing_dir}/{row.file_name}"):
+            raise FileNotFoundError(f"{landing_dir}/{row.file_name} was landed but cannot be found")
+
+
 def _landed(spark: SparkSession, landing_dir: str, file_name: str, columns) -> DataFrame:
     """A landed file read by header; no rows (with the needed columns) if none was landed."""
     path = f"{landing_dir}/{file_name}"
@@ -120,6 +128,6 @@ def landed_submissions(spark: SparkSession, landing_dir: str) -> DataFrame:
 def refresh_marts_from_archives(spark: SparkSession, bundles: DataFrame, landing_dir: str,
                                 warehouse, handoff_root: str) -> DataFrame:
     """Land the archives' CSV members, read the landed files, refresh and audit the marts."""
-    land_archives(bundles, landing_dir)
+    _check_landed(spark, landing_dir, land_archives(bundles, landing_dir))
     return refresh_marts(spark, landed_submissions(spark, landing_dir),
                          landed_enrolments(spark, landing_dir), warehouse, handoff_root)

@@ -140,48 +140,27 @@ def write_members(winners: DataFrame, bundles: DataFrame, landing_dir: str) -> D
     return to_write.mapInPandas(_writer(landing_dir), LANDED_SCHEMA)
 
 
-class _LineTap:
-    """Line iterator that remembers the raw lines the CSV reader consumed."""
-
-    def __init__(self, lines):
-        self._lines = iter(lines)
-        self.taken: list[str] = []
-
-    def __iter__(self):
-        return self
-
-    def __next__(self):
-        line = next(self._lines)
-        self.taken.append(line)
-        return line
+def _fields(line: str) -> list[str]:
+    """The fields of one CSV line; a quote that never closes reaches to the end of the line."""
+    return next(csv.reader([line]), [])
 
 
 def _records_of(path: str, member: str, stream, required: tuple[str, ...]):
     """Yield the data records of one member, streamed; nothing for a member without the header.
 
-    Lines keep their own endings (CRLF or LF); quoted fields may span lines.
-    A member that is not UTF-8 text ends at the first undecodable byte.
+    Each line is parsed by itself, whatever its length, and bytes that are not
+    UTF-8 are replaced, so damage in one line never costs another line.
     """
-    text = io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
-    tap = _LineTap(text)
-    reader = csv.reader(tap)
-    try:
-        header = [h.strip() for h in next(reader)]
-    except (StopIteration, csv.Error, UnicodeDecodeError):
-        return
+    csv.field_size_limit(2**31 - 1)
+    lines = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="\n")
+    header = [h.strip() for h in _fields(next(lines, "").rstrip("\r\n"))]
     if not all(name in header for name in required):
         return
-    line_no = 0
-    while True:
-        tap.taken = []
-        try:
-            fields = next(reader)
-        except (StopIteration, csv.Error, UnicodeDecodeError):
-            return
-        line_no += 1
-        if not fields:
-            continue
-        yield (path, member, line_no, header, fields, "".join(tap.taken).rstrip("\r\n"))
+    for line_no, line in enumerate(lines, 1):
+        raw = line.rstrip("\r\n")
+        fields = _fields(raw)
+        if fields:
+            yield (path, member, line_no, header, fields, raw)
 
 
 def _record_reader(file_name: str, required: tuple[str, ...]):

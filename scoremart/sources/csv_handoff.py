@@ -69,8 +69,11 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
 
 
 def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed CSV files whose column order is not known; columns come from the header."""
-    return spark.read.options(**{**READ_OPTIONS, "mode": "PERMISSIVE"}).csv(path)
+    """Read headed CSV files whose column order is not known; columns come from the header.
+
+    Every line is a row: a stray quote costs no other line, and large files are split among tasks.
+    """
+    return spark.read.options(**{**READ_OPTIONS, "mode": "PERMISSIVE", "multiLine": "false"}).csv(path)
 
 
 def csv_scan(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:

@@ -9,6 +9,8 @@ remote Spark Connect session) the same calls go through pyarrow.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -64,23 +66,32 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [info.base_name for info in filesystem.get_file_info(pafs.FileSelector(inner))]
 
 
-def touch(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file in one step; fails if it already exists."""
+def touch(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears with its whole text at once; fails if it already exists.
+
+    The text goes to a hidden name beside ``path`` and is renamed into place.
+    """
+    if exists(spark, path):
+        raise FileExistsError(path)
+    folder, _, name = path.rpartition("/")
+    staged = f"{folder}/.{name}.{uuid.uuid4().hex}"
     hfs, p = _hadoop(spark, path)
     if hfs is not None:
-        out = hfs.create(p, False)
+        from_path = _hadoop(spark, staged)[1]
+        out = hfs.create(from_path, False)
         try:
-            if text:
-                out.write(bytearray(text.encode("utf-8")))
+            out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        if not hfs.rename(from_path, p):
+            raise FileExistsError(path)
         return
-    if exists(spark, path):
-        raise FileExistsError(path)
     filesystem, inner = arrow_filesystem(path)
+    hidden = arrow_filesystem(staged)[1]
     filesystem.create_dir(inner.rsplit("/", 1)[0], recursive=True)
-    with filesystem.open_output_stream(inner) as out:
+    with filesystem.open_output_stream(hidden) as out:
         out.write(text.encode("utf-8"))
+    filesystem.move(hidden, inner)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

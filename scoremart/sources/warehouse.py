@@ -53,7 +53,7 @@ class ParquetWarehouse:
     def current_version(self, name: str) -> int | None:
         """Newest committed snapshot number, or None if the table is missing."""
         for version in reversed(self._versions(name)):
-            if fs.exists(self.spark, f"{self._snapshot_dir(name, version)}/{COMMIT_MARKER}"):
+            if fs.read_text(self.spark, f"{self._snapshot_dir(name, version)}/{COMMIT_MARKER}"):
                 return version
         return None
 

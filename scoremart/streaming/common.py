@@ -70,7 +70,7 @@ def _compacted_upto(spark: SparkSession, log_dir: str) -> int | None:
     """Batch id covered by the newest committed snapshot, or None."""
     folder = f"{log_dir}/_compacted"
     done = [int(n.split("=", 1)[1]) for n in fs.list_names(spark, folder)
-            if n.startswith("upto=") and fs.exists(spark, f"{folder}/{n}/{COMMIT_MARKER}")]
+            if n.startswith("upto=") and fs.read_text(spark, f"{folder}/{n}/{COMMIT_MARKER}")]
     return max(done) if done else None
 
 
