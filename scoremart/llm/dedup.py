@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from scoremart.llm.storage import stored, unused
 
-_TEXT = F.coalesce("text", F.lit(""))
+
+def _text() -> Column:
+    return F.coalesce("text", F.lit(""))
 
 
 def grow_directory(counts: dict[int, int], bits: int, capacity: int) -> list[int]:
@@ -107,7 +109,7 @@ def build_index(docs: DataFrame, capacity: int = 50_000) -> DataFrame:
     and group_size. The driver holds at most 2**18 key counts. A group of any size enters
     its owner as one entry for each batch that held a copy.
     """
-    entries = docs.select("doc_id", _TEXT.alias("text"), F.xxhash64(_TEXT).alias("key"))
+    entries = docs.select("doc_id", _text().alias("text"), F.xxhash64(_text()).alias("key"))
     n = docs.count()
     bits = min(18, max(1, (4 * n // capacity).bit_length()))
     prefix = F.shiftrightunsigned("key", 64 - bits).cast("int").alias("prefix")
@@ -131,7 +133,7 @@ def mark_copies(docs: DataFrame, index: DataFrame | None = None) -> DataFrame:
     index = build_index(docs) if index is None else index
     docs = docs.drop("keep_id", "group_size", "kept", "text_sha256")
     key, = unused(docs, "key")
-    rows = docs.withColumns({key: F.xxhash64(_TEXT), "text_sha256": F.sha2(_TEXT, 256)})
+    rows = docs.withColumns({key: F.xxhash64(_text()), "text_sha256": F.sha2(_text(), 256)})
     found = index.select(F.col("key").alias(key), "text_sha256", "keep_id", "group_size")
     return rows.join(found, [key, "text_sha256"]).select(
         *docs.columns, "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")

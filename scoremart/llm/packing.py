@@ -29,7 +29,7 @@ PIECES = r"^(?P<head>.*[\p{L}\p{N}])(?P<tail>[.,;:!?%&*#$]+)$"
 class PieceTokenizer:
     """Token ids of whole texts, from the ids of their distinct pieces, each tokenised once."""
 
-    most_pieces = 1_500_000
+    most_pieces = 1_000_000
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -38,7 +38,7 @@ class PieceTokenizer:
         self._clear()
 
     def _clear(self) -> None:
-        self.known, self.ids, self.starts, self.used = {"": 0}, np.zeros(1 << 16, np.uint32), [0, 0], 0
+        self.known, self.ids, self.starts, self.used = {"": 0}, np.zeros(1 << 16, np.uint32), np.zeros(2, np.int64), 0
 
     @classmethod
     def of_worker(cls, path: str) -> PieceTokenizer:
@@ -59,9 +59,8 @@ class PieceTokenizer:
             while self.used + len(flat) > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
             self.ids[self.used:self.used + len(flat)] = flat
-            for one in ids:
-                self.used += len(one)
-                self.starts.append(self.used)
+            ends = self.used + np.cumsum([len(one) for one in ids])
+            self.starts, self.used = np.concatenate([self.starts, ends]), self.used + len(flat)
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         return np.fromiter(map(self.known.__getitem__, listed), np.int64, len(listed))
 
@@ -76,7 +75,7 @@ class PieceTokenizer:
         heads = self._numbers(pc.coalesce(pc.struct_field(parts, "head"), distinct))
         tails = self._numbers(pc.fill_null(pc.struct_field(parts, "tail"), ""))
         pieces = np.column_stack([heads, tails])[words.indices.to_numpy()].ravel()
-        starts = np.asarray(self.starts)
+        starts = self.starts
         lengths = (starts[1:] - starts[:-1])[pieces]
         ends = np.cumsum(lengths)
         where = np.repeat(starts[pieces] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
@@ -93,7 +92,7 @@ def tokenise(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
         part, before, tokenizer = TaskContext.get().partitionId(), 0, PieceTokenizer.of_worker(tokenizer_path)
         for batch in batches:
             done = 0
-            for texts in slices(batch["text"]):
+            for texts in slices(batch["text"], 2 << 20):
                 ids, starts = tokenizer(texts)
                 ids = np.insert(ids, starts[1:], end_id).astype("<u4")
                 starts = starts + np.arange(len(starts))
@@ -104,6 +103,7 @@ def tokenise(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
                     pa.array(before + starts[:-1]), tokens], names=["doc_id", "part", "before", "tokens"])
                 done += len(texts)
                 before += len(ids)
+                pa.default_memory_pool().release_unused()  # the JVM shares the executor's memory
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return stored(docs.select("doc_id", "text").mapInArrow(
