@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import sys
 import types
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,12 +42,12 @@ class PieceTokenizer:
         self.known, self.ids, self.starts, self.used = {"": 0}, np.zeros(1 << 16, np.uint32), np.zeros(2, np.int64), 0
 
     @classmethod
-    def of_worker(cls, path: str) -> PieceTokenizer:
-        """The tokenizer that this Python process keeps between tasks."""
+    def of_worker(cls, path: str, run: str) -> PieceTokenizer:
+        """The tokenizer that this Python process keeps between the tasks of one run."""
         home = sys.modules.setdefault("_kept_tokenizers", types.ModuleType("_kept_tokenizers"))
-        if not hasattr(home, "by_path"):
-            home.by_path = {}
-        return home.by_path.setdefault(path, cls(path)) if path not in home.by_path else home.by_path[path]
+        if getattr(home, "run", None) != run:
+            home.tokenizer, home.run = cls(path), run
+        return home.tokenizer
 
     def _numbers(self, pieces: pa.Array) -> np.ndarray:
         """Each piece's number in the cache."""
@@ -88,8 +89,10 @@ def tokenise(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
 
     ``before`` counts the ids of earlier rows in partition ``part``. A null text is empty.
     """
+    run = uuid.uuid4().hex
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before, tokenizer = TaskContext.get().partitionId(), 0, PieceTokenizer.of_worker(tokenizer_path)
+        part, before, tokenizer = TaskContext.get().partitionId(), 0, PieceTokenizer.of_worker(tokenizer_path, run)
         for batch in batches:
             done = 0
             for texts in slices(batch["text"], 2 << 20):
