@@ -8,9 +8,6 @@ offset, and the second pass cuts each document at the window edges it crosses.
 from __future__ import annotations
 
 import os
-import sys
-import types
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +27,7 @@ PIECES = r"^(?P<head>.*[\p{L}\p{N}])(?P<tail>[.,;:!?%&*#$]+)$"
 class PieceTokenizer:
     """Token ids of whole texts, from the ids of their distinct pieces, each tokenised once."""
 
-    most_pieces = 1_000_000
+    most_pieces = 200_000  # about 100 MB
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -41,14 +38,6 @@ class PieceTokenizer:
     def _clear(self) -> None:
         self.known, self.ids, self.starts, self.used = {"": 0}, np.zeros(1 << 16, np.uint32), np.zeros(2, np.int64), 0
 
-    @classmethod
-    def of_worker(cls, path: str, run: str) -> PieceTokenizer:
-        """The tokenizer that this Python process keeps between the tasks of one run."""
-        home = sys.modules.setdefault("_kept_tokenizers", types.ModuleType("_kept_tokenizers"))
-        if getattr(home, "run", None) != run:
-            home.tokenizer, home.run = cls(path), run
-        return home.tokenizer
-
     def _numbers(self, pieces: pa.Array) -> np.ndarray:
         """Each piece's number in the cache."""
         listed = pieces.to_pylist()
@@ -89,10 +78,8 @@ def tokenise(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
 
     ``before`` counts the ids of earlier rows in partition ``part``. A null text is empty.
     """
-    run = uuid.uuid4().hex
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before, tokenizer = TaskContext.get().partitionId(), 0, PieceTokenizer.of_worker(tokenizer_path, run)
+        part, before, tokenizer = TaskContext.get().partitionId(), 0, PieceTokenizer(tokenizer_path)
         for batch in batches:
             done = 0
             for texts in slices(batch["text"], 2 << 20):
