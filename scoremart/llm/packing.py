@@ -27,7 +27,7 @@ PIECES = r"^(?P<head>.*[\p{L}\p{N}])(?P<tail>[.,;:!?%&*#$]+)$"
 class PieceTokenizer:
     """Token ids of whole texts, from the ids of their distinct pieces, each tokenised once."""
 
-    most_pieces = 200_000  # about 100 MB
+    most_pieces = 500_000  # about 200 MB
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
