@@ -9,14 +9,16 @@ fresh folder under the session's shared work folder (see
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremart import tables
 from scoremart.operators import (
-    attempts, catalog, cohorts, distributions, marts, models, quality, rasch,
+    attempts, catalog, cohorts, deadlines, distributions, marts, models, progression, quality, rasch,
 )
-from scoremart.plans import incremental, loads, refresh
+from scoremart.plans import changes, incremental, loads, refresh
 from scoremart.schemas import ASSESSMENT_DIFFICULTY, MEAN_SCORES, PASS_RATES
 from scoremart.session import fresh_dir
 from scoremart.sources import archives, csv_handoff
@@ -443,3 +445,29 @@ def withdrawal_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assessment_timeliness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.assessment_timeliness(_subs(spark, tables_dir), _cat(spark, tables_dir),
                                          tables.courses(spark, tables_dir))
+
+
+def cohort_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return progression.cohort_progression(_enrs(spark, tables_dir), tables.past_enrolments(spark, tables_dir))
+
+
+def missed_assessments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deadlines.missed_assessments(_enrs(spark, tables_dir), _cat(spark, tables_dir),
+                                        tables.courses(spark, tables_dir), _subs(spark, tables_dir))
+
+
+def deadline_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deadlines.deadline_clashes(_enrs(spark, tables_dir), _cat(spark, tables_dir),
+                                      tables.courses(spark, tables_dir))
+
+
+def refresh_change_report(spark: SparkSession, tables_dir: str,
+                          earlier: dt.datetime = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Compare the marts as of the submissions loaded before ``earlier`` with those of all submissions."""
+    enrs, subs = _enrs(spark, tables_dir), _subs(spark, tables_dir)
+    before = subs.where(F.col("loaded_at") < F.lit(earlier))
+    return changes.report_changes(spark, {
+        "mean_scores": (marts.mean_scores(before, enrs), marts.mean_scores(subs, enrs), marts.ENROLMENT_KEY),
+        "pass_rates": (marts.pass_rates(before, enrs), marts.pass_rates(subs, enrs), marts.PRESENTATION),
+        "difficulty_ratings": (marts.difficulty_ratings(before), marts.difficulty_ratings(subs), ["id_assessment"]),
+    }, fresh_dir(spark, "mart-changes"))

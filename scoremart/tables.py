@@ -1,4 +1,4 @@
-"""Readers for the five source tables.
+"""Readers for the source tables.
 
 Each source table is a Parquet dataset named ``<name>.parquet`` inside a
 folder given by the caller. Readers select the documented columns only, so
@@ -21,7 +21,9 @@ COLUMNS = {
     "bundles": ["bundle_id", "archive_path", "received_at", "payload"],
 }
 
+# The tables of the nightly export; earlier years' results come on their own.
 SOURCE_TABLES = tuple(COLUMNS)
+COLUMNS["past_enrolments"] = ["id_student", "code_module", "code_presentation", "final_result", "recorded_on"]
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -51,3 +53,7 @@ def submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "bundles")
+
+
+def past_enrolments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "past_enrolments")

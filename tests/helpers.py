@@ -8,7 +8,8 @@ import os
 
 import duckdb
 
-TABLES = ("course_info", "assessment_info", "student_info", "student_assessment", "bundles")
+TABLES = ("course_info", "assessment_info", "student_info", "student_assessment", "bundles",
+          "past_enrolments")
 
 
 def duck_rows(tables_dir: str, sql: str):
