@@ -8,6 +8,7 @@ offset, and the second pass cuts each document at the window edges it crosses.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,55 +23,80 @@ from scoremart.llm.words import slices
 
 # A word that ends in plain marks splits there into two pieces that tokenise alone to the same ids.
 PIECES = r"^(?P<head>.*[\p{L}\p{N}])(?P<tail>[.,;:!?%&*#$]+)$"
+PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
+BATCH_BYTES, RUN_WORDS = 32 << 20, 1 << 18
+
+
+def _pick(ids: np.ndarray, starts: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The picked runs of ``ids`` in a row, and where each starts, with one end offset more."""
+    lengths = (starts[1:] - starts[:-1])[picks]
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    return ids[np.repeat(starts[picks] - ends[:-1], lengths) + np.arange(ends[-1])], ends
 
 
 class PieceTokenizer:
-    """Token ids of whole texts, from the ids of their distinct pieces, each tokenised once."""
+    """Token ids of separate pieces of text, quicker for plain lower-case words.
 
-    most_pieces = 500_000  # about 200 MB
+    Normalising and splitting leave such a word whole, so it goes straight to the model.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_file(path)
-        self._clear()
-
-    def _clear(self) -> None:
-        self.known, self.ids, self.starts, self.used = {"": 0}, np.zeros(1 << 16, np.uint32), np.zeros(2, np.int64), 0
-
-    def _numbers(self, pieces: pa.Array) -> np.ndarray:
-        """Each piece's number in the cache."""
-        listed = pieces.to_pylist()
-        new = [p for p in dict.fromkeys(listed) if p not in self.known]
-        for found in (self.tokenizer.encode_batch_fast(new[i:i + 10_000], add_special_tokens=False)
-                      for i in range(0, len(new), 10_000)):
-            ids = [e.ids for e in found]
-            flat = np.fromiter((x for one in ids for x in one), np.uint32)
-            while self.used + len(flat) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            self.ids[self.used:self.used + len(flat)] = flat
-            ends = self.used + np.cumsum([len(one) for one in ids])
-            self.starts, self.used = np.concatenate([self.starts, ends]), self.used + len(flat)
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        return np.fromiter(map(self.known.__getitem__, listed), np.int64, len(listed))
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' ids in a row, and where each text starts, with one end offset more."""
-        if len(self.known) > self.most_pieces:
-            self._clear()
-        split = pc.ascii_split_whitespace(texts.fill_null(""))
-        words = split.flatten().dictionary_encode()
-        distinct = pc.ascii_lower(words.dictionary)
-        parts = pc.extract_regex(distinct, PIECES)
-        heads = self._numbers(pc.coalesce(pc.struct_field(parts, "head"), distinct))
-        tails = self._numbers(pc.fill_null(pc.struct_field(parts, "tail"), ""))
-        pieces = np.column_stack([heads, tails])[words.indices.to_numpy()].ravel()
-        starts = self.starts
-        lengths = (starts[1:] - starts[:-1])[pieces]
-        ends = np.cumsum(lengths)
-        where = np.repeat(starts[pieces] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
-        bounds = 2 * np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
-        return self.ids[where], np.concatenate([[0], ends])[bounds]
+        self.model = self.tokenizer.model
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {i: spell(chr(i))[0][0] for i in range(0xDF, 0x100)}  # the model's letters for each byte
+
+    def __call__(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All pieces' ids in a row, and where each piece starts, with one end offset more."""
+        plain = pc.match_substring_regex(pieces, PLAIN_WORD)
+        words = iter("\n".join(pieces.filter(plain).to_pylist()).translate(self.spelling).split("\n"))
+        others = iter(self.tokenizer.encode_batch_fast(
+            pieces.filter(pc.invert(plain)).to_pylist(), add_special_tokens=False))
+        ids, ends = array("I"), np.zeros(len(pieces) + 1, np.int64)
+        for i, is_word in enumerate(plain.to_pylist(), 1):
+            ids.extend([t.id for t in self.model.tokenize(next(words))] if is_word else next(others).ids)
+            ends[i] = len(ids)
+        return np.frombuffer(ids, np.uint32) if ids else np.zeros(0, np.uint32), ends
+
+
+def token_ids(tokenizer: PieceTokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one run of texts after the other, their ids in a row and where each text starts.
+
+    Each distinct piece of ``texts`` is tokenised once.
+    """
+    split = pc.ascii_split_whitespace(texts.fill_null(""))
+    words = split.flatten().dictionary_encode()
+    # The names of special tokens are only such in lower case, so words that may hold one keep their case.
+    distinct = pc.if_else(pc.match_substring(words.dictionary, "<|"), words.dictionary, pc.ascii_lower(words.dictionary))
+    parts = pc.extract_regex(distinct, PIECES)
+    pieces = pa.concat_arrays([pc.coalesce(pc.struct_field(parts, "head"), distinct),
+                               pc.fill_null(pc.struct_field(parts, "tail"), "")]).dictionary_encode()
+    ids, bounds = _pick(*tokenizer(pieces.dictionary), pieces.indices.to_numpy().reshape(2, -1).T.ravel())
+    bounds, picks = bounds[::2], words.indices.to_numpy()
+    ends = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
+    at = 0
+    while at < len(texts):
+        end = max(at + 1, int(np.searchsorted(ends, ends[at] + RUN_WORDS, "right")) - 1)
+        found, starts = _pick(ids, bounds, picks[ends[at]:ends[end]])
+        yield found, starts[ends[at:end + 1] - ends[at]]
+        at = end
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``BATCH_BYTES``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        done = 0
+        for texts in slices(batch["text"], BATCH_BYTES):
+            held.append(batch.slice(done, len(texts)))
+            done += len(texts)
+            if sum(b.nbytes for b in held) >= BATCH_BYTES:
+                yield pa.concat_batches(held)
+                held = []
+    if held:
+        yield pa.concat_batches(held)
 
 
 def tokenise(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -80,20 +106,20 @@ def tokenise(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before, tokenizer = TaskContext.get().partitionId(), 0, PieceTokenizer(tokenizer_path)
-        for batch in batches:
+        for batch in _joined(batches):
             done = 0
-            for texts in slices(batch["text"], 2 << 20):
-                ids, starts = tokenizer(texts)
+            for ids, starts in token_ids(tokenizer, batch["text"]):
+                n = len(starts) - 1
                 ids = np.insert(ids, starts[1:], end_id).astype("<u4")
-                starts = starts + np.arange(len(starts))
-                tokens = pa.Array.from_buffers(pa.binary(), len(texts), [
+                starts = starts + np.arange(n + 1)
+                tokens = pa.Array.from_buffers(pa.binary(), n, [
                     None, pa.py_buffer((4 * starts).astype(np.int32)), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays([
-                    batch["doc_id"].slice(done, len(texts)), pa.array(np.full(len(texts), part, np.int32)),
+                    batch["doc_id"].slice(done, n), pa.array(np.full(n, part, np.int32)),
                     pa.array(before + starts[:-1]), tokens], names=["doc_id", "part", "before", "tokens"])
-                done += len(texts)
+                done += n
                 before += len(ids)
-                pa.default_memory_pool().release_unused()  # the JVM shares the executor's memory
+            pa.default_memory_pool().release_unused()  # the JVM shares the executor's memory
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return stored(docs.select("doc_id", "text").mapInArrow(
