@@ -10,6 +10,7 @@ fresh folder under the session's shared work folder (see
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,10 @@ from scoremart import tables
 from scoremart.operators import (
     attempts, catalog, cohorts, deadlines, distributions, marts, models, progression, quality, rasch,
 )
-from scoremart.plans import changes, incremental, loads, refresh
+from scoremart.plans import changes, incremental, loads, refresh, release
 from scoremart.schemas import ASSESSMENT_DIFFICULTY, MEAN_SCORES, PASS_RATES
 from scoremart.session import fresh_dir
-from scoremart.sources import archives, csv_handoff
+from scoremart.sources import archives, csv_handoff, export_schema
 from scoremart.sources.warehouse import ParquetWarehouse
 from scoremart.streaming import archives as stream_archives
 from scoremart.streaming import common as stream_common
@@ -471,3 +472,19 @@ def refresh_change_report(spark: SparkSession, tables_dir: str,
         "pass_rates": (marts.pass_rates(before, enrs), marts.pass_rates(subs, enrs), marts.PRESENTATION),
         "difficulty_ratings": (marts.difficulty_ratings(before), marts.difficulty_ratings(subs), ["id_assessment"]),
     }, fresh_dir(spark, "mart-changes"))
+
+
+def export_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns and inferred types of every enrolment and submission file in the export archives."""
+    return export_schema.export_schema(tables.bundles(spark, tables_dir))
+
+
+def research_release(spark: SparkSession, tables_dir: str, secret: bytes | None = None) -> DataFrame:
+    """Publish current enrolments and their submissions under pseudonyms, without small groups.
+
+    Pass a ``secret`` to keep pseudonyms the same from one release to the next.
+    """
+    return release.publish(
+        spark, cohorts.latest_enrolments(_enrs(spark, tables_dir)), _subs(spark, tables_dir),
+        tables.assessments(spark, tables_dir), tables.courses(spark, tables_dir),
+        secret or secrets.token_bytes(32), fresh_dir(spark, "research-release"), fresh_dir(spark, "release-private"))

@@ -31,7 +31,8 @@ _BATCH_ROWS = 20_000
 MAX_BROADCAST_WINNERS = 1_000_000
 
 
-def _archives(batches):
+def open_archives(batches):
+    """(archive path, opened zip file) of each row."""
     for pdf in batches:
         for path, payload in zip(pdf["archive_path"], pdf["payload"]):
             yield path, zipfile.ZipFile(io.BytesIO(bytes(payload)))
@@ -39,7 +40,7 @@ def _archives(batches):
 
 def _list_members(batches):
     rows = []
-    for path, archive in _archives(batches):
+    for path, archive in open_archives(batches):
         for info in archive.infolist():
             rows.append((path, info.filename, int(info.file_size)))
         if len(rows) >= _BATCH_ROWS:
@@ -140,8 +141,11 @@ def write_members(winners: DataFrame, bundles: DataFrame, landing_dir: str) -> D
     return to_write.mapInPandas(_writer(landing_dir), LANDED_SCHEMA)
 
 
-def _fields(line: str) -> list[str]:
+def split_fields(line: str) -> list[str]:
     """The fields of one CSV line; a quote that never closes reaches to the end of the line."""
+    if "\r" in line:  # the csv module takes it for a line end, so another character stands in
+        other = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in line)
+        return [f.replace(other, "\r") for f in split_fields(line.replace("\r", other))]
     return next(csv.reader([line]), [])
 
 
@@ -153,12 +157,12 @@ def _records_of(path: str, member: str, stream, required: tuple[str, ...]):
     """
     csv.field_size_limit(2**31 - 1)
     lines = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="\n")
-    header = [h.strip() for h in _fields(next(lines, "").rstrip("\r\n"))]
+    header = [h.strip() for h in split_fields(next(lines, "").rstrip("\r\n"))]
     if not all(name in header for name in required):
         return
     for line_no, line in enumerate(lines, 1):
         raw = line.rstrip("\r\n")
-        fields = _fields(raw)
+        fields = split_fields(raw)
         if fields:
             yield (path, member, line_no, header, fields, raw)
 
@@ -167,7 +171,7 @@ def _record_reader(file_name: str, required: tuple[str, ...]):
     def read(batches):
         cols = ["archive_path", "member", "line_no", "header", "fields", "raw"]
         rows = []
-        for path, archive in _archives(batches):
+        for path, archive in open_archives(batches):
             for info in archive.infolist():
                 if info.is_dir() or info.filename.rsplit("/", 1)[-1] != file_name:
                     continue
