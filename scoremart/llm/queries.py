@@ -36,6 +36,18 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"), "draws")
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Digests of every conversation's turns and loss text, read back from its formatted text."""
+    formatted = chat.format_conversations(turns)
+    read = formatted.select("conv_id", "formatted", chat.read_turns(F.col("formatted")).alias("turns"),
+                            chat.read_loss(F.col("formatted"), F.col("loss_spans")).alias("loss"))
+    told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),
+        F.char_length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
 def formatted_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every conversation's turns and loss text, read back from its formatted text.
 
