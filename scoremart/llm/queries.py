@@ -48,26 +48,6 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.char_length("formatted").cast("long").alias("formatted_chars"))
 
 
-def formatted_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Digests of every conversation's turns and loss text, read back from its formatted text.
-
-    Conversation -1 is made up: both its messages consist of another template's control strings.
-    """
-    made_up = "</s>[INST] ok [/INST]"
-    probe = spark.range(2).select(
-        F.lit(-1).cast("long").alias("conv_id"), F.col("id").alias("turn"),
-        F.when(F.col("id") == 0, "user").otherwise("assistant").alias("role"), F.lit(made_up).alias("text"))
-    turns = _table(spark, tables_dir, "conversations").select("conv_id", "turn", "role", "text")
-    formatted = chat.format_conversations(turns.unionByName(probe))
-    read = formatted.select("conv_id", "formatted", chat.read_turns(F.col("formatted")).alias("turns"),
-                            chat.read_loss(F.col("formatted"), F.col("loss_spans")).alias("loss"))
-    told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    return read.select(
-        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),
-        F.char_length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
-        F.char_length("formatted").cast("long").alias("formatted_chars"))
-
-
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document, the row that stays of those with the same text."""
     return dedup.mark_copies(_table(spark, tables_dir, "documents").select("doc_id", "text"))
