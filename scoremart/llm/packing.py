@@ -24,7 +24,7 @@ from scoremart.llm.words import slices
 # A word that ends in plain marks splits there into two pieces that tokenise alone to the same ids.
 PIECES = r"^(?P<head>.*[\p{L}\p{N}])(?P<tail>[.,;:!?%&*#$]+)$"
 PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
-BATCH_BYTES, RUN_WORDS = 32 << 20, 1 << 18
+BATCH_BYTES, RUN_WORDS = 12 << 20, 1 << 17
 
 
 def _pick(ids: np.ndarray, starts: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,15 +50,17 @@ class PieceTokenizer:
 
     def __call__(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All pieces' ids in a row, and where each piece starts, with one end offset more."""
-        plain = pc.match_substring_regex(pieces, PLAIN_WORD)
-        words = iter("\n".join(pieces.filter(plain).to_pylist()).translate(self.spelling).split("\n"))
-        others = iter(self.tokenizer.encode_batch_fast(
-            pieces.filter(pc.invert(plain)).to_pylist(), add_special_tokens=False))
-        ids, ends = array("I"), np.zeros(len(pieces) + 1, np.int64)
-        for i, is_word in enumerate(plain.to_pylist(), 1):
-            ids.extend([t.id for t in self.model.tokenize(next(words))] if is_word else next(others).ids)
-            ends[i] = len(ids)
-        return np.frombuffer(ids, np.uint32) if ids else np.zeros(0, np.uint32), ends
+        ids, ends = array("I"), array("q", [0])
+        for at in range(0, len(pieces), 20_000):  # few at once as Python strings, which take much memory
+            part = pieces.slice(at, 20_000)
+            plain = pc.match_substring_regex(part, PLAIN_WORD)
+            words = iter("\n".join(part.filter(plain).to_pylist()).translate(self.spelling).split("\n"))
+            others = iter(self.tokenizer.encode_batch_fast(
+                part.filter(pc.invert(plain)).to_pylist(), add_special_tokens=False))
+            for is_word in plain.to_pylist():
+                ids.extend([t.id for t in self.model.tokenize(next(words))] if is_word else next(others).ids)
+                ends.append(len(ids))
+        return np.array(ids, np.uint32), np.array(ends, np.int64)
 
 
 def token_ids(tokenizer: PieceTokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -67,7 +69,8 @@ def token_ids(tokenizer: PieceTokenizer, texts: pa.Array) -> Iterator[tuple[np.n
     Each distinct piece of ``texts`` is tokenised once.
     """
     split = pc.ascii_split_whitespace(texts.fill_null(""))
-    words = split.flatten().dictionary_encode()
+    words, ends = split.flatten().dictionary_encode(), np.cumsum([0, *pc.list_value_length(split).to_pylist()])
+    del split
     # The names of special tokens are only such in lower case, so words that may hold one keep their case.
     distinct = pc.if_else(pc.match_substring(words.dictionary, "<|"), words.dictionary, pc.ascii_lower(words.dictionary))
     parts = pc.extract_regex(distinct, PIECES)
@@ -75,7 +78,6 @@ def token_ids(tokenizer: PieceTokenizer, texts: pa.Array) -> Iterator[tuple[np.n
                                pc.fill_null(pc.struct_field(parts, "tail"), "")]).dictionary_encode()
     ids, bounds = _pick(*tokenizer(pieces.dictionary), pieces.indices.to_numpy().reshape(2, -1).T.ravel())
     bounds, picks = bounds[::2], words.indices.to_numpy()
-    ends = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
     at = 0
     while at < len(texts):
         end = max(at + 1, int(np.searchsorted(ends, ends[at] + RUN_WORDS, "right")) - 1)
