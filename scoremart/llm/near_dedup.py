@@ -28,7 +28,8 @@ WIDTH = 5
 BANDS, ROWS = 12, 4
 COUNTERS, CHUNK = 1 << 20, 1 << 14
 RARITY = 0.1
-CLOSEST = 3  # neighbours in each band for a text that its leader did not link
+BLOCK = 1024  # texts of a band that meet as many others in one group
+CLOSEST = 3  # partners of a text in a block that are compared first; later rounds take eight times as many each
 LIKELY = 0.62  # share of equal samples from which a candidate is compared in full
 
 
@@ -201,65 +202,62 @@ def candidates(nodes: DataFrame) -> DataFrame:
     return rows.where("leader is not null").select("leader", "node").distinct()
 
 
-def _closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of each unlinked row with the rows of its band that share most samples with it.
+def _shared(rows: DataFrame) -> DataFrame:
+    """Stored ``rows`` (band, node, sample, component) of the bands in which several components meet."""
+    mixed = (rows.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("band"))
+    return stored(rows.join(broadcast_if_few_rows(stored(mixed, "bands"), 1_000_000), "band", "left_semi"), "shared-bands")
 
-    Unlinked rows come first in a band and stay in memory while the others pass by.
+
+def _closest(most: int):
+    """Function for mapInArrow: for each asking text of a block, its ``most`` likeliest partners in other components.
+
+    ``more`` tells that the text has further ones.
     """
-    at, names, samples, best = None, [], [], []
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["texts"].flatten()
+            node, component, sample, asks = (texts.field(i) for i in range(4))
+            node, component, asks = (x.to_numpy(zero_copy_only=False) for x in (node, component, asks))
+            samples = np.frombuffer(b"".join(sample.to_pylist()), np.uint8).reshape(len(node), -1)
+            ends, out = np.cumsum([0, *batch["texts"].value_lengths().to_pylist()]), []
+            for a, b in zip(ends[:-1], ends[1:]):
+                asking = asks[a:b]
+                others, names, parts = samples[a:b][~asking], node[a:b][~asking], component[a:b][~asking]
+                for i in a + np.flatnonzero(asking):
+                    alike = (others == samples[i]).mean(1)
+                    likely = np.flatnonzero((alike >= LIKELY) & (parts != component[i]))
+                    top = likely[np.argsort(-alike[likely], kind="stable")[:most]]
+                    out += [(min(node[i], n), max(node[i], n), len(likely) > most) for n in names[top]]
+            columns = list(zip(*out)) or [(), (), ()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.bool_()))],
+                names=["leader", "node", "more"])
+    return pairs
 
-    def meet(row: int, nodes: np.ndarray, alike: np.ndarray) -> None:
-        likely = np.flatnonzero(alike >= LIKELY)
-        top = likely[np.argsort(-alike[likely], kind="stable")[:CLOSEST]]
-        best[row] = sorted([*best[row], *zip(-alike[top], nodes[top].tolist())])[:CLOSEST]
 
-    def pairs() -> pa.RecordBatch:
-        found = [(other, name) for name, one in zip(names, best) for _, other in one]
-        columns = list(zip(*found)) or [(), ()]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["leader", "node"])
+def further_candidates(rows: DataFrame, most: int) -> DataFrame:
+    """Distinct pairs (leader, node) of different components that share a band and most samples.
 
-    for batch in batches:
-        bands, nodes = batch["band"].to_numpy(), batch["node"].to_numpy()
-        waiting = batch["unlinked"].to_numpy(zero_copy_only=False)
-        bytes_ = np.frombuffer(b"".join(batch["sample"].to_pylist()), np.uint8).reshape(len(bands), -1)
-        edges = [0, *(np.flatnonzero(bands[1:] != bands[:-1]) + 1), len(bands)]
-        for a, b in zip(edges[:-1], edges[1:]):
-            if a == b:
-                continue
-            if bands[a] != at:
-                yield pairs()
-                at, names, samples, best = bands[a], [], [], []
-            middle = a + int(waiting[a:b].sum())
-            for i in range(a, middle):
-                if names:
-                    alike = (np.asarray(samples) == bytes_[i]).mean(1)
-                    best.append([])
-                    meet(len(names), np.asarray(names), alike)
-                    for j in np.flatnonzero(alike >= LIKELY):
-                        meet(j, nodes[i:i + 1], alike[j:j + 1])
-                else:
-                    best.append([])
-                names.append(int(nodes[i]))
-                samples.append(bytes_[i])
-            if middle < b:
-                for j, sample in enumerate(samples):
-                    meet(j, nodes[middle:b], (bytes_[middle:b] == sample).mean(1))
-    yield pairs()
-
-
-def second_candidates(nodes: DataFrame, checked: DataFrame) -> DataFrame:
-    """New pairs for the texts that turned out too different from a leader: their closest neighbours."""
-    failed = stored(nodes.join(checked.where("not linked").select("node").distinct(), "node", "left_semi")
-                    .select("node", F.explode("bands").alias("band")), "unlinked")
-    rows = (nodes.select(F.explode("bands").alias("band"), "node", "sample")
-            .join(failed.select("band").distinct(), "band", "left_semi")
-            .join(failed.withColumn("unlinked", F.lit(True)), ["band", "node"], "left")
-            .withColumn("unlinked", F.coalesce("unlinked", F.lit(False))))
-    found = (rows.select("band", "node", "sample", "unlinked").repartition("band")
-             .sortWithinPartitions("band", F.desc("unlinked"), "node")
-             .mapInArrow(_closest, "leader bigint, node bigint"))
-    return (found.select(F.least("leader", "node").alias("leader"), F.greatest("leader", "node").alias("node"))
-            .distinct().join(checked, ["leader", "node"], "left_anti"))
+    ``rows`` are those of ``_shared``. In each band, the texts outside its largest component ask
+    all others. Both sides are dealt into blocks, and every two blocks meet in a group of their
+    own, so no task grows with the band. ``more`` tells that a text of the pair has over ``most``
+    partners in a block.
+    """
+    bands = (rows.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band")
+             .agg(F.max(F.struct("n", "component"))["component"].alias("largest"),
+                  F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"),
+                  F.ceil((F.sum("n") - F.max("n")) / BLOCK).cast("int").alias("asking_blocks")))
+    dealt = rows.join(broadcast_if_few_rows(stored(bands, "bands"), 1_000_000), "band")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    text = lambda asks: F.struct("node", "component", "sample", F.lit(asks).alias("asks")).alias("text")
+    asking = dealt.where("component <> largest").select(
+        "band", F.pmod(F.xxhash64("node", F.lit(1)), "asking_blocks").cast("int").alias("a"), every("blocks").alias("b"), text(True))
+    asked = dealt.select(
+        "band", every("asking_blocks").alias("a"), F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("b"), text(False))
+    met = asking.union(asked).groupBy("band", "a", "b").agg(F.collect_list("text").alias("texts"))
+    return (met.select("texts").mapInArrow(_closest(most), "leader bigint, node bigint, more boolean")
+            .groupBy("leader", "node").agg(F.max("more").alias("more")))
 
 
 def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, rarity, threshold: float) -> DataFrame:
@@ -298,14 +296,27 @@ def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, rarity, threshol
         compare, "leader bigint, node bigint, linked boolean"), "links-found")
 
 
+def _components(checked: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """(node, component) by the linked pairs in ``checked`` and the components ``known`` before."""
+    links = checked.where("linked").select(F.col("leader").alias("a"), F.col("node").alias("b"))
+    return connected_components(links if known is None else links.union(known))
+
+
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """``rows`` with the component of their node, which is the node itself if it has no link."""
+    return (rows.drop("component").join(components, "node", "left")
+            .withColumn("component", F.coalesce("component", "node")))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with class_id and class_size, which replace columns of those names.
 
     Texts belong to one class if equal (null equals empty) or joined by a chain of links of
     at least ``threshold``. class_id is the smallest doc_id of the class, null if it has none.
     A text of fewer than five words is one shingle, so only white space may differ.
-    In each band, texts are compared with its leader, and those that fail with their closest
-    neighbours. So a class needs few comparisons for each text, however large it is.
+    In each band, texts are first compared with its leader, which joins most of a class at little
+    cost. Then texts of different components that still share a band are compared, the likeliest
+    first, until no likely pair between two components is left.
     """
     spark, text = docs.sparkSession, F.coalesce("text", F.lit(""))
     mark = F.concat(F.hex(F.xxhash64(text)), F.lit("-"), F.hex(F.xxhash64(F.lit(1), text)))
@@ -317,11 +328,24 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         signed.groupBy("mark").agg(F.min("id").alias("id"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"),
                                    F.first("s.bands").alias("bands"), F.first("s.sample").alias("sample"))
         .withColumn("node", F.monotonically_increasing_id()), "signatures")
-    first = verify(stored(candidates(nodes.where("bands is not null")), "candidates"), nodes, rows, rarity, threshold)
-    second = verify(stored(second_candidates(nodes, first), "candidates"), nodes, rows, rarity, threshold)
-    links = first.union(second).where("linked").select(F.col("leader").alias("a"), F.col("node").alias("b"))
-    classed = nodes.join(connected_components(links), "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
+    signed = nodes.where("bands is not null")
+    checked = verify(stored(candidates(signed), "candidates"), nodes, rows, rarity, threshold)
+    components = _components(checked)
+    shared = _shared(_with_component(signed.select("node", "bands", "sample"), components).select(
+        F.explode("bands").alias("band"), "node", "sample", "component"))
+    most, more = CLOSEST, True
+    while more:
+        found = stored(further_candidates(shared, most), "candidates")
+        more = not found.where("more").isEmpty()
+        pairs = stored(found.select("leader", "node").join(checked, ["leader", "node"], "left_anti"), "candidates")
+        if not pairs.isEmpty():
+            compared = verify(pairs, nodes, rows, rarity, threshold)
+            checked = checked.union(compared)
+            if not compared.where("linked").isEmpty():
+                components = _components(compared, components)
+                shared = _shared(_with_component(shared, components)) if more else shared
+        most *= 8
+    classed = _with_component(nodes, components)
     classes = classed.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"))
     named = classed.select("mark", "component").join(classes, "component").drop("component")
     docs = docs.drop("class_id", "class_size")

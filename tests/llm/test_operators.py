@@ -73,6 +73,27 @@ def test_copies_and_near_copies_share_a_class(docs):
     assert near[1] == near[2] == near[3] == 1 and near[7] == 7 and near[6] == 6
 
 
+def test_every_link_of_a_large_group_counts(spark):
+    # Made-up edits of one text, most pairs of which are just too different to be linked.
+    rng = random.Random(2)
+    base, texts = [f"w{rng.randrange(10**6)}" for _ in range(200)], []
+    for _ in range(150):
+        words = list(base)
+        for at in rng.sample(range(200), 3):
+            words[at] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rarity = near_dedup.rarity_table(rows)
+    weighed = [near_dedup.weigh(found, rarity) for found in next(near_dedup._texts(iter([pa.array(texts)])))]
+    lowest = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if near_dedup.weighted_jaccard(weighed[a], weighed[b]) >= 0.8:
+                low, high = sorted((lowest[a], lowest[b]))
+                lowest = [low if x == high else x for x in lowest]
+    assert {r.doc_id: r.class_id for r in near_dedup.near_duplicates(rows).collect()} == dict(enumerate(lowest))
+
+
 def test_directory_splits_buckets_over_capacity():
     counts = {i: 3 for i in range(16)} | {5: 100}
     directory = dedup.grow_directory(counts, 4, 10)
