@@ -308,20 +308,20 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("component", "node")))
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with class_id and class_size, which replace columns of those names.
+def _mark() -> Column:
+    """The same for equal texts only; null equals empty."""
+    text = F.coalesce("text", F.lit(""))
+    return F.concat(F.hex(F.xxhash64(text)), F.lit("-"), F.hex(F.xxhash64(F.lit(1), text)))
 
-    Texts belong to one class if equal (null equals empty) or joined by a chain of links of
-    at least ``threshold``. class_id is the smallest doc_id of the class, null if it has none.
-    A text of fewer than five words is one shingle, so only white space may differ.
-    In each band, texts are first compared with its leader, which joins most of a class at little
-    cost. Then texts of different components that still share a band are compared, the likeliest
-    first, until no likely pair between two components is left.
+
+def _classes(docs: DataFrame, threshold: float) -> DataFrame:
+    """The class_id and class_size of each distinct text, by its ``mark``.
+
+    ``first`` tells the one text of each class that has its smallest doc_id.
     """
-    spark, text = docs.sparkSession, F.coalesce("text", F.lit(""))
-    mark = F.concat(F.hex(F.xxhash64(text)), F.lit("-"), F.hex(F.xxhash64(F.lit(1), text)))
+    spark = docs.sparkSession
     ident = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    rows = docs.select(text.alias("text"), mark.alias("mark"), ident.alias("id"), "doc_id")
+    rows = docs.select(F.coalesce("text", F.lit("")).alias("text"), _mark().alias("mark"), ident.alias("id"), "doc_id")
     rarity = spark.sparkContext.broadcast(rarity_table(docs))
     signed = rows.select("mark", "id", "doc_id", sign(F.col("text"), rarity).alias("s"))
     nodes = stored(
@@ -346,14 +346,31 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                 shared = _shared(_with_component(shared, components)) if more else shared
         most *= 8
     classed = _with_component(nodes, components)
-    classes = classed.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"))
-    named = classed.select("mark", "component").join(classes, "component").drop("component")
-    docs = docs.drop("class_id", "class_size")
+    classes = classed.groupBy("component").agg(
+        F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"),
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node"))["node"].alias("lead"))
+    return classed.select("mark", "component", "node").join(classes, "component").select(
+        "mark", "class_id", "class_size", (F.col("node") == F.col("lead")).alias("first"))
+
+
+def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``docs`` with class_id and class_size, which replace columns of those names.
+
+    Texts belong to one class if equal (null equals empty) or joined by a chain of links of
+    at least ``threshold``. class_id is the smallest doc_id of the class, null if it has none.
+    A text of fewer than five words is one shingle, so only white space may differ.
+    In each band, texts are first compared with its leader, which joins most of a class at little
+    cost. Then texts of different components that still share a band are compared, the likeliest
+    first, until no likely pair between two components is left.
+    """
+    named, docs = _classes(docs, threshold).drop("first"), docs.drop("class_id", "class_size")
     joined, = unused(docs, "mark")
-    return docs.withColumn(joined, mark).join(named.withColumnRenamed("mark", joined), joined).drop(joined)
+    return docs.withColumn(joined, _mark()).join(named.withColumnRenamed("mark", joined), joined).drop(joined)
 
 
 def keep_one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with one row of each class of near duplicates: the one with the smallest doc_id."""
-    kept = near_duplicates(docs, threshold).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    return kept.dropDuplicates(["class_id"]).select(*(c for c in docs.columns if c in kept.columns))
+    """``docs`` with one row of each class of near duplicates: one with the smallest doc_id, null if all are."""
+    mark, least = unused(docs, "mark", "least")
+    chosen = _classes(docs, threshold).where("first").select(F.col("mark").alias(mark), F.col("class_id").alias(least))
+    kept = docs.withColumn(mark, _mark()).join(chosen, mark).where(F.col("doc_id").eqNullSafe(F.col(least)))
+    return kept.dropDuplicates([mark]).select(*docs.columns)

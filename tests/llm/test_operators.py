@@ -94,6 +94,14 @@ def test_every_link_of_a_large_group_counts(spark):
     assert {r.doc_id: r.class_id for r in near_dedup.near_duplicates(rows).collect()} == dict(enumerate(lowest))
 
 
+def test_one_of_each_class_is_kept_whatever_its_id(spark):
+    rows = [(None, prose(1)), (None, prose(2)), (None, prose(2)), (5, prose(3)), (5, prose(4)), (5, prose(4)),
+            (7, prose(5)), (6, near_copy(prose(5))), (None, prose(5))]
+    kept = near_dedup.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted(
+        [(0, prose(1)), (0, prose(2)), (5, prose(3)), (5, prose(4)), (6, near_copy(prose(5)))])
+
+
 def test_directory_splits_buckets_over_capacity():
     counts = {i: 3 for i in range(16)} | {5: 100}
     directory = dedup.grow_directory(counts, 4, 10)
