@@ -12,9 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoremart.llm.storage import stored
 from scoremart.llm.words import slices, text_bytes
 
 WIDTHS = (2, 3, 4)
@@ -125,14 +126,31 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
+def training_rows(labelled: DataFrame, most_rows: int) -> DataFrame:
+    """About ``most_rows`` different texts of ``labelled`` (text, lang), as many of each language as far as it has them.
+
+    Every language has at least one. Rows without a language or a letter are left out.
+    """
+    marked = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+              .select("text", "lang", F.xxhash64("text").alias("mark")))
+    different = stored(marked.select("lang", "mark").distinct(), "labelled-texts")
+    sizes = stored(different.groupBy("lang").agg(F.count("*").alias("n")), "languages")
+    # Of a large language, a share of the marks with texts to spare is ranked, not all in one task.
+    place = F.pmod("mark", F.lit(1 << 30)) / (1 << 30)
+    ranked = (different.join(F.broadcast(sizes), "lang").where(place * F.col("n") < 2 * most_rows)
+              .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(place, "mark"))))
+    chosen = ranked.orderBy("rank", "mark", "lang").limit(max(most_rows, sizes.count())).select("lang", "mark")
+    return (marked.join(F.broadcast(chosen), ["lang", "mark"]).dropDuplicates(["lang", "mark"])
+            .orderBy("mark", "lang").select("text", "lang"))
+
+
 def train_network(labelled: DataFrame, most_rows: int = 4000, windows_each: int = 8) -> ByteConvNet | None:
     """A network trained on ``labelled`` (text, lang), or None if no row has a language and a letter.
 
-    Uses at most ``most_rows`` rows, chosen by a hash of the text, and of each at most
-    ``windows_each`` evenly spaced windows. That bounds training only; prediction reads all.
+    Uses ``training_rows``, and of each at most ``windows_each`` evenly spaced windows. That
+    bounds training only; prediction reads all.
     """
-    rows = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
-            .orderBy(F.xxhash64("text"), "text", "lang").limit(most_rows).toArrow().combine_chunks())
+    rows = training_rows(labelled, most_rows).toArrow().combine_chunks()
     if not len(rows):
         return None
     langs = rows["lang"].to_pylist()

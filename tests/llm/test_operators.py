@@ -165,6 +165,14 @@ def test_language_is_learned(spark):
     assert all(r.p.lang == (r.lang or "und") for r in got)
 
 
+def test_many_copies_leave_room_for_other_languages(spark):
+    # Made-up texts; each of the copied ones alone would fill the sample.
+    rows = [(f"copied {i}", "xx") for i in range(5) for _ in range(50)] + [(f"other {i}", "yy") for i in range(40)] + [("rare", "zz")]
+    chosen = language.training_rows(spark.createDataFrame(rows, "text string, lang string"), 20).collect()
+    langs = [r.lang for r in chosen]
+    assert len({r.text for r in chosen}) == 20 and [langs.count(x) for x in ("xx", "yy", "zz")] == [5, 14, 1]
+
+
 def test_surrogates_are_consistent_distinct_and_typed(spark):
     # All personal data here is made up.
     text = "Frau Anna Keller, anna@web.example, +1 (394) 555-4006, 4111 1111 1111 1111. Keller pays."
