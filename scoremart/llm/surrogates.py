@@ -34,8 +34,8 @@ _NUMBERS = {
                         r"|(?<![\w.])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\w)"),
     "ip": re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"),
     "ssn": re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
-    "card": re.compile(r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"),
 }
+_DIGIT_GROUPS = re.compile(r"(?<![\w.-])(?=\d(?:[ -]?\d){12})\d+(?:[ -]\d+)*(?![\w-])")
 _DOMAIN = re.compile(r"@[\w-]+(?:\.[\w-]+)+")
 _LOCAL = re.compile(r"[\w.+%-]+\Z")
 _KEY_ID = re.compile(r"\bAKIA[0-9A-Z]{16}\b")
@@ -49,6 +49,29 @@ def luhn_valid(digits: str) -> bool:
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
 
 
+def find_cards(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of payment card numbers: 13 to 19 digits in whole groups, with a valid check digit.
+
+    Other numbers may stand next to a card's, so all parts of a run of groups are tried, the longest first.
+    """
+    for run in _DIGIT_GROUPS.finditer(text):
+        groups = [(m.start(), m.end()) for m in re.compile(r"\d+").finditer(text, run.start(), run.end())]
+        parts = []
+        for i in range(len(groups)):
+            size = 0
+            for j in range(i, len(groups)):
+                size += groups[j][1] - groups[j][0]
+                if size > 19:
+                    break
+                if size >= 13:
+                    parts.append((-size, i, j + 1))
+        free = [True] * len(groups)
+        for _, i, j in sorted(parts):
+            if all(free[i:j]) and luhn_valid("".join(text[a:b] for a, b in groups[i:j])):
+                free[i:j] = [False] * (j - i)
+                yield groups[i][0], groups[j - 1][1]
+
+
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, value) of the entities in ``text``, in order and not overlapping.
 
@@ -64,11 +87,10 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     for kind, pattern in _NUMBERS.items():
         for m in pattern.finditer(text):
             digits = re.sub(r"\D", "", m[0])
-            if kind == "card" and not luhn_valid(digits):
-                continue
             if kind == "ip" and max(map(int, m[0].split("."))) > 255:
                 continue
             found.append((m.start(), m.end(), kind, m[0] if kind == "ip" else digits))
+    found += [(a, b, "card", re.sub(r"\D", "", text[a:b])) for a, b in find_cards(text)]
     if "AKIA" in text:
         found += [(m.start(), m.end(), "secret", m[0]) for m in _KEY_ID.finditer(text)]
     if "=" in text or ":" in text:

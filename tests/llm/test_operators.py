@@ -173,6 +173,14 @@ def test_many_copies_leave_room_for_other_languages(spark):
     assert len({r.text for r in chosen}) == 20 and [langs.count(x) for x in ("xx", "yy", "zz")] == [5, 14, 1]
 
 
+def test_cards_are_found_next_to_other_numbers():
+    # Test card numbers, not real ones.
+    for text, cards in {"4111 1111 1111 1111 12/27": ["4111 1111 1111 1111"], "4111111111111111 123": ["4111111111111111"],
+                        "item 2 4111111111111111": ["4111111111111111"], "4111 1111 1111 1112": [],
+                        "4111-1111-1111-1111 5500 0000 0000 0004": ["4111-1111-1111-1111", "5500 0000 0000 0004"]}.items():
+        assert [text[a:b] for a, b, kind, _ in surrogates.find_entities(text) if kind == "card"] == cards
+
+
 def test_surrogates_are_consistent_distinct_and_typed(spark):
     # All personal data here is made up.
     text = "Frau Anna Keller, anna@web.example, +1 (394) 555-4006, 4111 1111 1111 1111. Keller pays."
