@@ -8,6 +8,8 @@ every text has a proper probability, whatever words it holds.
 
 from __future__ import annotations
 
+import copy
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +24,7 @@ END = 0x5EED  # stands for the end of a text among the words' hashes
 CLASSES, MEMBERS = 32, 64
 KNOWN = CLASSES * MEMBERS  # the class after the last one holds all other words
 TABLE_ROWS = 1 << 18
+STREAM = 1_000_000  # words that a task trains on at a time
 LOG10 = float(np.log(10))
 
 
@@ -159,6 +162,12 @@ class RecurrentModel:
                 second += 0.01 * (g * g - second)
                 self.params[k] -= pace * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-7)
 
+    def train_once(self, stream: np.ndarray, rate: float, streams: int = 128, window: int = 16, least: int = 150) -> None:
+        """Train on the whole of ``stream``, again and again if that takes fewer than ``least`` steps."""
+        steps = max(1, -(-len(stream) // (streams * window)))
+        # The start is repeated to fill the last window, so no word is left out.
+        self.train(np.resize(stream, streams * (steps * window + 1)), streams, window, max(steps, least), rate)
+
     def score(self, words: np.ndarray, starts: np.ndarray, together: int = 1024, window: int = 16) -> np.ndarray:
         """Natural log-probability of each whole text; ``words`` holds all texts, from ``starts`` on.
 
@@ -184,12 +193,29 @@ class RecurrentModel:
         return out
 
 
-def train_model(docs: DataFrame, words: np.ndarray, counts: np.ndarray, most_rows: int = 3000,
-                most_tokens: int = 1_500_000) -> tuple[RecurrentModel, np.ndarray]:
-    """A model and the number of each word in ``words`` for it, trained on a bounded sample of ``docs``.
+def _average(learned: DataFrame, size: int) -> np.ndarray:
+    """The mean of the parameters that tasks send in slices (part, sums), weighted by their tokens.
 
-    The sample is ``most_rows`` documents chosen by a hash of their text, up to ``most_tokens``
-    tokens in all. Word counts, which cover all documents, come from ``count_words``.
+    The last of the ``size`` + 1 sums is that of the weights.
+    """
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, values in zip(batch["part"].to_pylist(), batch["sums"].to_pylist()):
+                sums[part] = sums.get(part, 0) + np.frombuffer(values)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(sums), pa.int32()), pa.array([v.tobytes() for v in sums.values()], pa.binary())], names=["part", "sums"])
+
+    rows = learned.repartition(16, "part").mapInArrow(add, "part int, sums binary").collect()
+    total = np.concatenate([np.frombuffer(r.sums) for r in sorted(rows, key=lambda r: r.part)] or [np.zeros(0)])
+    return total[:size] / total[size] if len(total) and total[size] else np.zeros(0)
+
+
+def train_model(docs: DataFrame, words: np.ndarray, counts: np.ndarray, rounds: int = 4) -> tuple[RecurrentModel, np.ndarray]:
+    """A model and the number of each word in ``words`` for it, trained on all of ``docs``.
+
+    In each round, every task trains a copy of the model on its share of the documents, and the
+    copies' parameters are averaged. A small corpus is gone through several times.
     """
     numbers = np.full(len(words) + 1, KNOWN)
     top = np.argsort(-counts, kind="stable")[:KNOWN]
@@ -198,10 +224,45 @@ def train_model(docs: DataFrame, words: np.ndarray, counts: np.ndarray, most_row
     if numbers[end] == KNOWN and len(top):  # the end always has a number
         numbers[end], numbers[top[-1]] = numbers[top[-1]], KNOWN
     model = RecurrentModel(int(numbers[end]))
-    sample = docs.select(F.coalesce("text", F.lit("")).alias("text")).orderBy(F.xxhash64("text"), "text").limit(most_rows)
-    texts = sample.toArrow()["text"].combine_chunks()
-    tokens, _ = _tokens(texts, WordHasher(fold_case=True))
-    model.train(numbers[_find(words, tokens)][:most_tokens])
+    table = docs.sparkSession.sparkContext.broadcast((words, numbers))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (words, numbers), hasher, at = table.value, WordHasher(fold_case=True), 0
+        for batch in batches:
+            for part in slices(batch["text"]):
+                tokens, starts = _tokens(part, hasher)
+                found = numbers[_find(words, tokens)].astype(np.uint16)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array((at + np.arange(len(part))) % rounds, pa.int32()),
+                     pa.array([found[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])], pa.binary())], names=["round", "words"])
+                at += len(part)
+
+    numbered = stored(docs.select("text").mapInArrow(number, "round int, words binary"), "numbered-words")
+    size = sum(v.size for v in model.params.values())
+    for now in range(rounds):
+        current = docs.sparkSession.sparkContext.broadcast(model)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            mine, seen, held, waiting = copy.deepcopy(current.value), 0, [], 0
+            for batch in itertools.chain(batches, [None]):
+                for text in batch["words"].to_pylist() if batch else [None]:
+                    if text is not None:
+                        held.append(text)
+                        waiting += len(text) // 2
+                    if waiting >= STREAM or text is None and waiting:
+                        mine.train_once(np.frombuffer(b"".join(held), np.uint16).astype(np.int64), 0.01 / (1 + now))
+                        seen, held, waiting = seen + waiting, [], 0
+            if seen:
+                sums = np.append(np.concatenate([v.ravel() for v in mine.params.values()]).astype(float), 1) * seen
+                parts = np.array_split(sums, 64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(64), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())], names=["part", "sums"])
+
+        mean = _average(numbered.where(F.col("round") == now).select("words").mapInArrow(learn, "part int, sums binary"), size)
+        if len(mean):
+            ends = np.cumsum([v.size for v in model.params.values()])[:-1]
+            model.params = {k: x.reshape(v.shape).astype(np.float32)
+                            for (k, v), x in zip(model.params.items(), np.split(mean, ends))}
     return model, numbers
 
 

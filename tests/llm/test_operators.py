@@ -218,3 +218,12 @@ def test_recurrent_model_learns_and_its_probabilities_add_up():
     every = np.arange(language_model.KNOWN + 1)
     logs, _ = model.log_probs(np.repeat(np.ones((1, model.size), np.float32), len(every), 0), every)
     assert np.exp(logs).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_recurrent_model_learns_from_all_documents(spark):
+    # Thousands of copies of one made-up text beside another; the model has to know both.
+    rows = [("red green blue",)] * 6000 + [("one two three four",)] * 3000
+    docs = spark.createDataFrame(rows, "text string").repartition(4)
+    tested = spark.createDataFrame([(1, "red green blue"), (2, "one two three four")], "doc_id long, text string")
+    scores = [r.score for r in language_model.score_documents(tested, docs).collect()]
+    assert min(scores) > -1
