@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremart.llm import (
-    chat, dedup, language, language_model, mixing, near_dedup, packing, quality, sharding, surrogates,
+    byte_pairs, chat, dedup, divergence, language, language_model, mixing, near_dedup, packing, quality, search, sharding,
+    surrogates,
 )
+from scoremart.llm.storage import shipped
 from scoremart.llm.words import WORD_PATTERN
 
 
@@ -100,3 +102,22 @@ def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_personal_data(spark: SparkSession, tables_dir: str, key: bytes = b"scoremart") -> DataFrame:
     """All documents with surrogates for personal data. Set a secret ``key`` of your own for real use."""
     return surrogates.replace_personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text"), key)
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by its terms."""
+    return search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and which terms set a source apart."""
+    return divergence.source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def byte_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the text decoded from them."""
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    vocabulary = shipped(spark, byte_pairs.BytePairs(ranks))
+    ids = _table(spark, tables_dir, "documents").select("doc_id", byte_pairs.encode(F.col("text"), vocabulary).alias("ids"))
+    return ids.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                      F.sha2(byte_pairs.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"))
