@@ -26,7 +26,7 @@ PIECES = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE}\p{{L}}\p{
 ONE_PIECE = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"  # a simple case that need not be split
 NONE = np.iinfo(np.int64).max
 CELLS = 1 << 17  # leaves of the trees that are merged together
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 4 << 20  # text that is encoded, or ids that are decoded, at a time
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -188,6 +188,7 @@ def encode(text: Column, vocabulary: Callable[[], BytePairs]) -> Column:
         for column in columns:
             parts = [_as_bytes(encode_texts(known, part)) for part in slices(column, BATCH_BYTES)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+            pa.default_memory_pool().release_unused()  # the JVM shares the executor's memory
 
     return ids(text)
 
@@ -199,17 +200,22 @@ def decode(ids: Column, vocabulary: Callable[[], BytePairs]) -> Column:
         known = vocabulary()
         for column in columns:
             yield decode_ids(known, column)
+            pa.default_memory_pool().release_unused()
 
     return texts(ids)
 
 
 def decode_ids(vocabulary: BytePairs, column: pa.Array) -> pa.Array:
     """The bytes of each text in a column of ids."""
-    ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy().astype(np.int64))]) // 4
-    ids = np.frombuffer(b"".join(column.drop_null().to_pylist()), "<u4")
-    tokens = vocabulary.tokens.take(pa.array(ids))
-    edges = np.concatenate([[0], np.cumsum(pc.binary_length(tokens).to_numpy())])[ends].astype(np.int32)
-    start = np.frombuffer(tokens.buffers()[1], np.int32)[tokens.offset] if len(tokens) else 0
-    data = tokens.buffers()[2].slice(int(start)) if len(tokens) else pa.py_buffer(b"")
-    known = pa.Array.from_buffers(pa.binary(), len(column), [None, pa.py_buffer(edges), data])
-    return pc.if_else(column.is_valid(), known, pa.scalar(None, pa.binary()))
+    filled, parts, at = column.fill_null(b""), [], 0
+    edges = np.frombuffer(filled.buffers()[1], np.int32)[filled.offset:filled.offset + len(filled) + 1].astype(np.int64)
+    while at < len(filled):
+        end = max(at + 1, int(np.searchsorted(edges, edges[at] + BATCH_BYTES, "right")) - 1)
+        ids = np.frombuffer(filled.buffers()[2], "<u4", (edges[end] - edges[at]) // 4, edges[at]) if edges[end] > edges[at] else []
+        tokens = vocabulary.tokens.take(pa.array(ids, pa.uint32()))
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(tokens).to_numpy())])[(edges[at:end + 1] - edges[at]) // 4]
+        data = tokens.buffers()[2] if len(tokens) else pa.py_buffer(b"")
+        parts.append(pa.Array.from_buffers(pa.binary(), end - at, [None, pa.py_buffer(ends.astype(np.int32)), data]))
+        at = end
+    decoded = pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+    return pc.if_else(column.is_valid(), decoded, pa.scalar(None, pa.binary())) if column.null_count else decoded
