@@ -19,7 +19,7 @@ from scoremart import tables
 from scoremart.operators import (
     attempts, catalog, cohorts, deadlines, distributions, marts, models, progression, quality, rasch,
 )
-from scoremart.plans import changes, incremental, loads, refresh, release
+from scoremart.plans import changes, erasure, incremental, loads, refresh, release
 from scoremart.schemas import ASSESSMENT_DIFFICULTY, MEAN_SCORES, PASS_RATES
 from scoremart.session import fresh_dir
 from scoremart.sources import archives, csv_handoff, export_schema
@@ -338,6 +338,17 @@ def enrolment_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.enrolment_upsert(warehouse, batches)
 
 
+def erase_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erase all students who have withdrawn from everything, from copies of the tables and their marts."""
+    root = fresh_dir(spark, "erasure")
+    warehouse = ParquetWarehouse(spark, f"{root}/warehouse")
+    for name in erasure.STORED:
+        warehouse.replace(name, tables.read_table(spark, tables_dir, name))
+    refresh.refresh_marts(spark, warehouse.read("student_assessment"), warehouse.read("student_info"),
+                          warehouse, f"{root}/handoff")
+    return erasure.erase_students(warehouse, erasure.withdrawn_everywhere(_enrs(spark, tables_dir)), f"{root}/handoff")
+
+
 def partitioned_submission_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_dir(spark, "submission-store") + "/submissions"
     incremental.write_date_partitions(_subs(spark, tables_dir), path)

@@ -29,6 +29,7 @@ from scoremart.operators.marts import (
 )
 from scoremart.operators.quality import ENROLMENT_COLUMNS, SUBMISSION_COLUMNS
 from scoremart.sources import fs
+from scoremart.sources.warehouse import TableChanged
 
 _BATCH = re.compile(r"^batch-(\d{9})$")
 _MARKER = "_COMMITTED"
@@ -148,23 +149,30 @@ def incremental_mean_scores(spark: SparkSession, submissions: DataFrame, enrolme
 
     Each batch takes rows after the merged-through time recorded with the
     current state and at or before its cut-off; the new state and its
-    merged-through time are committed together.
+    merged-through time are committed together. Only the buckets of students
+    in the batch are written. If another writer commits in the meantime, the
+    batch starts again from that writer's state.
     """
-    for cutoff in cutoffs:
-        note = warehouse.note(table) if warehouse.exists(table) else None
+    waiting = list(cutoffs)
+    while waiting:
+        version, note = warehouse.current_version(table), warehouse.note(table)
         through = json.loads(note)["through_us"] if note else None
-        cut_us = int((cutoff - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
+        cut_us = int((waiting[0] - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
                      / dt.timedelta(microseconds=1))
         if through is not None and cut_us <= through:
+            waiting.pop(0)
             continue
         arrived = F.unix_micros("loaded_at")
         cond = arrived <= F.lit(cut_us)
         if through is not None:
             cond = cond & (arrived > F.lit(through))
         delta = mean_scores_delta(submissions.where(cond), enrolments)
-        state = warehouse.read(table) if warehouse.exists(table) else None
-        warehouse.replace(table, merge_mean_scores(state, delta),
-                          note=json.dumps({"through_us": cut_us}))
+        try:
+            warehouse.merge(table, delta, ["id_student"], merge_mean_scores,
+                            note=json.dumps({"through_us": cut_us}), after=version or 0)
+        except TableChanged:
+            continue
+        waiting.pop(0)
     if not warehouse.exists(table):
         warehouse.ensure_table(table, StructType.fromDDL(STATE_SCHEMA))
     return mean_scores_from_state(warehouse.read(table))
@@ -190,10 +198,17 @@ def upsert_latest(target: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 def enrolment_upsert(warehouse, batches: list[DataFrame],
                      table: str = "current_enrolments") -> DataFrame:
-    """Merge each batch into the keyed table in turn; return the table afterwards."""
+    """Merge each batch into the keyed table in turn; return the table afterwards.
+
+    Only the buckets of students in the batch are written.
+    """
     for batch in batches:
-        target = warehouse.read(table) if warehouse.exists(table) else None
-        warehouse.replace(table, upsert_latest(target, batch))
+        merged = None
+        while merged is None:
+            try:
+                merged = warehouse.merge(table, _complete(batch), ["id_student"], upsert_latest)
+            except TableChanged:  # the order of merges does not matter, so start from the newer table
+                continue
     return warehouse.read(table)
 
 

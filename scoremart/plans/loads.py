@@ -81,7 +81,7 @@ def load_through_handoff(spark: SparkSession, result: DataFrame, spec: MartSpec,
     export_csv(result.select(*spec.columns), handoff_dir)
     text_rows = read_csv_text(spark, handoff_dir, spec.columns)
     typed = to_table_layout(require_fields(text_rows, spec.required), spec)
-    warehouse.ensure_table(spec.table, spec.schema)
+    warehouse.ensure_table(spec.table, spec.schema, spec.max_length)
     warehouse.replace(spec.table, typed)
     return warehouse.read(spec.table)
 

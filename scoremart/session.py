@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from scoremart.sources.fs import full_uri
+
 WORK_DIR_KEY = "spark.scoremart.work.dir"
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -58,11 +60,14 @@ def work_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        # The session's warehouse location is shared storage on a cluster.
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
         if not warehouse:
             raise RuntimeError(
                 f"set {CHECKPOINT_KEY} (or {WORK_DIR_KEY}) to a folder on shared storage")
+        on_one_machine = spark.conf.get("spark.master", "local").startswith("local")
+        if not on_one_machine and full_uri(spark, warehouse).startswith("file:"):
+            raise RuntimeError(f"the warehouse folder {warehouse} is local to each machine of the cluster; "
+                               f"set {CHECKPOINT_KEY} (or {WORK_DIR_KEY}) to a folder on shared storage")
         root = warehouse.rstrip("/") + "/_scoremart_work"
     return root.rstrip("/")
 

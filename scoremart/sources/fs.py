@@ -9,14 +9,30 @@ remote Spark Connect session) the same calls go through pyarrow.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its filesystem, so that tasks go where Spark itself would.
+
+    A path without a scheme lies on the cluster's default filesystem. Only Spark knows that
+    one; a plain file call in a task would write to the executor's own disk.
+    """
+    if "://" in path or path.startswith("file:"):
+        return path
+    hfs, p = _hadoop(spark, path)
+    return str(hfs.makeQualified(p).toString()) if hfs is not None else f"file://{os.path.abspath(path)}"
+
+
 def arrow_filesystem(path: str):
     """(pyarrow filesystem, path inside it) for a local path or a URI."""
     from pyarrow import fs as pafs
+    for alias in ("s3a://", "s3n://"):  # Hadoop's names for what pyarrow calls s3
+        if path.startswith(alias):
+            path = "s3://" + path[len(alias):]
     if path.startswith("file:") and not path.startswith("file://"):
         path = "file://" + path[len("file:"):]
     if "://" not in path:
@@ -69,7 +85,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def touch(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears with its whole text at once; fails if it already exists.
 
-    The text goes to a hidden name beside ``path`` and is renamed into place.
+    The text goes to a hidden name beside ``path`` first. Of several writers that create the same
+    path, one succeeds: a rename in HDFS never replaces a file, and neither does a link to it on
+    a local or mounted disk. Object stores promise no such thing, so there a path needs a single
+    writer.
     """
     if exists(spark, path):
         raise FileExistsError(path)
@@ -83,15 +102,38 @@ def touch(spark: SparkSession, path: str, text: str) -> None:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        if not hfs.rename(from_path, p):
+        if hfs.getScheme() == "file":
+            try:
+                os.link(from_path.toUri().getPath(), p.toUri().getPath())
+            finally:
+                hfs.delete(from_path, False)
+        elif not hfs.rename(from_path, p):
+            hfs.delete(from_path, False)
             raise FileExistsError(path)
         return
+    from pyarrow import fs as pafs
     filesystem, inner = arrow_filesystem(path)
     hidden = arrow_filesystem(staged)[1]
     filesystem.create_dir(inner.rsplit("/", 1)[0], recursive=True)
     with filesystem.open_output_stream(hidden) as out:
         out.write(text.encode("utf-8"))
-    filesystem.move(hidden, inner)
+    if isinstance(filesystem, pafs.LocalFileSystem):
+        try:
+            os.link(hidden, inner)
+        finally:
+            os.remove(hidden)
+    else:
+        filesystem.move(hidden, inner)
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all it holds. Callers pass only folders that they made themselves."""
+    hfs, p = _hadoop(spark, path)
+    if hfs is not None:
+        hfs.delete(p, True)
+        return
+    filesystem, inner = arrow_filesystem(path)
+    filesystem.delete_dir(inner)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

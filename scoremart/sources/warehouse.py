@@ -1,95 +1,175 @@
-"""Warehouse tables with atomic full replacement.
-
-``ParquetWarehouse`` keeps each table as a folder of numbered Parquet
-snapshots under ``<root>/<table>/``. A replacement writes a complete new
-snapshot with Spark's parallel writer and then creates a one-file commit
-marker inside it; readers take the newest snapshot that has a marker. So a
-reader sees the old rows or the new rows, never a mix or an empty table, and
-a load that fails before its marker leaves the old rows current. Two writers
-racing for the same snapshot number cannot both succeed: the second write
-fails on the existing folder.
-
-``JdbcWarehouse`` does the same against a database: rows go in parallel to a
-staging table, then one transaction deletes the target's rows and inserts
-the staged ones.
+"""Warehouse tables with atomic replacement and merges by key.
+
+``ParquetWarehouse`` keeps each table under ``<root>/<table>/``. Rows lie in folders with
+names of their own, and a small version file (``v000000000007``) lists the folders that make
+up the table. A writer first writes all rows and then creates the next version file, which only
+one writer can do, so a reader sees the rows of one writer and never a mix, and a write that
+fails before leaves the earlier rows current.
+
+A merge by key keeps the table in buckets. Only the buckets that hold a changed key are written
+again; the new version goes on using the files of all others.
+
+``JdbcWarehouse`` replaces tables of a database: rows go in parallel to a staging table, then
+one transaction deletes the target's rows and inserts the staged ones.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoremart.sources import fs
 
-_SNAPSHOT = re.compile(r"^v(\d{12})$")
-COMMIT_MARKER = "_COMMITTED"
+_VERSION = re.compile(r"^v(\d{12})$")
+_BUCKET = "_bucket"
+
+
+class TableChanged(RuntimeError):
+    """Another writer committed a version after the one that a merge started from."""
 
 
 class ParquetWarehouse:
-    """Tables as committed Parquet snapshots under one root folder."""
+    """Tables as committed versions of Parquet folders under one root folder.
+
+    ``buckets`` is the number of parts of a table that is first written by ``merge``; about one
+    for each 256 MB of the table is a good number.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 32):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
+        self._made: dict[str, list[str]] = {}
 
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _versions(self, name: str) -> list[int]:
-        found = []
-        for entry in fs.list_names(self.spark, self._table_dir(name)):
-            m = _SNAPSHOT.match(entry)
-            if m:
-                found.append(int(m.group(1)))
-        return sorted(found)
-
-    def _snapshot_dir(self, name: str, version: int) -> str:
-        return f"{self._table_dir(name)}/v{version:012d}"
-
     def current_version(self, name: str) -> int | None:
-        """Newest committed snapshot number, or None if the table is missing."""
-        for version in reversed(self._versions(name)):
-            if fs.read_text(self.spark, f"{self._snapshot_dir(name, version)}/{COMMIT_MARKER}"):
-                return version
-        return None
+        """The newest version number, or None if the table is missing."""
+        found = [int(m.group(1)) for m in map(_VERSION.match, fs.list_names(self.spark, self._table_dir(name))) if m]
+        return max(found, default=None)
+
+    def _manifest(self, name: str, version: int | None) -> dict:
+        """What a version holds: schema, parts (folders by bucket), keys, buckets and note."""
+        if version is None:
+            raise LookupError(f"table {name!r} does not exist under {self.root}")
+        return json.loads(fs.read_text(self.spark, f"{self._table_dir(name)}/v{version:012d}"))
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
-    def ensure_table(self, name: str, schema: StructType) -> None:
-        """Create the table with no rows if it is missing; leave an existing one alone."""
+    def ensure_table(self, name: str, schema: StructType, max_length: dict[str, int] | None = None) -> None:
+        """Create the table with no rows if it is missing; leave an existing one alone.
+
+        ``max_length`` limits texts in warehouses whose columns have a length; Parquet has none.
+        """
         if not self.exists(name):
-            self.replace(name, self.spark.createDataFrame([], schema))
+            try:
+                self._commit(name, {"schema": schema.jsonValue(), "parts": {}}, after=None)
+            except TableChanged:
+                pass  # another writer has made it
+
+    def _write(self, name: str, df: DataFrame, bucket: Column | None = None) -> str:
+        """Write ``df`` to a new folder of the table, in a subfolder for each bucket if there are any."""
+        folder = f"rows-{uuid.uuid4().hex}"
+        self._made.setdefault(name, []).append(folder)
+        path = f"{self._table_dir(name)}/{folder}"
+        if bucket is None:
+            df.write.parquet(path)
+        else:  # adaptive execution splits large buckets and joins small ones
+            df.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(path)
+        return folder
+
+    def _commit(self, name: str, manifest: dict, after: int | None) -> int:
+        """Make ``manifest`` the version after ``after``; fails if there is one already."""
+        version = (after or 0) + 1
+        try:
+            fs.touch(self.spark, f"{self._table_dir(name)}/v{version:012d}", json.dumps(manifest))
+        except FileExistsError:
+            raise TableChanged(f"{name}: version {version} was committed by another writer") from None
+        return version
 
     def replace(self, name: str, df: DataFrame, note: str | None = None) -> int:
-        """Make ``df`` the table's rows in one atomic switch; return the snapshot number.
+        """Make ``df`` the table's rows in one atomic switch; return the version number.
 
-        ``note`` is stored in the commit marker (for example, how far an
-        incremental job has merged) and read back with ``note``.
+        Of two writers at a time, the later one wins with all of its rows. ``note`` is stored
+        with the version (for example, how far an incremental job has merged).
         """
-        versions = self._versions(name)
-        version = (versions[-1] + 1) if versions else 1
-        target = self._snapshot_dir(name, version)
-        df.write.mode("errorifexists").parquet(target)
-        fs.touch(self.spark, f"{target}/{COMMIT_MARKER}", note or uuid.uuid4().hex)
-        return version
+        manifest = {"schema": df.schema.jsonValue(), "parts": {"all": self._write(name, df)}, "note": note}
+        while True:
+            try:
+                return self._commit(name, manifest, after=self.current_version(name))
+            except TableChanged:
+                continue
+
+    def merge(self, name: str, changes: DataFrame, keys: list[str],
+              combine: Callable[[DataFrame | None, DataFrame], DataFrame],
+              note: str | None = None, after: int | None = None) -> int:
+        """Update the rows whose ``keys`` share a bucket with a row of ``changes``; return the version number.
+
+        ``combine(rows, changes)`` gets the rows now in those buckets (None in a new table) and
+        returns what they shall hold; it must not move a row to another key. Folders of other
+        buckets stay as they are. ``after`` is the version that the caller has read (default:
+        the current one); ``TableChanged`` is raised if another writer has gone on from it.
+        """
+        after = self.current_version(name) if after is None else after
+        old = self._manifest(name, after) if after else {"parts": {}}
+        bucketed = old.get("keys") == keys
+        n = old["buckets"] if bucketed else self.buckets
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(n)).cast("int")
+        staged = self._write(name, changes)
+        delta = self.spark.read.schema(changes.schema).parquet(f"{self._table_dir(name)}/{staged}")
+        hit = {str(r[0]) for r in delta.select(bucket).distinct().collect()} if bucketed else set(old["parts"])
+        rows = self._rows(name, old, hit) if after else None
+        merged = combine(rows, delta)
+        folder = self._write(name, merged, bucket)
+        parts = {b: path for b, path in old["parts"].items() if b not in hit}
+        for entry in fs.list_names(self.spark, f"{self._table_dir(name)}/{folder}"):
+            if entry.startswith(f"{_BUCKET}="):
+                parts[entry.split("=")[1]] = f"{folder}/{entry}"
+        self._remove(name, staged)
+        return self._commit(name, {"schema": merged.schema.jsonValue(), "parts": parts, "keys": keys,
+                                   "buckets": n, "note": note}, after)
+
+    def _rows(self, name: str, manifest: dict, buckets: set[str] | None = None) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"])
+        paths = [f"{self._table_dir(name)}/{path}" for b, path in manifest["parts"].items() if buckets is None or b in buckets]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def note(self, name: str) -> str | None:
-        """The note committed with the current snapshot, or None."""
+        """The note committed with the current version, or None."""
         version = self.current_version(name)
-        if version is None:
-            return None
-        return fs.read_text(self.spark, f"{self._snapshot_dir(name, version)}/{COMMIT_MARKER}")
+        return None if version is None else self._manifest(name, version).get("note")
 
     def read(self, name: str) -> DataFrame:
-        version = self.current_version(name)
-        if version is None:
-            raise LookupError(f"table {name!r} does not exist under {self.root}")
-        return self.spark.read.parquet(self._snapshot_dir(name, version))
+        return self._rows(name, self._manifest(name, self.current_version(name)))
+
+    def _remove(self, name: str, folder: str) -> None:
+        """Delete a folder of rows that this object has written."""
+        if folder.split("/")[0] not in self._made.get(name, []):
+            raise PermissionError(f"{folder} of {name} was not written by this warehouse object")
+        fs.delete(self.spark, f"{self._table_dir(name)}/{folder}")
+
+    def remove_old_rows(self, name: str) -> None:
+        """Delete what this object has written and the current version no longer uses.
+
+        Earlier versions can't be read afterwards. Folders that others wrote are left alone.
+        """
+        used = set(self._manifest(name, self.current_version(name))["parts"].values())
+        for folder in list(self._made.get(name, [])):
+            if not any(path.split("/")[0] == folder for path in used):
+                self._remove(name, folder)
+                self._made[name].remove(folder)
+                continue
+            for entry in fs.list_names(self.spark, f"{self._table_dir(name)}/{folder}"):
+                if entry.startswith(f"{_BUCKET}=") and f"{folder}/{entry}" not in used:
+                    self._remove(name, f"{folder}/{entry}")
 
     def count(self, name: str) -> int:
         return self.read(name).count()
@@ -139,8 +219,10 @@ class JdbcWarehouse:
         finally:
             conn.close()
 
-    def ensure_table(self, name: str, schema: StructType) -> None:
-        cols = ", ".join(f"{f.name} {self.ddl_types.get(f.name, _sql_type(f.dataType))}"
+    def ensure_table(self, name: str, schema: StructType, max_length: dict[str, int] | None = None) -> None:
+        """Create the table if it is missing, with texts as long as ``max_length`` says."""
+        limits = {c: f"VARCHAR({n})" for c, n in (max_length or {}).items()}
+        cols = ", ".join(f"{f.name} {self.ddl_types.get(f.name) or limits.get(f.name) or _sql_type(f.dataType)}"
                          for f in schema.fields)
         try:
             self._execute([f"CREATE TABLE {name} ({cols})"])
