@@ -132,8 +132,7 @@ def archive_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_load_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = archive_enrolments(spark, tables_dir)
-    text = rows.select(*[rows[c].cast("string").alias(c) for c in rows.columns])
+    text = archives.archive_enrolment_text(tables.bundles(spark, tables_dir))
     return loads.typed_load_rows(text, key_cols=["archive_path", "member"])
 
 

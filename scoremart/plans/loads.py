@@ -90,13 +90,13 @@ def typed_load_rows(text_rows: DataFrame, key_cols: list[str] | None = None) ->
     """Report how enrolment hand-off text rows would convert to the warehouse layout.
 
     Keeps rows with non-empty ``id_student`` text. ``id_student`` becomes a
-    64-bit integer when it is an optional sign and digits that fit; codes
+    64-bit integer when it is, apart from outer blanks, an optional sign and digits that fit; codes
     become '' when NULL. A row whose id does not convert, or whose code is
     longer than 10 characters, is reported as 'rejected' with a NULL id.
     """
     key_cols = key_cols or []
     kept = text_rows.where(F.col("id_student").isNotNull() & (F.col("id_student") != ""))
-    sid_text = F.col("id_student")
+    sid_text = F.trim("id_student")
     sid = F.when(sid_text.rlike(r"^[+-]?[0-9]+$"), sid_text.try_cast("bigint"))
     module = F.coalesce(F.col("code_module"), F.lit(""))
     pres = F.coalesce(F.col("code_presentation"), F.lit(""))

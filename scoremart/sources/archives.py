@@ -9,7 +9,6 @@ typing and column mapping are Spark expressions.
 
 from __future__ import annotations
 
-import csv
 import io
 import uuid
 import zipfile
@@ -20,7 +19,8 @@ from pyspark.sql import functions as F
 
 from scoremart.functions.text import base_name
 from scoremart.operators.joins import broadcast_if_few_rows
-from scoremart.sources.fs import arrow_filesystem
+from scoremart.sources.csv_handoff import split_fields
+from scoremart.sources.fs import arrow_filesystem, full_uri
 
 MEMBER_SCHEMA = "archive_path string, member string, size long"
 RECORD_SCHEMA = ("archive_path string, member string, line_no long, "
@@ -71,22 +71,20 @@ def landing_winners(csv_members: DataFrame) -> DataFrame:
             .select("file_name", "w.archive_path", "w.member", "w.size", "candidates"))
 
 
-def _writer(landing_dir: str):
+def _writer(landing_uri: str):
     def write_members(batches):
-        filesystem, root = arrow_filesystem(landing_dir)
+        filesystem, root = arrow_filesystem(landing_uri)
         filesystem.create_dir(root, recursive=True)
         for pdf in batches:
             out = []
-            for row in pdf.itertuples(index=False):
-                final = f"{root}/{row.file_name}"
-                staged = f"{root}/.{row.file_name}.{uuid.uuid4().hex}.part"
-                with zipfile.ZipFile(io.BytesIO(bytes(row.payload))) as archive, \
-                        archive.open(row.member) as source, \
-                        filesystem.open_output_stream(staged) as target:
-                    size = _copy(source, target)
-                filesystem.move(staged, final)
-                out.append((row.file_name, row.archive_path, row.member, size,
-                            row.candidates))
+            for path, payload, members in zip(pdf["archive_path"], pdf["payload"], pdf["members"]):
+                with zipfile.ZipFile(io.BytesIO(payload)) as archive:
+                    for row in members:
+                        staged = f"{root}/.{row['file_name']}.{uuid.uuid4().hex}.part"
+                        with archive.open(row["member"]) as source, filesystem.open_output_stream(staged) as target:
+                            size = _copy(source, target)
+                        filesystem.move(staged, f"{root}/{row['file_name']}")
+                        out.append((row["file_name"], path, row["member"], size, row["candidates"]))
             yield pd.DataFrame(out, columns=["file_name", "archive_path", "member", "size",
                                              "candidates"])
     return write_members
@@ -130,23 +128,21 @@ def write_members(winners: DataFrame, bundles: DataFrame, landing_dir: str) -> D
 
     ``winners`` has file_name, archive_path, member and candidates; the
     payloads come from ``bundles``. Nothing is written until the plan runs.
-    Winners are one row per base name; when they number at most
-    ``MAX_BROADCAST_WINNERS`` they are broadcast, so archive payloads are
-    never shuffled.
+    An archive's winners are gathered first, so its payload goes to a task
+    once, however many of its members are landed. Up to
+    ``MAX_BROADCAST_WINNERS`` archives with winners are broadcast, and then
+    no payload is shuffled.
     """
-    small = broadcast_if_few_rows(
-        winners.select("file_name", "archive_path", "member", "candidates"),
-        MAX_BROADCAST_WINNERS)
-    to_write = bundles.select("archive_path", "payload").join(small, "archive_path")
-    return to_write.mapInPandas(_writer(landing_dir), LANDED_SCHEMA)
+    return payloads_to_land(winners, bundles).mapInPandas(
+        _writer(full_uri(bundles.sparkSession, landing_dir)), LANDED_SCHEMA)
 
 
-def split_fields(line: str) -> list[str]:
-    """The fields of one CSV line; a quote that never closes reaches to the end of the line."""
-    if "\r" in line:  # the csv module takes it for a line end, so another character stands in
-        other = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in line)
-        return [f.replace(other, "\r") for f in split_fields(line.replace("\r", other))]
-    return next(csv.reader([line]), [])
+def payloads_to_land(winners: DataFrame, bundles: DataFrame) -> DataFrame:
+    """(archive_path, payload, members): one row per archive that has members to land."""
+    by_archive = winners.groupBy("archive_path").agg(
+        F.collect_list(F.struct("file_name", "member", "candidates")).alias("members"))
+    return bundles.select("archive_path", "payload").join(
+        broadcast_if_few_rows(by_archive, MAX_BROADCAST_WINNERS), "archive_path")
 
 
 def _records_of(path: str, member: str, stream, required: tuple[str, ...]):
@@ -155,7 +151,6 @@ def _records_of(path: str, member: str, stream, required: tuple[str, ...]):
     Each line is parsed by itself, whatever its length, and bytes that are not
     UTF-8 are replaced, so damage in one line never costs another line.
     """
-    csv.field_size_limit(2**31 - 1)
     lines = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="\n")
     header = [h.strip() for h in split_fields(next(lines, "").rstrip("\r\n"))]
     if not all(name in header for name in required):
@@ -207,14 +202,15 @@ SUBMISSION_COLUMNS = ("id_assessment", "id_student", "score")
 _DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
 
-def archive_enrolments(bundles: DataFrame) -> DataFrame:
-    """Typed enrolment rows from every ``studentInfo.csv`` member, columns found by header."""
+def archive_enrolment_text(bundles: DataFrame) -> DataFrame:
+    """The enrolment fields of every ``studentInfo.csv`` member as text, columns found by header."""
     records = member_records(bundles, "studentInfo.csv", ENROLMENT_COLUMNS)
-    return records.select(
-        "archive_path", "member",
-        field("id_student").try_cast("bigint").alias("id_student"),
-        field("code_module").alias("code_module"),
-        field("code_presentation").alias("code_presentation"))
+    return records.select("archive_path", "member", *[field(c).alias(c) for c in ENROLMENT_COLUMNS])
+
+
+def archive_enrolments(bundles: DataFrame) -> DataFrame:
+    """Typed enrolment rows from every ``studentInfo.csv`` member; an id that is no number is NULL."""
+    return archive_enrolment_text(bundles).withColumn("id_student", F.col("id_student").try_cast("bigint"))
 
 
 def parse_score(text: F.Column) -> tuple[F.Column, F.Column]:

@@ -10,6 +10,9 @@ quoted line breaks survive; each part file is still read by its own task.
 
 from __future__ import annotations
 
+import csv
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,24 +71,76 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     return df.select(*[F.col(f"`{c}`") for c in columns])
 
 
+def split_fields(line: str) -> list[str]:
+    """The fields of one CSV line; a quote that never closes reaches to the end of the line."""
+    if '"' not in line:
+        return line.split(",") if line else []
+    if "\r" in line:  # the csv module takes it for a line end, so another character stands in
+        other = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in line)
+        return [f.replace(other, "\r") for f in split_fields(line.replace("\r", other))]
+    csv.field_size_limit(2**31 - 1)
+    return next(csv.reader([line]), [])
+
+
+def _text(line: bytes) -> str:
+    return line.decode("utf-8", errors="replace").rstrip("\r")
+
+
+def _data_lines(batches):
+    """The fields of every line but each file's first; lines come in the order of the file."""
+    at = None
+    for pdf in batches:
+        fields = []
+        for place, line in zip(zip(pdf["file"], pdf["start"]), pdf["line"]):
+            if place == at or place[1]:
+                fields.append(split_fields(_text(line)))
+            at = place
+        yield pd.DataFrame({"fields": [f for f in fields if f]})
+
+
 def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed CSV files whose column order is not known; columns come from the header.
+    """Read a headed CSV file, or files with the same header, by column name; every value is text.
 
-    Every line is a row: a stray quote costs no other line, and large files are split among tasks.
+    Only ``\\n`` ends a line, and each line is parsed by itself: a stray quote, a bare carriage
+    return or a byte that is not UTF-8 costs no row. Large files are split among tasks. An
+    empty or missing field is NULL, and fields beyond the header's last column are ignored.
     """
-    return spark.read.options(**{**READ_OPTIONS, "mode": "PERMISSIVE", "multiLine": "false"}).csv(path)
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.col("value").cast("binary").alias("line"))
+    first = lines.where("start = 0").first()
+    header = [] if first is None else [h.strip() for h in split_fields(_text(bytes(first.line)).removeprefix("\ufeff"))]
+    places = {name: at for at, name in reversed(list(enumerate(header)))}
+    rows = lines.mapInPandas(_data_lines, "fields array<string>")
+    return rows.select(*[F.nullif(F.get("fields", F.lit(at)), F.lit("")).alias(name) for name, at in sorted(
+        places.items(), key=lambda place: place[1])])
+
+
+INTEGER, DECIMAL = r"\A[+-]?[0-9]+\z", r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def is_integer(value: F.Column) -> F.Column:
+    """Whether text is a whole number of at most 64 bits."""
+    return value.rlike(INTEGER) & value.try_cast("bigint").isNotNull()
 
 
-def csv_scan(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
-    """Read headed CSV files by header, inferring column types from the data.
+def csv_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headed CSV file by header with types told from all of its values.
 
-    Inference costs one extra pass over the files and settles on a type for
-    the whole column: a single '?' makes a numeric column text. Jobs that
-    know their columns read text with ``read_csv_by_header`` and convert
-    each column by name instead.
+    A column is int or bigint if all its values are whole numbers, double if all are numbers,
+    and else text, so a single '?' makes it text. This costs one more pass over the file; jobs that
+    know their columns read text with ``read_csv_by_header`` and convert each column by name.
     """
-    return (spark.read.options(**{**READ_OPTIONS, "mode": "PERMISSIVE"})
-            .option("inferSchema", str(infer_types).lower()).csv(path))
+    rows = read_csv_by_header(spark, path)
+    if not rows.columns:
+        return rows
+    value = lambda c: F.col(f"`{c}`")
+    found = rows.agg(*[x for c in rows.columns for x in (
+        F.count(value(c)), F.count_if(is_integer(value(c))), F.count_if(value(c).rlike(DECIMAL)),
+        F.max(F.abs(value(c).try_cast("decimal(20,0)"))))]).first()
+    types = ["string" if not n or number < n else "double" if whole < n else "int" if most < 2**31 else "bigint"
+             for n, whole, number, most in zip(found[::4], found[1::4], found[2::4], found[3::4])]
+    return rows.select(*[value(c).cast(t).alias(c) for c, t in zip(rows.columns, types)])
 
 
 def roundtrip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

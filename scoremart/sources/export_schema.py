@@ -6,26 +6,23 @@ column shows up here instead of as missing marks later.
 
 from __future__ import annotations
 
-import csv
 import io
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoremart.sources.archives import open_archives, split_fields
+from scoremart.sources.archives import open_archives
+from scoremart.sources.csv_handoff import DECIMAL, is_integer, split_fields
 
 EXPORT_FILES = ("studentInfo.csv", "studentAssessment.csv")
 BATCH_CHARS = 8 << 20
 
 _COLUMNS = ["archive_path", "member", "is_header", "fields"]
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _lines_of(file_names: tuple[str, ...]):
     def read(batches):
-        csv.field_size_limit(2**31 - 1)
         rows, chars = [], 0
         for path, archive in open_archives(batches):
             for info in archive.infolist():
@@ -56,14 +53,13 @@ def export_schema(bundles: DataFrame, file_names: tuple[str, ...] = EXPORT_FILES
     lines = bundles.select("archive_path", "payload").mapInPandas(
         _lines_of(file_names), "archive_path string, member string, is_header boolean, fields array<string>")
     value = F.nullif(F.col("value"), F.lit(""))
-    is_integer = value.rlike(_INTEGER) & value.try_cast("bigint").isNotNull()
     counted = (lines.select("archive_path", "member", "is_header", F.posexplode("fields").alias("at", "value"))
                .groupBy("archive_path", "member", "at")
                .agg(F.max(F.when(F.col("is_header"), F.col("value"))).alias("column_name"),
                     F.count_if(~F.col("is_header")).alias("lines"),
                     F.count(F.when(~F.col("is_header"), value)).alias("values"),
-                    F.count_if(~F.col("is_header") & is_integer).alias("integers"),
-                    F.count_if(~F.col("is_header") & value.rlike(_DECIMAL)).alias("decimals"))
+                    F.count_if(~F.col("is_header") & is_integer(value)).alias("integers"),
+                    F.count_if(~F.col("is_header") & value.rlike(DECIMAL)).alias("decimals"))
                # Every line has a first field.
                .withColumn("data_lines", F.max("lines").over(Window.partitionBy("archive_path", "member")))
                .where("column_name is not null"))
