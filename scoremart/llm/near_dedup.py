@@ -28,9 +28,12 @@ WIDTH = 5
 BANDS, ROWS = 12, 4
 COUNTERS, CHUNK = 1 << 20, 1 << 14
 RARITY = 0.1
-BLOCK = 1024  # texts of a band that meet as many others in one group
-CLOSEST = 3  # partners of a text in a block that are compared first; later rounds take eight times as many each
-LIKELY = 0.62  # share of equal samples from which a candidate is compared in full
+LEADERS = 256  # texts of a band that others are compared with first
+LIKELY = 0.62  # share of equal samples from which a text follows a leader
+BLOCK, BLOCK_BYTES = 1024, 4 << 20  # texts of a band that meet as many others in one group
+FEATURES = 2048  # columns of the matrices in which texts are compared
+ROUNDING = 1e-5  # similarities this close to the threshold are worked out again from exact weights
+FEW_ROWS = 200_000  # rows of under 100 bytes that are broadcast at most
 
 
 def _texts(columns: Iterator[pa.Array]) -> Iterator[Iterator[np.ndarray]]:
@@ -155,8 +158,8 @@ def sign(text: Column, rarity) -> Column:
 def _lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give each row, sorted by band, the first earlier row of its band that looks like it.
 
-    Rows without one lead others; only they and rows that already had a leader go on
-    unchanged. Memory holds the leaders of one band.
+    Rows without one lead others. Memory holds up to ``LEADERS`` leaders of one band; whom they
+    do not attract is compared with the whole band later.
     """
     at, leaders, samples = None, [], []
     for batch in batches:
@@ -179,8 +182,9 @@ def _lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if alike.max() >= LIKELY:
                     chosen[i] = leaders[int(alike.argmax())]
                     continue
-            leaders.append(nodes[i])
-            samples.append(mine)
+            if len(leaders) < LEADERS:
+                leaders.append(nodes[i])
+                samples.append(mine)
         kept = pa.array([s if c is None else None for s, c in zip(batch["sample"].to_pylist(), chosen)], pa.binary())
         yield pa.RecordBatch.from_arrays(
             [batch["band"], batch["node"], kept, pa.array(chosen, pa.int64())],
@@ -190,74 +194,125 @@ def _lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def candidates(nodes: DataFrame) -> DataFrame:
     """Distinct (leader, node) pairs that share a band and most samples.
 
-    Large groups first find leaders within each task, so that only those, and short rows
-    for the pairs found, meet in the task that owns the band.
+    Texts first find leaders within each task. Only those who lead go to the task that owns
+    the band, so it does not get all texts of a large group.
     """
     schema = "band bigint, node bigint, sample binary, leader bigint"
     rows = nodes.select(F.explode("bands").alias("band"), "node", "sample", F.lit(None).cast("long").alias("leader"))
-    for spread in (False, True):
-        if spread:
-            rows = rows.repartition("band")
-        rows = rows.sortWithinPartitions("band", "node").mapInArrow(_lead, schema)
-    return rows.where("leader is not null").select("leader", "node").distinct()
+    led = stored(rows.sortWithinPartitions("band", "node").mapInArrow(_lead, schema), "leaders")
+    again = (led.where("leader is null").repartition("band").sortWithinPartitions("band", "node").mapInArrow(_lead, schema))
+    return led.union(again).where("leader is not null").select("leader", "node").distinct()
 
 
 def _shared(rows: DataFrame) -> DataFrame:
-    """Stored ``rows`` (band, node, sample, component) of the bands in which several components meet."""
+    """Stored ``rows`` (band, node, size, component) of the bands in which several components meet."""
     mixed = (rows.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("band"))
-    return stored(rows.join(broadcast_if_few_rows(stored(mixed, "bands"), 1_000_000), "band", "left_semi"), "shared-bands")
+    return stored(rows.join(broadcast_if_few_rows(stored(mixed, "bands"), FEW_ROWS), "band", "left_semi"), "shared-bands")
 
 
-def _closest(most: int):
-    """Function for mapInArrow: for each asking text of a block, its ``most`` likeliest partners in other components.
+def _occurrences(found: list[np.ndarray], rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The owner, name and weight of each shingle's first, second, ... occurrence in each text.
 
-    ``more`` tells that the text has further ones.
+    The weights of a shingle's occurrences add up to its weight in the text, so what two texts
+    have in common is the weight of the occurrences that both have.
     """
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch["texts"].flatten()
-            node, component, sample, asks = (texts.field(i) for i in range(4))
-            node, component, asks = (x.to_numpy(zero_copy_only=False) for x in (node, component, asks))
-            samples = np.frombuffer(b"".join(sample.to_pylist()), np.uint8).reshape(len(node), -1)
-            ends, out = np.cumsum([0, *batch["texts"].value_lengths().to_pylist()]), []
-            for a, b in zip(ends[:-1], ends[1:]):
-                asking = asks[a:b]
-                others, names, parts = samples[a:b][~asking], node[a:b][~asking], component[a:b][~asking]
-                for i in a + np.flatnonzero(asking):
-                    alike = (others == samples[i]).mean(1)
-                    likely = np.flatnonzero((alike >= LIKELY) & (parts != component[i]))
-                    top = likely[np.argsort(-alike[likely], kind="stable")[:most]]
-                    out += [(min(node[i], n), max(node[i], n), len(likely) > most) for n in names[top]]
-            columns = list(zip(*out)) or [(), (), ()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.bool_()))],
-                names=["leader", "node", "more"])
-    return pairs
+    owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
+    shingle = np.concatenate([np.sort(f) for f in found])
+    new = np.ones(len(owner), bool)
+    new[1:] = (shingle[1:] != shingle[:-1]) | (owner[1:] != owner[:-1])
+    starts = np.flatnonzero(new)
+    number = np.arange(len(owner)) - np.repeat(starts, np.diff([*starts, len(owner)]))
+    weight = np.where(new, 1.0, np.log1p(1 / np.maximum(number, 1))) * rarity[(shingle >> np.uint64(44)).astype(np.int64)]
+    return owner, mix(shingle + number.astype(np.uint64)), weight
+
+
+def links_between(found: list[np.ndarray], components: np.ndarray, rarity: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Pairs of texts of at least ``threshold`` that join all ``components`` that such pairs can join.
+
+    Every text is compared with those of all other components, in products of matrices with a
+    column for each occurrence that several texts have. A link is left out if earlier ones join
+    its components already, so there are fewer links than texts.
+    """
+    owner, name, weight = _occurrences(found, rarity)
+    n, total = len(found), np.bincount(owner, weight, len(found))
+    _, column, times = np.unique(name, return_inverse=True, return_counts=True)
+    common = times[column] > 1
+    owner, weight = owner[common], np.sqrt(weight[common])
+    _, column = np.unique(column[common], return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    owner, weight, column = owner[order], weight[order], column[order]
+    both = np.zeros((n, n))
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, FEATURES):
+        a, b = np.searchsorted(column, [first, first + FEATURES])
+        part = np.zeros((n, min(FEATURES, int(column[-1]) + 1 - first)), np.float32)
+        part[owner[a:b], column[a:b] - first] = weight[a:b]
+        both += part @ part.T
+    alike = both / np.maximum(total[:, None] + total - both, 1e-9)
+    linked = (alike >= threshold - ROUNDING) & (components[:, None] != components)
+    out, joined = [], components.copy()
+    for i in np.flatnonzero(linked.any(1)):
+        partners = np.flatnonzero(linked[i])
+        for j in partners[np.argsort(-alike[i, partners], kind="stable")]:
+            if joined[i] != joined[j] and (alike[i, j] >= threshold + ROUNDING or weighted_jaccard(
+                    weigh(found[i], rarity), weigh(found[j], rarity)) >= threshold):
+                out.append((int(i), int(j)))
+                joined[joined == joined[j]] = joined[i]
+    return out
+
+
+def _meetings(rows: DataFrame) -> DataFrame:
+    """(band, a, b, node, component): groups in which all texts of different components meet.
+
+    ``rows`` are those of ``_shared``. In each band, the texts outside its largest component have
+    to meet all others. Both sides are dealt into blocks of bounded size, and every two blocks
+    meet in a group of their own, so no task grows with the band.
+    """
+    blocks = lambda n, size: F.ceil(F.greatest(F.col(n) / BLOCK, F.col(size) / BLOCK_BYTES)).cast("int")
+    bands = (rows.groupBy("band", "component").agg(F.count("*").alias("n"), F.sum("size").alias("size")).groupBy("band")
+             .agg(F.max(F.struct("n", "component", "size")).alias("most"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+             .select("band", F.col("most.component").alias("largest"), blocks("n", "size").alias("blocks"), "n", "size",
+                     (F.col("n") - F.col("most.n")).alias("asking"), (F.col("size") - F.col("most.size")).alias("asking_size"))
+             .withColumn("asking_blocks", F.when(F.col("blocks") > 1, blocks("asking", "asking_size")).otherwise(1)))
+    dealt = rows.join(broadcast_if_few_rows(stored(bands.select("band", "largest", "blocks", "asking_blocks"), "bands"), FEW_ROWS), "band")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    asking = dealt.where("component <> largest and blocks > 1").select(
+        "band", F.pmod(F.xxhash64("node", F.lit(1)), "asking_blocks").cast("int").alias("a"), every("blocks").alias("b"), "node", "component")
+    return dealt.select("band", every("asking_blocks").alias("a"), F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("b"),
+                        "node", "component").union(asking)
 
 
-def further_candidates(rows: DataFrame, most: int) -> DataFrame:
-    """Distinct pairs (leader, node) of different components that share a band and most samples.
+def further_links(rows: DataFrame, nodes: DataFrame, docs: DataFrame, rarity, threshold: float) -> DataFrame:
+    """Stored (a, b): links between texts of different components that share a band, enough to join them.
 
-    ``rows`` are those of ``_shared``. In each band, the texts outside its largest component ask
-    all others. Both sides are dealt into blocks, and every two blocks meet in a group of their
-    own, so no task grows with the band. ``more`` tells that a text of the pair has over ``most``
-    partners in a block.
+    Whole texts are compared in the task in which they meet, so no list of pairs is ever made.
     """
-    bands = (rows.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band")
-             .agg(F.max(F.struct("n", "component"))["component"].alias("largest"),
-                  F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"),
-                  F.ceil((F.sum("n") - F.max("n")) / BLOCK).cast("int").alias("asking_blocks")))
-    dealt = rows.join(broadcast_if_few_rows(stored(bands, "bands"), 1_000_000), "band")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    text = lambda asks: F.struct("node", "component", "sample", F.lit(asks).alias("asks")).alias("text")
-    asking = dealt.where("component <> largest").select(
-        "band", F.pmod(F.xxhash64("node", F.lit(1)), "asking_blocks").cast("int").alias("a"), every("blocks").alias("b"), text(True))
-    asked = dealt.select(
-        "band", every("asking_blocks").alias("a"), F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("b"), text(False))
-    met = asking.union(asked).groupBy("band", "a", "b").agg(F.collect_list("text").alias("texts"))
-    return (met.select("texts").mapInArrow(_closest(most), "leader bigint, node bigint, more boolean")
-            .groupBy("leader", "node").agg(F.max("more").alias("more")))
+    needed = stored(_meetings(rows).join(nodes.select("node", "id", "mark"), "node"), "texts-needed")
+    texts = docs.select("id", "mark", "text").join(broadcast_if_few_rows(needed, FEW_ROWS), ["id", "mark"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, at, held = WordHasher(), None, []
+
+        def links() -> pa.RecordBatch:
+            nodes, components = (np.array([h[k] for h in held], np.int64) for k in (0, 1))
+            found = links_between([h[2] for h in held], components, rarity.value, threshold) if len(set(components)) > 1 else []
+            pairs = nodes[np.array(found, np.int64).reshape(-1, 2)]
+            return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+        for batch in batches:
+            words, ends = hasher(batch["text"])
+            groups = zip(*(batch[c].to_pylist() for c in ("band", "a", "b")))
+            for i, (group, node, component) in enumerate(zip(groups, batch["node"].to_pylist(), batch["component"].to_pylist())):
+                if group != at and held:
+                    yield links()
+                    held = []
+                at = group
+                held.append((node, component, shingles(words[ends[i]:ends[i + 1]], WIDTH)))
+        if held:
+            yield links()
+
+    met = texts.select("band", "a", "b", "node", "component", "text").repartition("band", "a", "b").sortWithinPartitions("band", "a", "b")
+    return stored(met.mapInArrow(compare, "a bigint, b bigint"), "links-found")
 
 
 def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, rarity, threshold: float) -> DataFrame:
@@ -271,7 +326,7 @@ def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, rarity, threshol
     leaders = groups.select("leader", F.col("leader").alias("node"),
                             F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"))
     needed = stored(members.union(leaders).join(nodes.select("node", "id", "mark"), "node"), "texts-needed")
-    texts = docs.select("id", "mark", "text").join(broadcast_if_few_rows(needed, 1_000_000), ["id", "mark"])
+    texts = docs.select("id", "mark", "text").join(broadcast_if_few_rows(needed, FEW_ROWS), ["id", "mark"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, at, first = WordHasher(), None, None
@@ -296,12 +351,6 @@ def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, rarity, threshol
         compare, "leader bigint, node bigint, linked boolean"), "links-found")
 
 
-def _components(checked: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """(node, component) by the linked pairs in ``checked`` and the components ``known`` before."""
-    links = checked.where("linked").select(F.col("leader").alias("a"), F.col("node").alias("b"))
-    return connected_components(links if known is None else links.union(known))
-
-
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     """``rows`` with the component of their node, which is the node itself if it has no link."""
     return (rows.drop("component").join(components, "node", "left")
@@ -323,28 +372,20 @@ def _classes(docs: DataFrame, threshold: float) -> DataFrame:
     ident = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     rows = docs.select(F.coalesce("text", F.lit("")).alias("text"), _mark().alias("mark"), ident.alias("id"), "doc_id")
     rarity = spark.sparkContext.broadcast(rarity_table(docs))
-    signed = rows.select("mark", "id", "doc_id", sign(F.col("text"), rarity).alias("s"))
+    signed = rows.select("mark", "id", "doc_id", F.octet_length("text").alias("size"), sign(F.col("text"), rarity).alias("s"))
     nodes = stored(
         signed.groupBy("mark").agg(F.min("id").alias("id"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"),
-                                   F.first("s.bands").alias("bands"), F.first("s.sample").alias("sample"))
+                                   F.first("size").alias("size"), F.first("s.bands").alias("bands"), F.first("s.sample").alias("sample"))
         .withColumn("node", F.monotonically_increasing_id()), "signatures")
     signed = nodes.where("bands is not null")
     checked = verify(stored(candidates(signed), "candidates"), nodes, rows, rarity, threshold)
-    components = _components(checked)
-    shared = _shared(_with_component(signed.select("node", "bands", "sample"), components).select(
-        F.explode("bands").alias("band"), "node", "sample", "component"))
-    most, more = CLOSEST, True
-    while more:
-        found = stored(further_candidates(shared, most), "candidates")
-        more = not found.where("more").isEmpty()
-        pairs = stored(found.select("leader", "node").join(checked, ["leader", "node"], "left_anti"), "candidates")
-        if not pairs.isEmpty():
-            compared = verify(pairs, nodes, rows, rarity, threshold)
-            checked = checked.union(compared)
-            if not compared.where("linked").isEmpty():
-                components = _components(compared, components)
-                shared = _shared(_with_component(shared, components)) if more else shared
-        most *= 8
+    links = checked.where("linked").select(F.col("leader").alias("a"), F.col("node").alias("b"))
+    components = connected_components(links)
+    shared = _shared(_with_component(signed.select("node", "bands", "size"), components).select(
+        F.explode("bands").alias("band"), "node", "size", "component"))
+    further = further_links(shared, nodes, rows, rarity, threshold)
+    if not further.isEmpty():
+        components = connected_components(further.union(components))
     classed = _with_component(nodes, components)
     classes = classed.groupBy("component").agg(
         F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"),
@@ -359,9 +400,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Texts belong to one class if equal (null equals empty) or joined by a chain of links of
     at least ``threshold``. class_id is the smallest doc_id of the class, null if it has none.
     A text of fewer than five words is one shingle, so only white space may differ.
-    In each band, texts are first compared with its leader, which joins most of a class at little
-    cost. Then texts of different components that still share a band are compared, the likeliest
-    first, until no likely pair between two components is left.
+    In each band, texts are first compared with a leader, which joins most of a class at little
+    cost. Then all texts of different components that still share a band are compared.
     """
     named, docs = _classes(docs, threshold).drop("first"), docs.drop("class_id", "class_size")
     joined, = unused(docs, "mark")

@@ -73,7 +73,10 @@ def test_copies_and_near_copies_share_a_class(docs):
     assert near[1] == near[2] == near[3] == 1 and near[7] == 7 and near[6] == 6
 
 
-def test_every_link_of_a_large_group_counts(spark):
+@pytest.mark.parametrize("block, leaders", [(1024, 256), (20, 1)])
+def test_every_link_of_a_large_group_counts(spark, monkeypatch, block, leaders):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)  # the smaller one deals a band into many groups
+    monkeypatch.setattr(near_dedup, "LEADERS", leaders)
     # Made-up edits of one text, most pairs of which are just too different to be linked.
     rng = random.Random(2)
     base, texts = [f"w{rng.randrange(10**6)}" for _ in range(200)], []
@@ -82,6 +85,7 @@ def test_every_link_of_a_large_group_counts(spark):
         for at in rng.sample(range(200), 3):
             words[at] = f"x{rng.randrange(10**6)}"
         texts.append(" ".join(words))
+    texts += [" ".join(base[:60] * k) for k in (3, 4, 5, 9)]  # passages repeated within a text
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rarity = near_dedup.rarity_table(rows)
     weighed = [near_dedup.weigh(found, rarity) for found in next(near_dedup._texts(iter([pa.array(texts)])))]
