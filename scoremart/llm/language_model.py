@@ -8,7 +8,6 @@ every text has a proper probability, whatever words it holds.
 
 from __future__ import annotations
 
-import copy
 import itertools
 from collections.abc import Iterator
 
@@ -17,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoremart.llm.storage import stored
+from scoremart.llm.storage import shipped, stored
 from scoremart.llm.words import WordHasher, slices
 
 END = 0x5EED  # stands for the end of a text among the words' hashes
 CLASSES, MEMBERS = 32, 64
 KNOWN = CLASSES * MEMBERS  # the class after the last one holds all other words
 TABLE_ROWS = 1 << 18
-STREAM = 1_000_000  # words that a task trains on at a time
+STREAM = 1_000_000  # words that a task trains on, more or less
 LOG10 = float(np.log(10))
 
 
@@ -142,17 +141,21 @@ class RecurrentModel:
             grads: dict[str, np.ndarray] = {}
             _, back = self.log_probs(np.concatenate(states), data[:, at + 1:at + window + 1].T.ravel(), grads)
             grads["input"], grads["state"] = np.zeros_like(self.params["input"]), np.zeros_like(self.params["state"])
-            carried = np.zeros_like(h)
+            carried, by_input = np.zeros_like(h), np.empty((window * streams, 3 * n), np.float32)
             for t in reversed(range(window)):
                 words, before, keep, reset, new, inner = trace[t]
                 g = back[t * streams:(t + 1) * streams] + carried
                 g_new = g * (1 - keep) * (1 - new * new)
                 g_keep = g * (before - new) * keep * (1 - keep)
                 g_reset = g_new * inner * reset * (1 - reset)
-                np.add.at(grads["input"], words, np.concatenate([g_keep, g_reset, g_new], 1))
+                np.concatenate([g_keep, g_reset, g_new], 1, out=by_input[t * streams:(t + 1) * streams])
                 g_state = np.concatenate([g_keep, g_reset, g_new * reset], 1)
                 grads["state"] += before.T @ g_state
                 carried = (g * keep + g_state @ self.params["state"].T) * (words != self.end)[:, None]
+            seen = np.concatenate([words for words, *_ in trace])
+            order = np.argsort(seen, kind="stable")
+            distinct, firsts = np.unique(seen[order], return_index=True)
+            grads["input"][distinct] = np.add.reduceat(by_input[order], firsts)
             at += window
             pace = rate * min(1.0, 2 - 2 * step / steps)
             for k, g in grads.items():
@@ -162,7 +165,7 @@ class RecurrentModel:
                 second += 0.01 * (g * g - second)
                 self.params[k] -= pace * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-7)
 
-    def train_once(self, stream: np.ndarray, rate: float, streams: int = 128, window: int = 16, least: int = 150) -> None:
+    def train_once(self, stream: np.ndarray, rate: float, streams: int = 256, window: int = 16, least: int = 150) -> None:
         """Train on the whole of ``stream``, again and again if that takes fewer than ``least`` steps."""
         steps = max(1, -(-len(stream) // (streams * window)))
         # The start is repeated to fill the last window, so no word is left out.
@@ -211,10 +214,11 @@ def _average(learned: DataFrame, size: int) -> np.ndarray:
     return total[:size] / total[size] if len(total) and total[size] else np.zeros(0)
 
 
-def train_model(docs: DataFrame, words: np.ndarray, counts: np.ndarray, rounds: int = 4) -> tuple[RecurrentModel, np.ndarray]:
-    """A model and the number of each word in ``words`` for it, trained on all of ``docs``.
+def train_model(docs: DataFrame, words: np.ndarray, counts: np.ndarray, total: int,
+                rounds: int = 4) -> tuple[RecurrentModel, np.ndarray]:
+    """A model and the number of each word in ``words`` for it, trained on all of ``docs``, which have ``total`` tokens.
 
-    In each round, every task trains a copy of the model on its share of the documents, and the
+    In each round, every task trains a copy of the model on about ``STREAM`` tokens, and the
     copies' parameters are averaged. A small corpus is gone through several times.
     """
     numbers = np.full(len(words) + 1, KNOWN)
@@ -238,18 +242,18 @@ def train_model(docs: DataFrame, words: np.ndarray, counts: np.ndarray, rounds:
                 at += len(part)
 
     numbered = stored(docs.select("text").mapInArrow(number, "round int, words binary"), "numbered-words")
-    size = sum(v.size for v in model.params.values())
+    size, n_tasks = sum(v.size for v in model.params.values()), max(1, round(total / rounds / STREAM))
     for now in range(rounds):
-        current = docs.sparkSession.sparkContext.broadcast(model)
+        current = shipped(docs.sparkSession, model)
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            mine, seen, held, waiting = copy.deepcopy(current.value), 0, [], 0
+            mine, seen, held, waiting = current(), 0, [], 0
             for batch in itertools.chain(batches, [None]):
                 for text in batch["words"].to_pylist() if batch else [None]:
                     if text is not None:
                         held.append(text)
                         waiting += len(text) // 2
-                    if waiting >= STREAM or text is None and waiting:
+                    if waiting >= 2 * STREAM or text is None and waiting:
                         mine.train_once(np.frombuffer(b"".join(held), np.uint16).astype(np.int64), 0.01 / (1 + now))
                         seen, held, waiting = seen + waiting, [], 0
             if seen:
@@ -258,7 +262,7 @@ def train_model(docs: DataFrame, words: np.ndarray, counts: np.ndarray, rounds:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(range(64), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())], names=["part", "sums"])
 
-        mean = _average(numbered.where(F.col("round") == now).select("words").mapInArrow(learn, "part int, sums binary"), size)
+        mean = _average(numbered.where(F.col("round") == now).select("words").repartition(n_tasks).mapInArrow(learn, "part int, sums binary"), size)
         if len(mean):
             ends = np.cumsum([v.size for v in model.params.values()])[:-1]
             model.params = {k: x.reshape(v.shape).astype(np.float32)
@@ -273,7 +277,9 @@ def _find(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """``docs`` with n_tokens, n_known, train_tokens, base_score and score; they replace such columns.
+    """The columns of ``docs`` but its text, with n_tokens, n_known, train_tokens, base_score and score.
+
+    The new columns replace any of those names.
 
     Tokens are words in lower case (A-Z) and one end; null text counts as empty. base_score is
     the text's log10-probability by smoothed counts of the ``training`` documents, n_known its
@@ -282,15 +288,15 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     counts = count_words(training)
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     words, times = frequent_words(counts)
-    model, numbers = train_model(training, words, times)
+    model, numbers = train_model(training, words, times, total)
     common = numbers[:-1] < KNOWN
     # Counts left for the words outside the network's vocabulary, with room for one never seen.
     rest = total - int(times[common].sum()) + 0.5 * (distinct - int(common.sum()) + 1)
-    table = docs.sparkSession.sparkContext.broadcast((words, np.log10(times + 0.5), numbers, model))
+    table = shipped(docs.sparkSession, (words, np.log10(times + 0.5), numbers, model))
 
     @F.arrow_udf("struct<n:bigint,known:bigint,logs:double,net:double,rare:bigint,rare_logs:double,others:array<bigint>>")
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words, logs, numbers, model = table.value
+        words, logs, numbers, model = table()
         logs, hasher = np.append(logs, 0.0), WordHasher(fold_case=True)
         for column in columns:
             parts = [_tokens(part, hasher) for part in slices(column)]
@@ -310,7 +316,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     results = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     kept = [c for c in docs.columns if c.lower() not in results]
-    scored = stored(docs.select(F.struct(*(docs[c] for c in kept if c.lower() != "text")).alias("row"),
+    scored = stored(docs.select(F.struct(F.lit(0), *(docs[c] for c in kept if c.lower() != "text")).alias("row"),
                                 score(F.col("text")).alias("s"))
                     .withColumn("at", F.monotonically_increasing_id()), "scores")
     # Words too rare for the table get their exact counts by a join.
