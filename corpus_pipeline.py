@@ -33,10 +33,13 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents in mixed order, those of underweighted sources up to twice, none left out."""
+    """The documents in mixed order, those of underweighted sources up to twice, none left out.
+
+    As every source stays whole, one above its target keeps more than its weight;
+    ``mixing.source_shares`` tells how much.
+    """
     size = F.regexp_count("text", F.lit(WORD_PATTERN))
-    planned = mixing.plan_mixture(docs, size, mixing.cycled_weights(), least=1.0)
-    return mixing.draw_mixture(planned).select(*docs.columns)
+    return mixing.mix(docs, size, mixing.cycled_weights(), least=1.0)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
