@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from scoremart import tables
 from scoremart.operators import (
-    attempts, catalog, cohorts, deadlines, distributions, marts, models, progression, quality, rasch,
+    attainment, attempts, catalog, cohorts, deadlines, distributions, marts, models, progression, quality, rasch,
+)
+from scoremart.plans import (
+    changes, erasure, incremental, loads, mart_history, refresh, release, repairs, student_history as periods,
 )
-from scoremart.plans import changes, erasure, incremental, loads, refresh, release
 from scoremart.schemas import ASSESSMENT_DIFFICULTY, MEAN_SCORES, PASS_RATES
 from scoremart.session import fresh_dir
 from scoremart.sources import archives, csv_handoff, export_schema
@@ -498,3 +500,29 @@ def research_release(spark: SparkSession, tables_dir: str, secret: bytes | None
         spark, cohorts.latest_enrolments(_enrs(spark, tables_dir)), _subs(spark, tables_dir),
         tables.assessments(spark, tables_dir), tables.courses(spark, tables_dir),
         secret or secrets.token_bytes(32), fresh_dir(spark, "research-release"), fresh_dir(spark, "release-private"))
+
+
+def attainment_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Success of each age band and region against what their presentations lead one to expect."""
+    return attainment.attainment_gaps(cohorts.latest_enrolments(_enrs(spark, tables_dir)))
+
+
+def student_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of unchanged region and age band per student, with the submissions made in each."""
+    warehouse = ParquetWarehouse(spark, f"{fresh_dir(spark, 'student-history')}/warehouse")
+    return periods.build_student_history(_enrs(spark, tables_dir), _subs(spark, tables_dir), warehouse)
+
+
+def monthly_mart_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and changed rows of the three marts as of the start of every month."""
+    root = fresh_dir(spark, "mart-history")
+    return mart_history.backfill_marts(spark, _subs(spark, tables_dir), _enrs(spark, tables_dir),
+                                       ParquetWarehouse(spark, f"{root}/warehouse"), f"{root}/student-sums")
+
+
+def repair_enrolments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrolments with their repaired module and presentation codes."""
+    root = fresh_dir(spark, "enrolment-repair")
+    return repairs.repair_enrolments(
+        spark, _enrs(spark, tables_dir), tables.courses(spark, tables_dir), tables.assessments(spark, tables_dir),
+        _subs(spark, tables_dir), ParquetWarehouse(spark, f"{root}/warehouse"), f"{root}/judged")

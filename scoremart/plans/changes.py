@@ -17,6 +17,15 @@ def _differ(name: str, is_double: bool) -> Column:
     return ~(a.eqNullSafe(b) | F.coalesce(near, F.lit(False)))
 
 
+def values_differ(table: DataFrame, values: list[str]) -> Column:
+    """Whether the structs ``earlier`` and ``later`` differ in one of the columns ``values`` of ``table``."""
+    doubles = {f.name for f in table.schema if isinstance(f.dataType, DoubleType)}
+    differs = F.lit(False)
+    for name in values:
+        differs = differs | _differ(name, name in doubles)
+    return differs
+
+
 def compare_rows(earlier: DataFrame, later: DataFrame, key: list[str]) -> DataFrame:
     """One row per key of either table: the key, ``earlier`` and ``later`` values, and the ``kind`` of change.
 
@@ -24,14 +33,11 @@ def compare_rows(earlier: DataFrame, later: DataFrame, key: list[str]) -> DataFr
     billionth, since sums may be added up in another order.
     """
     values = [c for c in later.columns if c not in key]
-    doubles = {f.name for f in later.schema if isinstance(f.dataType, DoubleType)}
     side = lambda df, is_later: df.select(*key, F.struct(*values).alias("row"), F.lit(is_later).alias("is_later"))
     matched = side(earlier, False).union(side(later, True)).groupBy(*key).agg(
         F.max(F.when(~F.col("is_later"), F.col("row"))).alias("earlier"),
         F.max(F.when(F.col("is_later"), F.col("row"))).alias("later"))
-    differs = F.lit(False)
-    for name in values:
-        differs = differs | _differ(name, name in doubles)
+    differs = values_differ(later, values)
     return matched.withColumn("kind", F.when(F.col("earlier").isNull(), "added").when(F.col("later").isNull(), "removed")
                               .when(differs, "changed").otherwise("unchanged"))
 

@@ -108,6 +108,26 @@ class ParquetWarehouse:
             except TableChanged:
                 continue
 
+    def replace_parts(self, name: str, df: DataFrame, part: Column, values: list[str]) -> int:
+        """Make ``df`` all that the table holds in the parts ``values``, and leave its other parts alone.
+
+        ``part`` gives a row's part as text; a table is always written with the same one. Of two
+        writers at a time, the later one wins in the parts that both replace, with all of its rows.
+        """
+        folder = self._write(name, df, part)
+        written = {entry.split("=")[1]: f"{folder}/{entry}"
+                   for entry in fs.list_names(self.spark, f"{self._table_dir(name)}/{folder}") if entry.startswith(f"{_BUCKET}=")}
+        if not written.keys() <= set(values):
+            raise ValueError(f"{name}: rows lie outside the parts to replace")
+        while True:
+            after = self.current_version(name)
+            parts = self._manifest(name, after)["parts"] if after else {}
+            kept = {value: path for value, path in parts.items() if value not in values}
+            try:
+                return self._commit(name, {"schema": df.schema.jsonValue(), "parts": kept | written}, after)
+            except TableChanged:
+                continue
+
     def merge(self, name: str, changes: DataFrame, keys: list[str],
               combine: Callable[[DataFrame | None, DataFrame], DataFrame],
               note: str | None = None, after: int | None = None) -> int:
