@@ -63,9 +63,16 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def _log_softmax(z: np.ndarray) -> np.ndarray:
-    z = z - z.max(1, keepdims=True)
-    return z - np.log(np.exp(z).sum(1, keepdims=True))
+def _softmax(z: np.ndarray, at: tuple[np.ndarray, np.ndarray], errors: bool) -> np.ndarray:
+    """Log-softmax of the rows of ``z`` at ``at``; with ``errors``, ``z`` becomes its loss's gradient."""
+    z -= z.max(1, keepdims=True)
+    logs = z[at]
+    np.exp(z, out=z)
+    sums = z @ np.ones(z.shape[1], z.dtype)
+    if errors:
+        z /= sums[:, None]
+        z[at] -= 1
+    return logs - np.log(sums)
 
 
 class RecurrentModel:
@@ -92,28 +99,22 @@ class RecurrentModel:
     def log_probs(self, h: np.ndarray, words: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log-probability of each word after its state; with ``grads``, also the loss's gradient by state."""
         p, kinds = self.params, words // MEMBERS
-        logs = _log_softmax(h @ p["class"] + p["class_bias"])
-        rows = np.arange(len(words))
-        out, back = logs[rows, kinds], None
+        error, back = h @ p["class"] + p["class_bias"], None
+        out = _softmax(error, (np.arange(len(words)), kinds), grads is not None)
         if grads is not None:
-            error = np.exp(logs)
-            error[rows, kinds] -= 1
             grads["class"], grads["class_bias"] = h.T @ error, error.sum(0)
             grads["word"], grads["word_bias"] = np.zeros_like(p["word"]), np.zeros_like(p["word_bias"])
             back = error @ p["class"].T
-        order = np.argsort(kinds, kind="stable")
+        order = np.argsort(kinds.astype(np.uint8), kind="stable")
         bounds = np.searchsorted(kinds[order], np.arange(CLASSES + 1))
-        for k in range(CLASSES):
+        for k in np.flatnonzero(np.diff(bounds)):
             mine = order[bounds[k]:bounds[k + 1]]
-            if len(mine):
-                inner = _log_softmax(h[mine] @ p["word"][k] + p["word_bias"][k])
-                at = (np.arange(len(mine)), words[mine] % MEMBERS)
-                out[mine] += inner[at]
-                if grads is not None:
-                    error = np.exp(inner)
-                    error[at] -= 1
-                    grads["word"][k], grads["word_bias"][k] = h[mine].T @ error, error.sum(0)
-                    back[mine] += error @ p["word"][k].T
+            states = h[mine]
+            error = states @ p["word"][k] + p["word_bias"][k]
+            out[mine] += _softmax(error, (np.arange(len(mine)), words[mine] % MEMBERS), grads is not None)
+            if grads is not None:
+                grads["word"][k], grads["word_bias"][k] = states.T @ error, error.sum(0)
+                back[mine] += error @ p["word"][k].T
         return out, back
 
     def train(self, stream: np.ndarray, streams: int = 64, window: int = 16, steps: int = 1200, rate: float = 0.01) -> None:
@@ -171,28 +172,40 @@ class RecurrentModel:
         # The start is repeated to fill the last window, so no word is left out.
         self.train(np.resize(stream, streams * (steps * window + 1)), streams, window, max(steps, least), rate)
 
-    def score(self, words: np.ndarray, starts: np.ndarray, together: int = 1024, window: int = 16) -> np.ndarray:
+    def score(self, words: np.ndarray, starts: np.ndarray, together: int = 1024, window: int = 8192) -> np.ndarray:
         """Natural log-probability of each whole text; ``words`` holds all texts, from ``starts`` on.
 
-        Texts of similar length run side by side, and each keeps its state from window to window.
+        Texts of similar length run side by side. Each keeps its state from one window, of about
+        ``window`` words in all of them, to the next.
         """
-        lengths, out = np.diff(starts), np.zeros(len(starts) - 1)
+        lengths, out, n = np.diff(starts), np.zeros(len(starts) - 1), self.size
         order = np.argsort(-lengths, kind="stable")
+        # Both gates are (1 + tanh(x / 2)) / 2, so their weights are halved once.
+        halves = np.repeat(np.float32([0.5, 1]), [2 * n, n])
+        by_input, by_state = self.params["input"] * halves, self.params["state"] * halves
         for first in range(0, len(order), together):
             group = order[first:first + together]
             begin, size = starts[group], lengths[group]
-            h, last = np.zeros((len(group), self.size), np.float32), np.full(len(group), self.end)
-            for at in range(0, int(size[0]), window):
-                states, targets, owners = [], [], []
-                for t in range(at, min(at + window, int(size[0]))):
-                    live = int(np.searchsorted(-size, -t, "left"))  # texts longer than t come first
-                    h = self.step(last[:live], h[:live])[0]
-                    last = words[begin[:live] + t]
-                    states.append(h)
-                    targets.append(last)
-                    owners.append(group[:live])
-                logs, _ = self.log_probs(np.concatenate(states), np.concatenate(targets))
-                out += np.bincount(np.concatenate(owners), logs, len(out))
+            live = len(group) - np.searchsorted(size[::-1], np.arange(size[0]), "right")  # longer texts come first
+            h, last = np.zeros((len(group), n), np.float32), np.full(len(group), self.end)
+            states, targets, owners, waiting = [], [], [], 0
+            for t, m in enumerate(live.tolist()):
+                h, x = h[:m], by_input.take(last[:m], 0)
+                s = h @ by_state
+                gates = np.tanh(x[:, :2 * n] + s[:, :2 * n])
+                gates += 1
+                gates *= 0.5
+                new = np.tanh(x[:, 2 * n:] + gates[:, n:] * s[:, 2 * n:])
+                h = new + gates[:, :n] * (h - new)
+                last = words[begin[:m] + t]
+                states.append(h)
+                targets.append(last)
+                owners.append(group[:m])
+                waiting += m
+                if waiting >= window or t + 1 == len(live):
+                    logs, _ = self.log_probs(np.concatenate(states), np.concatenate(targets))
+                    out += np.bincount(np.concatenate(owners), logs, len(out))
+                    states, targets, owners, waiting = [], [], [], 0
         return out
 
 
