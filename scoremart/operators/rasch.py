@@ -23,6 +23,8 @@ The profile likelihood is concave in b, so Newton converges in a few passes.
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
@@ -52,7 +54,7 @@ def _mixed(df: DataFrame, key: str) -> DataFrame:
             .where((F.col("s") > 0) & (F.col("s") < F.col("n"))).select(key))
 
 
-def drop_extremes(resp: DataFrame, scratch: str, max_rounds: int = 100) -> DataFrame:
+def drop_extremes(resp: DataFrame, scratch: str) -> DataFrame:
     """Remove students and assessments with all-equal responses until none remain.
 
     The responses and each round's survivors are written to ``scratch`` (a
@@ -63,7 +65,7 @@ def drop_extremes(resp: DataFrame, scratch: str, max_rounds: int = 100) -> DataF
     resp.write.mode("overwrite").parquet(f"{scratch}/round-000")
     current = spark.read.parquet(f"{scratch}/round-000")
     before = current.count()
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):  # ends, as every other round removes rows
         kept = current.join(_mixed(current, "id_student"), "id_student", "left_semi")
         kept = kept.join(broadcast_if_small(_mixed(kept, "id_assessment")), "id_assessment",
                          "left_semi")
@@ -72,9 +74,8 @@ def drop_extremes(resp: DataFrame, scratch: str, max_rounds: int = 100) -> DataF
         current = spark.read.parquet(path)
         after = current.count()
         if after == before:
-            break
+            return current
         before = after
-    return current
 
 
 def _solve_thetas(codes: np.ndarray, y: np.ndarray, b_of_row: np.ndarray,
@@ -92,7 +93,9 @@ def _solve_thetas(codes: np.ndarray, y: np.ndarray, b_of_row: np.ndarray,
         step = np.clip(grad / np.maximum(info, 1e-12), -2.0, 2.0)
         theta += step
         if np.max(np.abs(step)) < 1e-12:
-            break
+            return theta
+    if np.max(np.abs(step)) > 1e-6:  # smaller steps are rounding noise
+        raise ArithmeticError(f"student abilities did not converge in {iters} steps")
     return theta
 
 
@@ -139,7 +142,10 @@ def _profile_terms(b_index: dict[int, int], b: np.ndarray):
 
 
 def fit_difficulties(resp: DataFrame, tol: float = 1e-6, max_iter: int = 50) -> dict[int, float]:
-    """Joint maximum-likelihood b per assessment (mean 0) over prepared responses."""
+    """Joint maximum-likelihood b per assessment (mean 0) over prepared responses.
+
+    Raises ``ArithmeticError`` if the last of ``max_iter`` steps is still above ``tol``.
+    """
     stats = (resp.groupBy("id_assessment")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("s"))
              .orderBy("id_assessment").collect())
@@ -176,6 +182,8 @@ def fit_difficulties(resp: DataFrame, tol: float = 1e-6, max_iter: int = 50) ->
         b -= b.mean()
         if biggest < tol:
             break
+    else:
+        raise ArithmeticError(f"difficulties did not converge in {max_iter} steps")
     resp.unpersist()
     return {a: float(b[i]) for a, i in index.items()}
 
