@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scoremart.functions.scores import is_positive, is_valid
 from scoremart.functions.time import MICROS_PER_HOUR
 from scoremart.operators.catalog import best_valid_scores
-from scoremart.operators.grouped import HOT_GROUP_ROWS, running_sum_count
+from scoremart.operators.grouped import running_sum_count
 
 
 def best_attempt_scores(submissions: DataFrame) -> DataFrame:
@@ -35,18 +35,17 @@ def first_attempt_scores(submissions: DataFrame) -> DataFrame:
                     (-F.col("first.neg_score")).alias("first_score")))
 
 
-def running_mean_scores(submissions: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def running_mean_scores(submissions: DataFrame) -> DataFrame:
     """For each positive-scored submission, the student's running mean up to its time.
 
-    Ties in time and duplicate rows are all included. A student with more
-    than ``hot_rows`` rows has them split by UTC hour, so a very large
-    history spreads over many tasks; only small per-hour totals meet in one
-    place.
+    Ties in time and duplicate rows are all included. Each student's rows
+    are split by UTC hour, so a very large history spreads over many tasks;
+    only small per-hour totals meet in one place.
     """
     rows = (submissions.where(F.col("id_student").isNotNull() & is_positive("score"))
             .select("id_student", "id_assessment", "submitted_at", "score"))
     hour = F.floor(F.unix_micros("submitted_at") / F.lit(MICROS_PER_HOUR))
-    out = running_sum_count(rows, ["id_student"], "submitted_at", "score", hour, hot_rows)
+    out = running_sum_count(rows, ["id_student"], "submitted_at", "score", hour)
     return out.select("id_student", "id_assessment", "submitted_at", "score",
                       F.col("running_count").cast("long").alias("running_count"),
                       (F.col("running_sum") / F.col("running_count")).alias("running_mean"))

@@ -2,15 +2,13 @@
 
 A plain window over a group sends the whole group to one task, so one hot
 key (a student or presentation holding a large share of all rows) stalls
-the stage. ``running_sum_count`` sizes the groups first and keeps plain
-windows for ordinary groups; hot groups, and every group in ``rank_desc``
-(meant for few, large groups), are split into buckets of the ordering
-value, compute small per-bucket totals, turn those into prefixes with a
-window over the small totals table, and finish each bucket with a local
-window. Rows carry one struct key (group columns and bucket): the join to
-the prefixes and the per-bucket window both partition on it, so the rows
-are shuffled once. Struct equality treats NULL fields as equal, so NULL
-group values form their own groups.
+the stage. Here every group is split into buckets of the ordering value:
+small totals per bucket become prefixes through a window over the totals
+table, and a local window finishes each bucket. Rows carry one struct key
+(group columns and bucket): the join to the prefixes and the window inside
+a bucket both partition on it, so the rows are shuffled once. Struct
+equality treats NULL fields as equal, so NULL group values form their own
+groups.
 """
 
 from __future__ import annotations
@@ -18,12 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Groups with more rows than this take the bucketed path.
-HOT_GROUP_ROWS = 1_000_000
-# Hot groups number at most rows / HOT_GROUP_ROWS; their keys are broadcast
-# only up to this many (counted first), else joined by a shuffle.
-MAX_HOT_KEYS = 2_000_000
-
 
 def _keyed(df: DataFrame, group: list[str], bucket: Column) -> DataFrame:
     return (df.withColumn("_bucket", bucket)
@@ -34,48 +26,8 @@ def _group_of_key(group: list[str]) -> list[Column]:
     return [F.col(f"_k.{g}") for g in group]
 
 
-def split_hot_groups(df: DataFrame, group: list[str], hot_rows: int = HOT_GROUP_ROWS
-                     ) -> tuple[DataFrame | None, DataFrame]:
-    """(rows of groups larger than ``hot_rows`` or None if there are none, the other rows).
-
-    Group sizes come from one partial aggregation, and the hot groups are
-    counted first (one small job). With no hot group the rows are returned
-    untouched. Otherwise the hot keys, at most rows / ``hot_rows`` of them,
-    are flagged on the rows by a join that is broadcast when they number at
-    most ``MAX_HOT_KEYS``.
-    """
-    key = F.struct(*[F.col(g) for g in group])
-    hot = (df.groupBy(key.alias("_g")).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > hot_rows).select("_g", F.lit(True).alias("_hot")))
-    n_hot = hot.count()
-    if n_hot == 0:
-        return None, df
-    side = F.broadcast(hot) if n_hot <= MAX_HOT_KEYS else hot
-    flagged = df.withColumn("_g", key).join(side, "_g", "left")
-    return (flagged.where(F.col("_hot").isNotNull()).drop("_g", "_hot"),
-            flagged.where(F.col("_hot").isNull()).drop("_g", "_hot"))
-
-
 def running_sum_count(df: DataFrame, group: list[str], order: str, value: str,
-                      bucket: Column, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
-    """Add ``running_count`` and ``running_sum`` of ``value`` over rows of the same group
-    whose ``order`` is at or before the row's (ties included).
-
-    Groups up to ``hot_rows`` rows use one window per group; larger groups
-    are split by ``bucket`` (see ``bucketed_running_sum_count``).
-    """
-    hot, cold = split_hot_groups(df, group, hot_rows)
-    frame = (Window.partitionBy(*group).orderBy(order)
-             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    plain = (cold.withColumn("running_count", F.count(F.lit(1)).over(frame))
-             .withColumn("running_sum", F.sum(value).over(frame)))
-    if hot is None:
-        return plain
-    return plain.unionByName(bucketed_running_sum_count(hot, group, order, value, bucket))
-
-
-def bucketed_running_sum_count(df: DataFrame, group: list[str], order: str, value: str,
-                               bucket: Column) -> DataFrame:
+                      bucket: Column) -> DataFrame:
     """Add ``running_count`` and ``running_sum`` of ``value`` over rows of the same group
     whose ``order`` is at or before the row's (ties included).
 

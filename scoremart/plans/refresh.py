@@ -4,6 +4,9 @@ Each mart is computed, exported as a CSV hand-off, converted to its table
 layout and swapped into the warehouse atomically. Tables are replaced one
 by one: a failed load leaves that table's earlier rows and does not roll
 back the others. The run ends with a row-count audit of the three tables.
+
+Mean scores and pass rates both start from one row of totals per student,
+which a run works out once, so submissions are scanned twice for three marts.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoremart.operators.marts import difficulty_ratings, mean_scores, pass_rates
+from scoremart.operators.marts import difficulty_ratings, mean_scores_of, pass_rates_of, positive_score_totals
 from scoremart.plans.loads import load_through_handoff
 from scoremart.schemas import ASSESSMENT_DIFFICULTY, MARTS, MEAN_SCORES, PASS_RATES
 from scoremart.sources import fs
@@ -21,11 +24,11 @@ from scoremart.sources.archives import land_archives, parse_score
 from scoremart.sources.csv_handoff import read_csv_by_header
 
 
-def mart_results(submissions: DataFrame, enrolments: DataFrame) -> dict[str, DataFrame]:
-    """The three mart results, keyed by target table name."""
+def mart_results(submissions: DataFrame, totals: DataFrame, enrolments: DataFrame) -> dict[str, DataFrame]:
+    """The three mart results, keyed by target table name; ``totals`` holds the students' score totals."""
     return {
-        MEAN_SCORES.table: mean_scores(submissions, enrolments),
-        PASS_RATES.table: pass_rates(submissions, enrolments),
+        MEAN_SCORES.table: mean_scores_of(totals, enrolments),
+        PASS_RATES.table: pass_rates_of(totals, enrolments),
         ASSESSMENT_DIFFICULTY.table: difficulty_ratings(submissions),
     }
 
@@ -45,10 +48,16 @@ def refresh_marts(spark: SparkSession, submissions: DataFrame, enrolments: DataF
     own; if a load fails the others still finish, and the first error is
     raised afterwards.
     """
-    results = mart_results(submissions, enrolments)
-    with ThreadPoolExecutor(max_workers=len(results)) as pool:
-        futures = [pool.submit(load_mart, spark, name, result, warehouse, handoff_root)
-                   for name, result in results.items()]
+    totals = positive_score_totals(submissions).persist()
+    results = mart_results(submissions, totals, enrolments)
+    try:
+        with ThreadPoolExecutor(max_workers=len(results)) as pool:
+            load = lambda name: pool.submit(load_mart, spark, name, results[name], warehouse, handoff_root)
+            futures = [load(ASSESSMENT_DIFFICULTY.table)]
+            totals.count()  # worked out before two loads ask for it at the same time
+            futures += [load(MEAN_SCORES.table), load(PASS_RATES.table)]
+    finally:
+        totals.unpersist()
     errors = [f.exception() for f in futures if f.exception() is not None]
     if errors:
         raise errors[0]
@@ -68,15 +77,19 @@ def restartable_refresh(spark: SparkSession, submissions: DataFrame, enrolments:
     Returns the audit once every step is done, else None.
     """
     done_now = 0
-    for name, result in mart_results(submissions, enrolments).items():
-        marker = f"{run_dir}/{name}.done"
-        if fs.read_text(spark, marker):
-            continue
-        if stop_after is not None and done_now >= stop_after:
-            return None
-        load_mart(spark, name, result, warehouse, handoff_root)
-        fs.touch(spark, marker, name)
-        done_now += 1
+    totals = positive_score_totals(submissions).persist()
+    try:
+        for name, result in mart_results(submissions, totals, enrolments).items():
+            marker = f"{run_dir}/{name}.done"
+            if fs.read_text(spark, marker):
+                continue
+            if stop_after is not None and done_now >= stop_after:
+                return None
+            load_mart(spark, name, result, warehouse, handoff_root)
+            fs.touch(spark, marker, name)
+            done_now += 1
+    finally:
+        totals.unpersist()
     return warehouse.row_counts([m.table for m in MARTS])
 
 

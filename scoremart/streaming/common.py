@@ -22,13 +22,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from scoremart.sources import fs
 
 
-def table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, path: str, schema, max_batch_bytes: int = 64 << 30) -> DataFrame:
     """A stream over a Parquet table: a folder of files, or a single file.
 
-    New files dropped into the folder are picked up as they arrive, at most
-    ``max_files_per_trigger`` per micro-batch.
+    New files dropped into the folder are picked up as they arrive. A
+    micro-batch takes files up to ``max_batch_bytes`` in total and always at
+    least one, so many small files need few batches and a backlog of large
+    ones is worked off in portions that suit the cluster.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
     if fs.is_dir(spark, path):
         return reader.parquet(path)
     folder, name = path.rstrip("/").rsplit("/", 1)

@@ -48,7 +48,7 @@ def skewed(spark, data_root, tmp_path_factory):
 
 def test_running_means_with_hot_student(spark, skewed):
     subs = tables.submissions(spark, skewed)
-    out = attempts.running_mean_scores(subs, hot_rows=10_000)
+    out = attempts.running_mean_scores(subs)
     matches_sql(out, skewed, attempts.RUNNING_MEAN_SCORES_SQL)
 
 
