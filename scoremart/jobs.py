@@ -20,7 +20,7 @@ from scoremart.operators import (
     attainment, attempts, catalog, cohorts, deadlines, distributions, marts, models, progression, quality, rasch,
 )
 from scoremart.plans import (
-    changes, erasure, incremental, loads, mart_history, refresh, release, repairs, student_history as periods,
+    backlog, changes, erasure, incremental, loads, mart_history, refresh, release, repairs, student_history as periods,
 )
 from scoremart.schemas import ASSESSMENT_DIFFICULTY, MEAN_SCORES, PASS_RATES
 from scoremart.session import fresh_dir
@@ -526,3 +526,10 @@ def repair_enrolments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repairs.repair_enrolments(
         spark, _enrs(spark, tables_dir), tables.courses(spark, tables_dir), tables.assessments(spark, tables_dir),
         _subs(spark, tables_dir), ParquetWarehouse(spark, f"{root}/warehouse"), f"{root}/judged")
+
+
+def import_archive_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines rejected, repeated and loaded per archive, after loading all archives."""
+    root = fresh_dir(spark, "archive-backlog")
+    return backlog.import_backlog(spark, tables.bundles(spark, tables_dir), ParquetWarehouse(spark, f"{root}/warehouse"),
+                                  f"{root}/work")

@@ -162,13 +162,13 @@ def _records_of(path: str, member: str, stream, required: tuple[str, ...]):
             yield (path, member, line_no, header, fields, raw)
 
 
-def _record_reader(file_name: str, required: tuple[str, ...]):
+def _record_reader(file_names: tuple[str, ...], required: tuple[str, ...]):
     def read(batches):
         cols = ["archive_path", "member", "line_no", "header", "fields", "raw"]
         rows = []
         for path, archive in open_archives(batches):
             for info in archive.infolist():
-                if info.is_dir() or info.filename.rsplit("/", 1)[-1] != file_name:
+                if info.is_dir() or info.filename.rsplit("/", 1)[-1] not in file_names:
                     continue
                 with archive.open(info) as stream:
                     for record in _records_of(path, info.filename, stream, required):
@@ -180,14 +180,14 @@ def _record_reader(file_name: str, required: tuple[str, ...]):
     return read
 
 
-def member_records(bundles: DataFrame, file_name: str, required: tuple[str, ...]) -> DataFrame:
-    """Data records of every member with base name ``file_name`` whose header holds ``required``.
+def member_records(bundles: DataFrame, file_names: tuple[str, ...], required: tuple[str, ...]) -> DataFrame:
+    """Data records of every member with one of the base names ``file_names`` whose header holds ``required``.
 
     One row per record: archive_path, member, line_no, the member's header,
     the record's fields as text, and its raw text.
     """
     return bundles.select("archive_path", "payload").mapInPandas(
-        _record_reader(file_name, required), RECORD_SCHEMA)
+        _record_reader(file_names, required), RECORD_SCHEMA)
 
 
 def field(name: str) -> F.Column:
@@ -204,7 +204,7 @@ _DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
 def archive_enrolment_text(bundles: DataFrame) -> DataFrame:
     """The enrolment fields of every ``studentInfo.csv`` member as text, columns found by header."""
-    records = member_records(bundles, "studentInfo.csv", ENROLMENT_COLUMNS)
+    records = member_records(bundles, ("studentInfo.csv",), ENROLMENT_COLUMNS)
     return records.select("archive_path", "member", *[field(c).alias(c) for c in ENROLMENT_COLUMNS])
 
 
@@ -223,7 +223,7 @@ def parse_score(text: F.Column) -> tuple[F.Column, F.Column]:
 
 def archive_submission_records(bundles: DataFrame) -> DataFrame:
     """Submission records of every ``studentAssessment.csv`` member with raw text kept."""
-    records = member_records(bundles, "studentAssessment.csv", SUBMISSION_COLUMNS)
+    records = member_records(bundles, ("studentAssessment.csv",), SUBMISSION_COLUMNS)
     score, ok = parse_score(field("score"))
     return records.select(
         "archive_path", "member", "line_no", "raw",
