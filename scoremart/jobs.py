@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from scoremart import tables
 from scoremart.operators import (
-    attainment, attempts, catalog, cohorts, deadlines, distributions, marts, models, progression, quality, rasch,
+    attainment, attempts, catalog, cohorts, deadlines, distributions, estimates, marts, models,
+    progression, quality, rasch, risk_features,
 )
 from scoremart.plans import (
     backlog, changes, erasure, incremental, loads, mart_history, refresh, release, repairs, student_history as periods,
@@ -533,3 +534,15 @@ def import_archive_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "archive-backlog")
     return backlog.import_backlog(spark, tables.bundles(spark, tables_dir), ParquetWarehouse(spark, f"{root}/warehouse"),
                                   f"{root}/work")
+
+
+def weekly_risk_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was known of each enrolled student at the end of each week, and whether they withdrew soon after."""
+    return risk_features.weekly_risk_features(_enrs(spark, tables_dir), tables.courses(spark, tables_dir),
+                                              _cat(spark, tables_dir), _subs(spark, tables_dir))
+
+
+def estimated_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An estimated mark for every enrolled student and assessment of their presentation."""
+    warehouse = ParquetWarehouse(spark, f"{fresh_dir(spark, 'estimated-marks')}/warehouse")
+    return estimates.estimated_marks(_enrs(spark, tables_dir), _cat(spark, tables_dir), _subs(spark, tables_dir), warehouse)
