@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,30 +25,26 @@ def _text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
-def grow_directory(counts: dict[int, int], bits: int, capacity: int) -> list[int]:
-    """Split overfull buckets until none holds more than ``capacity`` keys or ``bits`` are used up.
+def grow_directory(sizes: dict[int, int], bits: int, capacity: int) -> list[int]:
+    """Split overfull buckets until none holds more than ``capacity`` bytes or ``bits`` are used up.
 
-    ``counts``: keys under each prefix of ``bits`` bits. Returns the bucket of each prefix of
+    ``sizes``: bytes under each prefix of ``bits`` bits. Returns the bucket of each prefix of
     the directory's depth, which is the logarithm of its length.
     """
-    directory, depths, members = [0], [0], [counts]
-    todo = [0]
+    until = [0, *accumulate(sizes.get(p, 0) for p in range(1 << bits))]
+    directory, depth, buckets = [0], 0, 1
+    todo = [(0, 0, 0)]  # a bucket, and the prefix that all of its keys share, with its length
     while todo:
-        bucket = todo.pop()
-        if sum(members[bucket].values()) <= capacity or depths[bucket] == bits:
+        bucket, prefix, length = todo.pop()
+        spare = bits - length
+        if until[prefix + 1 << spare] - until[prefix << spare] <= capacity or not spare:
             continue
-        if 1 << depths[bucket] == len(directory):
-            directory = [b for b in directory for _ in range(2)]
-        depths[bucket] += 1
-        new, shift = len(depths), bits - depths[bucket]
-        upper = {p: n for p, n in members[bucket].items() if p >> shift & 1}
-        members[bucket] = {p: n for p, n in members[bucket].items() if p not in upper}
-        depths.append(depths[bucket])
-        members.append(upper)
-        mine = [i for i, b in enumerate(directory) if b == bucket]
-        for i in mine[len(mine) // 2:]:
-            directory[i] = new
-        todo += [bucket, new]
+        if length == depth:
+            directory, depth = [b for b in directory for _ in range(2)], depth + 1
+        upper, width = 2 * prefix + 1, 1 << depth - length - 1
+        directory[upper * width:(upper + 1) * width] = [buckets] * width
+        todo += [(bucket, upper - 1, length + 1), (buckets, upper, length + 1)]
+        buckets += 1
     return directory
 
 
@@ -102,23 +99,27 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield records()
 
 
-def build_index(docs: DataFrame, capacity: int = 50_000) -> DataFrame:
+def build_index(docs: DataFrame, capacity: int = 64 << 20, most_buckets: int = 1 << 16) -> DataFrame:
     """The stored index of all texts in ``docs`` (doc_id long, text; null is empty).
 
     One record for each distinct text: bucket, key, text_sha256, keep_id (the largest doc_id)
-    and group_size. The driver holds at most 2**18 key counts. A group of any size enters
-    its owner as one entry for each batch that held a copy.
+    and group_size. A bucket has a task of its own and holds ``capacity`` bytes of distinct texts,
+    or more where the corpus would need over about ``most_buckets`` of them; its task sorts on
+    disk, so that only takes longer. The driver holds the bytes under at most eight times as many
+    prefixes. A group of any size enters its owner as one entry for each batch that held a copy.
     """
     entries = docs.select("doc_id", _text().alias("text"), F.xxhash64(_text()).alias("key"))
-    n = docs.count()
-    bits = min(18, max(1, (4 * n // capacity).bit_length()))
+    different = entries.select("key", (F.octet_length("text") + 32).alias("size")).distinct()
+    total = docs.agg(F.sum(F.octet_length(_text()).cast("long") + 32)).first()[0] or 0
+    capacity = max(capacity, total // most_buckets)
+    bits = max(1, (4 * total // capacity).bit_length())
     prefix = F.shiftrightunsigned("key", 64 - bits).cast("int").alias("prefix")
-    counts = entries.select("key").distinct().groupBy(prefix).count().collect()
-    directory = grow_directory({r.prefix: r["count"] for r in counts}, bits, capacity)
+    sizes = different.groupBy(prefix).agg(F.sum("size").alias("size")).collect()
+    directory = grow_directory({r.prefix: r["size"] for r in sizes}, bits, capacity)
     entries = entries.withColumn("bucket", _bucket(directory, F.col("key")))
     combined = entries.mapInArrow(
         _combine, "bucket int, key bigint, keep_id bigint, group_size bigint, text string")
-    owned = combined.repartition(max(directory) + 1, "bucket").sortWithinPartitions("bucket", "key")
+    owned = combined.repartitionById(max(directory) + 1, F.col("bucket")).sortWithinPartitions("bucket", "key")
     return stored(owned.mapInArrow(
         _chain, "bucket int, key bigint, text_sha256 string, keep_id bigint, group_size bigint"), "text-index")
 
