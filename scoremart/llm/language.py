@@ -144,23 +144,30 @@ def training_rows(labelled: DataFrame, most_rows: int) -> DataFrame:
             .orderBy("mark", "lang").select("text", "lang"))
 
 
-def train_network(labelled: DataFrame, most_rows: int = 4000, windows_each: int = 8) -> ByteConvNet | None:
+def train_network(labelled: DataFrame, most_rows: int = 4000, windows_each: int = 8,
+                  length: int = 256) -> ByteConvNet | None:
     """A network trained on ``labelled`` (text, lang), or None if no row has a language and a letter.
 
-    Uses ``training_rows``, and of each at most ``windows_each`` evenly spaced windows. That
-    bounds training only; prediction reads all.
+    Uses ``training_rows``, and of each at most ``windows_each`` evenly spaced windows of
+    ``length`` bytes, which are all that reaches the driver. That bounds training only;
+    prediction reads all.
     """
-    rows = training_rows(labelled, most_rows).toArrow().combine_chunks()
+    def cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(len(batch)):
+                cut, _ = windows(batch["text"].slice(at, 1), length)
+                chosen = cut[np.unique(np.linspace(0, len(cut) - 1, windows_each).astype(int))]
+                yield pa.record_batch({"lang": batch["lang"].slice(at, 1), "windows": pa.array([chosen.tobytes()])})
+
+    rows = training_rows(labelled, most_rows).mapInArrow(cut_rows, "lang string, windows binary").toArrow()
     if not len(rows):
         return None
     langs = rows["lang"].to_pylist()
-    net = ByteConvNet(sorted(set(langs)))
+    net = ByteConvNet(sorted(set(langs)), length)
     x, y = [], []
-    for text, lang in zip(rows["text"].to_pylist(), langs):
-        cut, _ = windows(pa.array([text]), net.length)
-        chosen = cut[np.unique(np.linspace(0, len(cut) - 1, windows_each).astype(int))]
-        x.append(chosen)
-        y += [net.labels.index(lang)] * len(chosen)
+    for codes, lang in zip(rows["windows"].to_pylist(), langs):
+        x.append(np.frombuffer(codes, np.uint8).reshape(-1, length))
+        y += [net.labels.index(lang)] * len(x[-1])
     net.train(np.concatenate(x), np.asarray(y))
     return net
 
