@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 ROLE, TEXT, NEXT, END = "<|role|>", "<|text|>", "<|next|>", "<|end|>"
 # What follows the first character of a control string: <|...|>, <s>, </s>, <<SYS>>, [INST] and their ends.
 CONTROL = r"(?=\||/?s>|</?SYS>>|/?INST\])"
+RUN = 256  # pieces of a conversation whose places are worked out together
 
 
 def escape(text: Column) -> Column:
@@ -43,20 +44,15 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
         F.coalesce("text", F.lit("")).alias("text")).alias("turn"))
     listed = clean.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
-    def block(role: Column, texts: Column) -> Column:
-        return F.struct(role.alias("role"), texts.alias("texts"))
-
-    def add(blocks: Column, turn: Column) -> Column:
-        last = F.element_at(blocks, -1)
-        text = F.array(escape(turn["text"]))
-        return F.when(
-            (F.size(blocks) > 0) & (F.try_element_at(blocks, F.lit(-1))["role"] == turn["role"]),
-            F.concat(F.slice(blocks, 1, F.size(blocks) - 1),
-                     F.array(block(last["role"], F.concat(last["texts"], text)))),
-        ).otherwise(F.concat(blocks, F.array(block(turn["role"], text))))
-
-    merged = listed.select("conv_id", F.aggregate(
-        "turns", F.array().cast("array<struct<role:string,texts:array<string>>>"), add).alias("blocks"))
+    # Positions at which the role changes, and the turns from each of them to the next.
+    role_at = lambda at: F.get("turns", at)["role"]
+    starts = F.filter(F.transform("turns", lambda turn, at: F.when(
+        (at == 0) | (turn["role"] != role_at(at - 1)), at)), lambda at: at.isNotNull())
+    placed = listed.select("conv_id", "turns", starts.alias("starts"))
+    merged = placed.select("conv_id", F.transform("starts", lambda at, n: F.struct(
+        role_at(at).alias("role"),
+        F.transform(F.slice("turns", at + 1, F.coalesce(F.get("starts", n + 1), F.size("turns")) - at),
+                    lambda turn: escape(turn["text"])).alias("texts"))).alias("blocks"))
     # Pieces of the output in order, each marked with whether the loss counts it.
     piece = lambda text, trained: F.struct(text.alias("text"), trained.alias("trained"))
     markup = lambda text: piece(text, F.lit(False))
@@ -66,18 +62,25 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
             markup(F.when(i > 0, F.lit(NEXT)).otherwise(F.lit(""))),
             piece(text, b["role"] == trained_role)))),
         F.array(markup(F.lit(END))))))
-    spans = F.aggregate(
-        "pieces",
-        F.struct(F.lit(1).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans")),
+    # Spans are placed within runs of pieces first and then moved to where their run begins, since
+    # an array that grows by one is copied each time.
+    runs = F.transform(F.sequence(F.lit(0), F.floor((F.size("pieces") - 1) / RUN).cast("int")),
+                       lambda n: F.slice("pieces", n * RUN + 1, RUN))
+    placed_runs = F.transform(runs, lambda run: F.aggregate(
+        run, F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans")),
         lambda done, p: F.struct(
             (done["at"] + F.char_length(p["text"])).alias("at"),
             F.when(p["trained"], F.concat(done["spans"], F.array(F.struct(
                 done["at"].alias("start"), F.char_length(p["text"]).alias("length")))))
-            .otherwise(done["spans"]).alias("spans")),
-        lambda done: done["spans"])
+            .otherwise(done["spans"]).alias("spans"))))
+    begins = F.aggregate("runs", F.array(F.lit(1)), lambda done, run: F.concat(
+        done, F.array(F.element_at(done, -1) + run["at"])), lambda done: F.slice(done, 1, F.size(done) - 1))
+    spans = F.flatten(F.zip_with("runs", begins, lambda run, begin: F.transform(run["spans"], lambda s: F.struct(
+        (s["start"] + begin).alias("start"), s["length"].alias("length")))))
     return (merged.select("conv_id", pieces.alias("pieces"))
             .select("conv_id", F.array_join(F.transform("pieces", lambda p: p["text"]), "").alias("formatted"),
-                    spans.alias("loss_spans")))
+                    placed_runs.alias("runs"))
+            .select("conv_id", "formatted", spans.alias("loss_spans")))
 
 
 def read_turns(formatted: Column) -> Column:
