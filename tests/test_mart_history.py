@@ -65,3 +65,17 @@ def test_no_submissions_give_no_months(spark, data_root, workdir):
     subs, enrs = (read(spark, f"{data_root}/odd") for read in (tables.submissions, tables.enrolments))
     warehouse = ParquetWarehouse(spark, os.path.join(workdir, "warehouse"))
     assert mart_history.backfill_marts(spark, subs.limit(0), enrs, warehouse, os.path.join(workdir, "sums")).isEmpty()
+
+
+def test_mean_scores_of_all_months_need_no_side_in_the_drivers_memory(spark, workdir):
+    month = dt.date(2026, 3, 1)
+    students = spark.createDataFrame(
+        [(1, month, 150.0, 2, 2, 1)], "id_student long, since date, score_sum double, n_scores long, n_with_assessment long, passes long")
+    students.write.parquet(f"{workdir}/students")
+    spark.createDataFrame([(1, "A", "2026A", month), (1, "A", "2026A", dt.date(2026, 4, 1))],
+                          "id_student long, code_module string, code_presentation string, since date").write.parquet(f"{workdir}/enrolled")
+    months = [dt.date(2026, m, 1) for m in (2, 3, 4, 5)]
+    rows = mart_history._mean_scores(spark.read.parquet(f"{workdir}/students"), spark.read.parquet(f"{workdir}/enrolled"), months)
+    found = [tuple(r) for r in rows.orderBy("month").select("month", "mean_score", "num_assessments", "changed").collect()]
+    assert found == [(months[1], 75.0, 2, True), (months[2], 75.0, 4, True), (months[3], 75.0, 4, False)]
+    assert "Broadcast" not in rows._jdf.queryExecution().toString()
