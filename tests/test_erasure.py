@@ -71,3 +71,14 @@ def test_files_of_another_process_are_reported(spark, workdir, stored):
     with pytest.raises(erasure.StudentsLeft, match="rows-"):
         erasure.erase_students(other, requests, f"{workdir}/handoff")
     assert gone & ids_in_files(workdir)
+
+
+def test_the_search_moves_no_file_names_with_the_rows(spark, workdir):
+    warehouse = ParquetWarehouse(spark, f"{workdir}/warehouse")
+    for name in (*erasure.STORED, "student_mean_scores"):
+        warehouse.replace(name, spark.createDataFrame([(1,), (1,), (2,)], "id_student long"))
+    left = erasure.students_left(warehouse, f"{workdir}/handoff", spark.createDataFrame([(1,)], "id_student long"))
+    found = left.collect()
+    assert sum(r.rows for r in found) == 8 and all("/warehouse/" in r.file for r in found)
+    searched = left._jdf.queryExecution().optimizedPlan().toString().split("LeftSemi")[1]
+    assert "input_file_name() AS" not in searched
