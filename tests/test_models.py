@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoremart import tables
-from scoremart.operators import models, rasch
+from scoremart.operators import catalog, models, rasch
 
 
 def _brute_force(resp):
@@ -109,3 +109,15 @@ def test_forest_bins_cover_many_module_codes(spark):
     # Made-up feature rows with more module codes than the default 32 bins.
     feats = spark.createDataFrame([(f"M{i:03d}",) for i in range(45)], "module_key string")
     assert models._forest(feats, "label").getMaxBins() >= 46
+
+
+def test_features_read_submissions_twice_and_hold_the_course_mark(spark, data_root):
+    folder = f"{data_root}/odd"
+    subs, cat, enrs = (read(spark, folder) for read in (tables.submissions, tables.assessments, tables.enrolments))
+    features = models.enrolment_features(subs, cat, enrs)
+    plan = features._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "submitted_at" in line for line in plan.splitlines()) == 2
+    marks = catalog.course_marks(subs, cat, enrs)
+    both = features.join(marks, models.ENROLMENT_KEY, "left")
+    assert both.where("course_mark IS NOT NULL").count() > 0
+    assert both.where("abs(own_tutor_mark - coalesce(course_mark, -1)) > 1e-9").isEmpty()
