@@ -32,3 +32,16 @@ def test_without_any_mark(spark, data_root, workdir):
     folder = f"{data_root}/odd"
     rows, _ = _estimate(spark, folder, tables.submissions(spark, folder).limit(0), workdir)
     assert [r[0] for r in rows.select("estimated_score").distinct().collect()] == [50.0]
+
+
+def test_marks_are_learned_from_one_list_per_student_and_shared_assessments_estimated_once(spark, workdir):
+    enrolments = spark.createDataFrame([(1, "A", "2026A"), (1, "B", "2026A"), (2, "B", "2026A"), (2, "B", "2026A")],
+                                       "id_student long, code_module string, code_presentation string")
+    catalog = spark.createDataFrame([(11, "A", "2026A"), (11, "B", "2026A"), (12, "B", "2026A")],
+                                    "id_assessment long, code_module string, code_presentation string")
+    submissions = spark.createDataFrame([(1, 11, 40.0), (1, 12, 60.0), (2, 11, 50.0), (2, 12, 70.0)],
+                                        "id_student long, id_assessment long, score double")
+    warehouse = ParquetWarehouse(spark, workdir)
+    rows = estimates.estimated_marks(enrolments, catalog, submissions, warehouse)
+    assert sorted((r.id_student, r.id_assessment) for r in rows.collect()) == [(1, 11), (1, 12), (2, 11), (2, 12)]
+    assert sorted((r.id_student, len(r.marks)) for r in warehouse.read(estimates.MARKS).collect()) == [(1, 2), (2, 2)]
